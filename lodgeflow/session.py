@@ -9,6 +9,7 @@ temporary folder would not.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,10 +37,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     path = spark.sparkContext.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
+    if not path and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no cluster folder; its own scratch folder is shared by all its tasks.
+        path = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="lodgeflow-"))
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a folder that every executor can reach"
-        )
+        raise RuntimeError("spark.checkpoint.dir is not set; name a folder that every executor can reach")
     return path
 
 
