@@ -14,8 +14,15 @@ def strict_date(text: Column) -> Column:
     return F.when(text.rlike(ISO_DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
 
 
-def parse_date(text: Column) -> Column:
-    """The date of a yyyy-MM-dd text; any other non-null text fails the job."""
+# Date layouts a delivered file may use besides the standard one.
+SLASH_DATE_PATTERN = r"^[0-9]{4}/[0-9]{2}/[0-9]{2}$"
+
+
+def parse_date(text: Column, allow_slashes: bool = False) -> Column:
+    """The date of a yyyy-MM-dd text (or yyyy/MM/dd when allowed); any other non-null text fails the job."""
+    parsed = strict_date(text)
+    if allow_slashes:
+        parsed = F.coalesce(parsed, F.when(text.rlike(SLASH_DATE_PATTERN), F.try_to_date(text, "yyyy/MM/dd")))
     return F.when(text.isNull(), F.lit(None).cast("date")).otherwise(
-        F.coalesce(strict_date(text), F.raise_error(F.concat(F.lit("not a yyyy-MM-dd date: "), text)).cast("date"))
+        F.coalesce(parsed, F.raise_error(F.concat(F.lit("not a yyyy-MM-dd date: '"), text, F.lit("'"))).cast("date"))
     )

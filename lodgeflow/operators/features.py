@@ -264,14 +264,30 @@ class DaysSinceLatest(Transformer, _JsonParams, _Stage):
     output_col = Param(Params._dummy(), "output_col", "days column", typeConverter=TypeConverters.toString)
     fill = Param(Params._dummy(), "fill", "date used for a missing value", typeConverter=TypeConverters.toString)
 
+    lenient = Param(
+        Params._dummy(),
+        "lenient",
+        "blank text counts as missing and yyyy/MM/dd is accepted",
+        typeConverter=TypeConverters.toBoolean,
+    )
+
     @keyword_only
-    def __init__(self, input_col: str = "last_review", output_col: str = "days_since_latest", fill: str = "2010-01-01"):
+    def __init__(
+        self,
+        input_col: str = "last_review",
+        output_col: str = "days_since_latest",
+        fill: str = "2010-01-01",
+        lenient: bool = False,
+    ):
         super().__init__()
-        self._set(input_col=input_col, output_col=output_col, fill=fill)
+        self._set(input_col=input_col, output_col=output_col, fill=fill, lenient=lenient)
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        src = self.getOrDefault(self.input_col)
-        date = parse_date(F.coalesce(F.col(src), F.lit(self.getOrDefault(self.fill))))
+        src = F.col(self.getOrDefault(self.input_col))
+        lenient = self.getOrDefault(self.lenient)
+        if lenient:
+            src = F.when(F.trim(src) != "", src)
+        date = parse_date(F.coalesce(src, F.lit(self.getOrDefault(self.fill))), allow_slashes=lenient)
         dated = df.withColumn("__review_date", date)
         anchor = dated.select(F.max("__review_date")).scalar()
         return dated.withColumn(
