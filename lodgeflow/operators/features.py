@@ -429,7 +429,8 @@ class FeatureAssemblerModel(Model, _JsonParams, _Stage):
         pieces = []
         for part in self.parts():
             c = F.col(part["column"])
-            pieces.append(c if part["kind"] == "array" else F.array(c.cast("double")))
+            # A missing scalar makes the whole vector missing, like a category that cannot be encoded.
+            pieces.append(c if part["kind"] == "array" else F.when(c.isNotNull(), F.array(c.cast("double"))))
         width = sum(p["width"] for p in self.parts())
         zeros = F.array_repeat(F.lit(0.0), width)
         return (

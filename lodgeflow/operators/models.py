@@ -100,6 +100,9 @@ def forest(width: int, settings: Settings = DEFAULTS, **overrides) -> RandomFore
         featuresCol="features",
         labelCol=LABEL,
         predictionCol="prediction",
+        # Deep trees: keep each row's node id cached instead of re-walking the trees every level.
+        cacheNodeIds=True,
+        checkpointInterval=10,
     )
     params.update(overrides)
     return RandomForestRegressor(**params)
