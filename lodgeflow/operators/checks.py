@@ -95,12 +95,14 @@ def validate(
     keys: Sequence[str] = (),
     settings: Settings = DEFAULTS,
     columns: Sequence[str] | None = None,
+    reference: DataFrame | None = None,
 ) -> DataFrame:
     """The six checks of a cleaned table against a raw baseline, one report row per (key, check).
 
     ``baseline`` must carry the same key columns (already aligned to the current
     key, e.g. the previous delivery relabelled); without it the two baseline
-    checks are left out. ``columns`` are the columns that ``column_names``
+    checks are left out, unless ``reference`` gives one unkeyed baseline for
+    all keys. ``columns`` are the columns that ``column_names``
     inspects (default: the current table's, minus the keys).
     """
     columns = list(columns) if columns is not None else [c for c in current.columns if c not in keys]
@@ -108,7 +110,7 @@ def validate(
         # One table: give it a constant key so the per-key plan below applies unchanged.
         current = current.withColumn("__table", F.lit(0))
         baseline = baseline.withColumn("__table", F.lit(0)) if baseline is not None else None
-        return validate(current, baseline, ["__table"], settings, columns).drop("__table")
+        return validate(current, baseline, ["__table"], settings, columns, reference).drop("__table")
     keys = list(keys)
     columns_ok = 1.0 if list(columns) == list(LISTING_COLUMNS) else 0.0
     bbox_bad = ~in_box(settings.check_box)
@@ -138,13 +140,19 @@ def validate(
         _report(stats, keys, "bbox", F.col("bbox_bad"), 0.0, 0.0, F.col("bbox_bad") == 0),
         _report(stats, keys, "price_range", F.col("price_bad"), 0.0, 0.0, F.col("price_bad") == 0),
     ]
-    if baseline is not None:
-        base_rows = baseline.groupBy(*keys).agg(F.count(F.lit(1)).alias("base_rows"))
-        kl = kl_divergence(boroughs, category_counts(baseline, "neighbourhood_group", keys), "neighbourhood_group", keys)
+    if baseline is not None or reference is not None:
+        if reference is not None:
+            # One unkeyed baseline for every key: its counts are computed once, never replicated per key.
+            n_ref = reference.count()
+            base_rows = stats.select(*keys, F.lit(n_ref).alias("base_rows"))
+            kl = kl_against(boroughs, category_counts(reference, "neighbourhood_group"), "neighbourhood_group", keys)
+        else:
+            base_rows = baseline.groupBy(*keys).agg(F.count(F.lit(1)).alias("base_rows"))
+            kl = kl_divergence(boroughs, category_counts(baseline, "neighbourhood_group", keys), "neighbourhood_group", keys)
         parts.append(
             _report(kl, keys, "borough_drift", F.col("kl_bits"), None, None, F.col("kl_bits") < settings.kl_threshold)
         )
-        sized = stats.join(base_rows, keys, "inner")
+        sized = stats.join(base_rows.withColumnRenamed("rows", "__r"), keys, "inner")
         lo = F.col("base_rows") * settings.min_row_ratio
         hi = F.col("base_rows") * settings.max_row_ratio
         parts.append(

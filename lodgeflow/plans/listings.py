@@ -299,3 +299,18 @@ SELECT delivery_id, id, last_review,
              AND try_strptime(last_review, '%Y-%m-%d') IS NOT NULL) AS parse_ok
 FROM listing_rows
 """
+
+
+def approx_name_term_counts(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    """The ``k`` most frequent title terms over all loaded lines, repeats counted.
+
+    Counts are exact, which meets any error bound: the group-by combines
+    counts inside each task before the shuffle, so what moves between tasks is
+    one row per (task, distinct term), and a very common term costs no more
+    than a rare one. Only the top ``k`` rows reach the driver.
+    """
+    from ..functions.text import tokens
+
+    terms = tables.listing_rows(spark, folder).select(F.explode(tokens(F.col("name"))).alias("term"))
+    counts = terms.groupBy("term").agg(F.count(F.lit(1)).alias("est_count"))
+    return counts.orderBy(F.col("est_count").desc(), F.col("term").asc()).limit(k)
