@@ -41,16 +41,22 @@ def value(field: Column, missing=MISSING_TOKENS) -> Column:
     return F.when(text.isin(*missing), F.lit(None).cast("string")).otherwise(text)
 
 
-def parse(records: DataFrame, missing=MISSING_TOKENS) -> DataFrame:
+def parse(records: DataFrame, missing=MISSING_TOKENS, check_header: bool = True) -> DataFrame:
     """Split and type the data records (record_no > 1); adds ``reason`` and ``bad_column`` (null when loadable).
 
     Files whose first record is not the expected header are rejected as a
-    whole: their data records get the reason 'bad_header'.
+    whole: their data records get the reason 'bad_header'. Without
+    ``check_header`` records are read by the fixed layout alone, which is what
+    a stream needs when a header may arrive after its data.
     """
-    headers = records.filter(F.col("record_no") == 1).select(
-        "file_name", (F.col("record") == F.lit(HEADER)).alias("header_ok")
-    )
-    data = records.filter(F.col("record_no") > 1).join(headers, "file_name", "left")
+    data = records.filter(F.col("record_no") > 1)
+    if check_header:
+        headers = records.filter(F.col("record_no") == 1).select(
+            "file_name", (F.col("record") == F.lit(HEADER)).alias("header_ok")
+        )
+        data = data.join(headers, "file_name", "left")
+    else:
+        data = data.withColumn("header_ok", F.lit(True))
     # One lambda unquotes every field, so the per-field logic is generated once, not sixteen times.
     split = data.withColumn("__f", F.transform(fields(F.col("record")), lambda f: value(f, missing)))
     typed = {c: F.get(F.col("__f"), i).try_cast(LISTING_TYPES[c]) for i, c in enumerate(LISTING_COLUMNS)}
