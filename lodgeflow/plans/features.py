@@ -212,14 +212,14 @@ def tokenize_names(spark: SparkSession, folder: str) -> DataFrame:
 STOP_WORDS_SQL = "[" + ", ".join(f"'{w}'" for w in english_stop_words()) + "]"
 
 
-def _tokens_sql(text: str) -> str:
+def tokens_sql(text: str) -> str:
     return (
         f"list_filter(regexp_extract_all(lower(coalesce({text}, '')), '[\\p{{L}}\\p{{N}}_]{{2,}}'), "
         f"lambda x: NOT list_contains({STOP_WORDS_SQL}, x))"
     )
 
 
-TOKENIZE_NAMES_SQL = f"SELECT request_id, {_tokens_sql('name')} AS tokens FROM ({_REQUESTS_SQL})"
+TOKENIZE_NAMES_SQL = f"SELECT request_id, {tokens_sql('name')} AS tokens FROM ({_REQUESTS_SQL})"
 
 
 def top_name_terms(
@@ -231,7 +231,7 @@ def top_name_terms(
 
 _VOCAB_SQL = f"""
   SELECT term, count(*) AS total_count, count(DISTINCT doc) AS doc_count
-  FROM (SELECT doc, unnest(toks) AS term FROM (SELECT row_number() OVER () AS doc, {_tokens_sql('name')} AS toks FROM ({_FIT_SQL})))
+  FROM (SELECT doc, unnest(toks) AS term FROM (SELECT row_number() OVER () AS doc, {tokens_sql('name')} AS toks FROM ({_FIT_SQL})))
   GROUP BY term ORDER BY total_count DESC, term LIMIT 5"""
 
 TOP_NAME_TERMS_SQL = f"""
@@ -254,7 +254,7 @@ NAME_TFIDF_SQL = f"""
 WITH idf AS (
   SELECT term, ln((1 + (SELECT count(*) FROM ({_FIT_SQL}))) / (1 + doc_count)) + 1 AS idf FROM ({_VOCAB_SQL})
 ),
-r AS (SELECT request_id, {_tokens_sql('name')} AS toks FROM ({_REQUESTS_SQL})),
+r AS (SELECT request_id, {tokens_sql('name')} AS toks FROM ({_REQUESTS_SQL})),
 w AS (
   SELECT request_id, list(len(list_filter(toks, lambda x: x = term)) * idf ORDER BY term) AS raw
   FROM r, idf GROUP BY request_id

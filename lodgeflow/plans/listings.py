@@ -10,6 +10,7 @@ from ..operators import history
 from ..settings import DEFAULTS, Settings
 from ..sources import tables
 from .common import CLEAN_PREDICATE_SQL, cleaned_lines
+from .features import tokens_sql
 
 _DEDUPE_ORDER_SQL = (
     "loaded_at DESC, name DESC, host_id DESC, host_name DESC, neighbourhood_group DESC, neighbourhood DESC, "
@@ -314,3 +315,10 @@ def approx_name_term_counts(spark: SparkSession, folder: str, k: int = 20) -> Da
     terms = tables.listing_rows(spark, folder).select(F.explode(tokens(F.col("name"))).alias("term"))
     counts = terms.groupBy("term").agg(F.count(F.lit(1)).alias("est_count"))
     return counts.orderBy(F.col("est_count").desc(), F.col("term").asc()).limit(k)
+
+
+APPROX_NAME_TERM_COUNTS_SQL = f"""
+SELECT term, count(*) AS est_count
+FROM (SELECT unnest({tokens_sql("name")}) AS term FROM listing_rows)
+GROUP BY term ORDER BY est_count DESC, term LIMIT 20
+"""

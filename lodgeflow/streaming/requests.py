@@ -64,3 +64,11 @@ def stream_request_scoring(spark: SparkSession, folder: str, settings: Settings
     writer = requests.writeStream.foreachBatch(lambda df, b: score_batch(model, df, b, f"{out}/table"))
     run_to_end(writer, f"{out}/checkpoint")
     return spark.read.parquet(f"{out}/table/predictions").drop("batch")
+
+
+# The same counts over the whole request table, as SQL.
+HOURLY_REQUEST_COUNTS_SQL = """
+SELECT time_bucket(INTERVAL 1 HOUR, requested_at) AS window_start, neighbourhood_group,
+       count(DISTINCT request_id) AS requests
+FROM price_requests GROUP BY ALL
+"""
