@@ -6,7 +6,7 @@ the whole row, so the choice is repeatable and does not depend on partitioning;
 identical rows are interchangeable, so ties between them do not matter.
 
 To rank rows without one task per stratum, each stratum is cut into hash
-buckets. Rows are numbered inside their (stratum, bucket) window, and each
+buckets of about ``rows_per_bucket`` rows. Rows are numbered inside their (stratum, bucket) window, and each
 bucket's offset within its stratum comes from a small table of bucket counts.
 A stratum holding a third of all rows is thus ranked by many tasks.
 """
@@ -82,9 +82,11 @@ def mark_test(
     too_small = [r[STRATUM] for r in sizes if r["n_g"] < 2]
     if stratify_by and too_small:
         raise SplitError(f"strata with fewer than 2 rows: {too_small}")
-    buckets = max(1, math.ceil(n / rows_per_bucket))
-    h = F.xxhash64(F.lit(seed), F.lit(salt), *[F.col(f"`{c}`") for c in cols])
-    hashed = keyed.withColumn("__h", h).withColumn("__bucket", F.pmod(F.col("__h"), F.lit(buckets)))
+    # Buckets are ranges of a 62-bit hash (the top bits), so the order (bucket, hash) is the hash order
+    # whatever the bucket count, and the rows chosen do not depend on it.
+    bits = max(0, math.ceil(math.log2(max(1, math.ceil(n / rows_per_bucket)))))
+    h = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(salt), *[F.col(f"`{c}`") for c in cols]), 2)
+    hashed = keyed.withColumn("__h", h).withColumn("__bucket", F.shiftright(F.col("__h"), 62 - bits))
     per_bucket = hashed.groupBy(STRATUM, "__bucket").agg(F.count(F.lit(1)).alias("__in_bucket"))
     offsets = per_bucket.select(
         STRATUM,
