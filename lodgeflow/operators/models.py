@@ -207,7 +207,7 @@ def oob_r2(train: DataFrame, settings: Settings = DEFAULTS, parallelism: int = 8
             out_of_bag = weight(tree) == 0
             sums = sums + F.when(out_of_bag, F.col(pred)).otherwise(0.0)
             counts = counts + F.when(out_of_bag, 1).otherwise(0)
-        oob = scored.select(LABEL, (sums / counts).alias("oob"), counts.alias("n_oob"))
+        oob = scored.select(LABEL, F.try_divide(sums, counts).alias("oob"), counts.alias("n_oob"))
         has = F.col("n_oob") > 0
         row = oob.agg(
             F.count(F.lit(1)).alias("rows_train"),

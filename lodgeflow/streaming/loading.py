@@ -28,10 +28,10 @@ def load_batch(batch: DataFrame, batch_id: int, table_dir: str) -> None:
         parsed.unpersist()
 
 
-def start_delivery_load(records: DataFrame, table_dir: str, checkpoint: str) -> None:
-    """Run the load over a stream of delivery records until it has caught up."""
+def start_delivery_load(records: DataFrame, table_dir: str, checkpoint: str, once: bool = False) -> None:
+    """Run the load over a stream of delivery records until it has caught up (or for one batch)."""
     writer = records.writeStream.foreachBatch(lambda df, batch_id: load_batch(df, batch_id, table_dir))
-    run_to_end(writer, checkpoint)
+    run_to_end(writer, checkpoint, once)
 
 
 def loaded_rows(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -9,16 +9,26 @@ from ..sources.tables import table_path
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of the Parquet files of one table of ``folder`` (new files are picked up as they land)."""
-    schema = spark.read.parquet(table_path(folder, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    path = table_path(folder, name)
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(jvm_path).isDirectory():
+        return reader.parquet(path)
+    # A table stored as one file: watch its folder for files of that name.
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
-def run_to_end(writer, checkpoint: str) -> None:
-    """Process everything available, then stop; progress is saved under ``checkpoint``."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def run_to_end(writer, checkpoint: str, once: bool = False) -> None:
+    """Process everything available (or one micro-batch with ``once``), then stop.
+
+    Progress is saved under ``checkpoint``; a later run resumes from there.
+    """
+    trigger = {"once": True} if once else {"availableNow": True}
+    query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

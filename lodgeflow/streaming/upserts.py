@@ -54,11 +54,14 @@ def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
     )
 
 
-def start_listing_upserts(lines: DataFrame, deliveries: DataFrame, table_dir: str, checkpoint: str) -> None:
+def start_listing_upserts(
+    lines: DataFrame, deliveries: DataFrame, table_dir: str, checkpoint: str, once: bool = False
+) -> None:
+    """Run the upserts until the stream has caught up (or for one batch)."""
     writer = current_state(lines, deliveries).writeStream.outputMode("update").foreachBatch(
         lambda df, batch_id: upsert_batch(df, batch_id, table_dir)
     )
-    run_to_end(writer, checkpoint)
+    run_to_end(writer, checkpoint, once)
 
 
 def stream_listing_upserts(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
