@@ -28,6 +28,17 @@ def tokens(text: Column, stop_words: tuple[str, ...] | None = None) -> Column:
     return F.filter(found, lambda t: ~F.array_contains(stop_array, t))
 
 
+def raw_tokens(text: Column) -> Column:
+    """Lower-cased tokens of ``text`` before stop-word removal; [] for null."""
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TOKEN_PATTERN), 0)
+
+
+def stop_word_table(spark, stop_words: tuple[str, ...] | None = None):
+    """The stop words as a one-column DataFrame, for a broadcast anti-join after an explode."""
+    stop = english_stop_words() if stop_words is None else tuple(stop_words)
+    return spark.createDataFrame([(w,) for w in stop], "term string")
+
+
 def term_count(token_array: Column, term: str) -> Column:
     """Occurrences of one term in a token array."""
     return F.size(F.filter(token_array, lambda t: t == F.lit(term)))

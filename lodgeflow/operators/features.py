@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import parse_date
-from ..functions.text import term_count, tokens
+from ..functions.text import raw_tokens, stop_word_table, term_count
 
 
 class _JsonParams(Params):
@@ -305,11 +305,13 @@ def vocabulary(df: DataFrame, column: str, k: int, stop_words=None) -> DataFrame
     one group-by with map-side partial sums gives both counts, and only the
     top ``k`` rows leave the cluster.
     """
-    t = tokens(F.col(column), stop_words)
+    t = raw_tokens(F.col(column))
     per_token = F.transform(t, lambda x: F.struct(x.alias("term"), F.lit(1).alias("occ"), F.lit(0).alias("doc")))
     per_doc = F.transform(F.array_distinct(t), lambda x: F.struct(x.alias("term"), F.lit(0).alias("occ"), F.lit(1).alias("doc")))
     exploded = df.select(F.inline(F.concat(per_token, per_doc)))
-    counts = exploded.groupBy("term").agg(
+    # Stop words leave through a hash anti-join on the exploded terms: one lookup per token.
+    kept = exploded.join(F.broadcast(stop_word_table(df.sparkSession, stop_words)), "term", "left_anti")
+    counts = kept.groupBy("term").agg(
         F.sum("occ").cast("bigint").alias("total_count"), F.sum("doc").cast("bigint").alias("doc_count")
     )
     top = counts.orderBy(F.col("total_count").desc(), F.col("term").asc()).limit(k)
@@ -370,7 +372,8 @@ class TfidfModel(Model, _JsonParams, _Stage):
     def _transform(self, df: DataFrame) -> DataFrame:
         state = self._get_state() or {"terms": [], "idf": []}
         out = self.getOrDefault(self.output_col)
-        toks = tokens(F.col(self.getOrDefault(self.input_col)))
+        # Vocabulary terms are never stop words, so counting them needs no stop-word removal.
+        toks = raw_tokens(F.col(self.getOrDefault(self.input_col)))
         weights = [(term_count(F.col("__tokens"), t) * F.lit(w)).cast("double") for t, w in zip(state["terms"], state["idf"])]
         if not weights:
             return df.withColumn(out, F.array().cast("array<double>"))

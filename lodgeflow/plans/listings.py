@@ -310,10 +310,11 @@ def approx_name_term_counts(spark: SparkSession, folder: str, k: int = 20) -> Da
     one row per (task, distinct term), and a very common term costs no more
     than a rare one. Only the top ``k`` rows reach the driver.
     """
-    from ..functions.text import tokens
+    from ..functions.text import raw_tokens, stop_word_table
 
-    terms = tables.listing_rows(spark, folder).select(F.explode(tokens(F.col("name"))).alias("term"))
-    counts = terms.groupBy("term").agg(F.count(F.lit(1)).alias("est_count"))
+    terms = tables.listing_rows(spark, folder).select(F.explode(raw_tokens(F.col("name"))).alias("term"))
+    kept = terms.join(F.broadcast(stop_word_table(spark)), "term", "left_anti")
+    counts = kept.groupBy("term").agg(F.count(F.lit(1)).alias("est_count"))
     return counts.orderBy(F.col("est_count").desc(), F.col("term").asc()).limit(k)
 
 

@@ -67,30 +67,49 @@ FROM delivery_records GROUP BY file_name
 def load_delivery_files(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Typed listing rows of every loadable data record; bad records go to a quarantine table.
 
-    Loaded rows are appended to a listing table with their load time, one
-    folder per batch of files, so a re-run after a stop rewrites the same
-    folder instead of loading a file twice.
+    The rows are appended to a listing table with their load time and read
+    back from it, so the records are parsed once.
     """
-    parsed = rec.parse(tables.delivery_records(spark, folder))
-    out_dir = out_dir or new_run_dir(spark, "load_delivery_files")
-    append_batch(spark, parsed, out_dir)
-    return rec.loaded(parsed)
+    table_dir = out_dir or new_run_dir(spark, "load_delivery_files")
+    load_new_files(spark, tables.delivery_records(spark, folder), table_dir)
+    return spark.read.parquet(f"{table_dir}/listing_rows").select("file_name", "record_no", "delivery_id", *LISTING_COLUMNS)
+
+
+def _loaded_files(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    from .common import path_exists
+
+    parts = [
+        spark.read.parquet(f"{table_dir}/{name}").select("file_name")
+        for name in ("listing_rows", "quarantine")
+        if path_exists(spark, f"{table_dir}/{name}")
+    ]
+    if not parts:
+        return None
+    return parts[0].unionByName(parts[1]).distinct() if len(parts) == 2 else parts[0].distinct()
 
 
-def append_batch(spark: SparkSession, parsed: DataFrame, table_dir: str, batch: str | None = None) -> str:
-    """Write one batch of parsed records: loaded rows (with load time) and quarantined ones.
+def load_new_files(spark: SparkSession, records: DataFrame, table_dir: str) -> str | None:
+    """Append the records of files not yet in the table: loaded rows (with load time) and quarantined ones.
 
-    The batch folder is named after the batch (default: its files), and is
-    overwritten on a re-run, which makes the append idempotent.
+    Files already present are skipped, and one run's output goes to a folder
+    named after its files and overwritten on a re-run, so a load interrupted
+    at any point and started again never loads a file twice.
     """
-    if batch is None:
-        files = sorted(r[0] for r in parsed.select("file_name").distinct().collect())
-        import hashlib
-
-        batch = hashlib.sha256("\n".join(files).encode()).hexdigest()[:16]
-    rows = rec.loaded(parsed).withColumn("loaded_at", F.localtimestamp())
-    rows.write.mode("overwrite").parquet(f"{table_dir}/listing_rows/batch={batch}")
-    rec.quarantined(parsed).write.mode("overwrite").parquet(f"{table_dir}/quarantine/batch={batch}")
+    import hashlib
+
+    done = _loaded_files(spark, table_dir)
+    new = records if done is None else records.join(done, "file_name", "left_anti")
+    files = sorted(r[0] for r in new.select("file_name").distinct().collect())  # one row per new file
+    if not files:
+        return None
+    batch = hashlib.sha256("\n".join(files).encode()).hexdigest()[:16]
+    parsed = rec.parse(new)
+    parsed.withColumn("loaded_at", F.localtimestamp()).write.mode("overwrite").parquet(f"{table_dir}/parsed/batch={batch}")
+    saved = spark.read.parquet(f"{table_dir}/parsed/batch={batch}")
+    saved.filter(F.col("reason").isNull()).select(
+        "file_name", "record_no", "delivery_id", *LISTING_COLUMNS, "loaded_at"
+    ).write.mode("overwrite").parquet(f"{table_dir}/listing_rows/batch={batch}")
+    rec.quarantined(saved).write.mode("overwrite").parquet(f"{table_dir}/quarantine/batch={batch}")
     return batch
 
 
