@@ -2,18 +2,14 @@
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
 from lodgeflow.session import build_session, ensure_checkpoint_dir
 
-TABLES = ("deliveries", "listing_rows", "delivery_records", "price_requests")
-
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -42,41 +38,3 @@ def sf(data_root) -> str:
 @pytest.fixture(scope="session")
 def tiny(data_root) -> str:
     return os.path.join(data_root, "sf0.001")
-
-
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for name in TABLES:
-        path = os.path.join(folder, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(value):
-    if isinstance(value, float):
-        if math.isnan(value):
-            return "nan"
-        if math.isinf(value):
-            return value
-        return round(value, 6)
-    if isinstance(value, (list, tuple)):
-        return tuple(_norm(v) for v in value)
-    return value
-
-
-def _key(row):
-    return tuple((v is None, str(type(v)), v if not isinstance(v, tuple) else str(v)) for v in row)
-
-
-def normalise(rows) -> list[tuple]:
-    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
-
-
-def assert_same_rows(df, con, sql: str) -> None:
-    """The DataFrame holds the same multiset of rows as the DuckDB query."""
-    got = normalise(tuple(r) for r in df.collect())
-    want = normalise(con.execute(sql).fetchall())
-    assert len(got) == len(want), (len(got), len(want))
-    for g, w in zip(got, want):
-        assert g == w, (g, w)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck
+from rowcheck import assert_same_rows, duck
 from lodgeflow.plans import checks, deliveries, evaluation, features, listings, records, splits
 from lodgeflow.streaming import requests, upserts
 
