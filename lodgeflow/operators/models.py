@@ -127,14 +127,22 @@ def fit_price_model(train: DataFrame, settings: Settings = DEFAULTS, recipe: str
     into one ``PipelineModel`` with a last stage that withholds predictions for
     rows whose categories cannot be encoded.
     """
-    prep = (price_preprocessing if recipe == "full" else baseline_preprocessing)(settings).fit(train)
-    width = sum(p["width"] for p in _assembler(prep).parts())
-    feats = prep.transform(train).filter("features_ok").select("features", F.col(LABEL).cast("double").alias(LABEL))
-    feats = feats.persist()
+    train = train.persist()
+    feats = None
     try:
+        prep = (price_preprocessing if recipe == "full" else baseline_preprocessing)(settings).fit(train)
+        width = sum(p["width"] for p in _assembler(prep).parts())
+        feats = prep.transform(train).filter("features_ok").select("features", F.col(LABEL).cast("double").alias(LABEL))
+        # The learner aggregates histograms per partition: give a small input one partition per core.
+        cores = train.sparkSession.sparkContext.defaultParallelism
+        if feats.rdd.getNumPartitions() < cores:
+            feats = feats.repartition(cores)
+        feats = feats.persist()
         fitted = forest(width, settings).fit(feats)
     finally:
-        feats.unpersist()
+        if feats is not None:
+            feats.unpersist()
+        train.unpersist()
     return PipelineModel(stages=[*prep.stages, fitted, fx.WithholdInvalid()])
 
 

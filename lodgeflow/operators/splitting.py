@@ -117,7 +117,9 @@ def split(
 ) -> DataFrame:
     """Two-way split: ``split`` is 'test' or 'trainval'; the label moves to the last column."""
     strat = None if is_none(stratify_by) else stratify_by
-    marked = mark_test(df, strat, test_size, seed, salt="test")
+    # Stage 2 reads stage 1 three times (counts, ranking, the test rows); a reliable checkpoint in the
+    # shared checkpoint folder computes it once and cuts the lineage.
+    marked = mark_test(df, strat, test_size, seed, salt="test").checkpoint()
     cols = [c for c in df.columns if c != label] + ([label] if label in df.columns else [])
     return marked.select(*cols, F.when(F.col("is_test"), "test").otherwise("trainval").alias("split"))
 
@@ -130,9 +132,15 @@ def three_way_split(
     seed: int = 42,
     label: str | None = "price",
 ) -> DataFrame:
-    """Hold out the test rows, then split the remainder again: ``split`` is 'train', 'val' or 'test'."""
+    """Hold out the test rows, then split the remainder again: ``split`` is 'train', 'val' or 'test'.
+
+    The input is read twice (counts, then ranking); persist it first when it is expensive to
+    recompute. The choice is deterministic, so a recomputed partition is identical.
+    """
     strat = None if is_none(stratify_by) else stratify_by
-    marked = mark_test(df, strat, test_size, seed, salt="test").persist()
+    # Stage 2 reads stage 1 three times (counts, ranking, the test rows); a reliable checkpoint in the
+    # shared checkpoint folder computes it once and cuts the lineage.
+    marked = mark_test(df, strat, test_size, seed, salt="test").checkpoint()
     test = marked.filter("is_test").drop("is_test")
     rest = marked.filter(~F.col("is_test")).drop("is_test")
     second = mark_test(rest, strat, val_size, seed, salt="val", flag="is_val")

@@ -43,9 +43,9 @@ def current_listings(spark: SparkSession, folder: str) -> DataFrame:
     return history.finish_current(current)
 
 
-CURRENT_LISTINGS_SQL = """
+CURRENT_LISTINGS_SQL = f"""
 WITH ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY id ORDER BY delivery_id DESC, loaded_at DESC) AS rn
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY delivery_id DESC, {_DEDUPE_ORDER_SQL}) AS rn
   FROM listing_rows
 ), weeks AS (
   SELECT l.id, count(DISTINCT d.week_start) AS weeks_seen
@@ -64,10 +64,10 @@ def listing_price_history(spark: SparkSession, folder: str) -> DataFrame:
     return history.price_periods(reduced, tables.deliveries(spark, folder))
 
 
-LISTING_PRICE_HISTORY_SQL = """
+LISTING_PRICE_HISTORY_SQL = f"""
 WITH one AS (
   SELECT delivery_id, id, price FROM (
-    SELECT *, row_number() OVER (PARTITION BY delivery_id, id ORDER BY loaded_at DESC) AS rn FROM listing_rows
+    SELECT *, row_number() OVER (PARTITION BY delivery_id, id ORDER BY {_DEDUPE_ORDER_SQL}) AS rn FROM listing_rows
   ) WHERE rn = 1
 ), flagged AS (
   SELECT *, CASE WHEN lag(delivery_id) OVER w IS NOT NULL AND lag(price) OVER w IS NOT DISTINCT FROM price

@@ -81,9 +81,12 @@ def _lock(key: str) -> threading.Lock:
 
 def write_split(spark: SparkSession, folder: str, delivery_id: int, settings: Settings, target: str) -> DataFrame:
     lines = tables.listing_rows(spark, folder)
-    clean = basic_clean(tables.delivery_lines(lines, delivery_id), settings)
-    split = three_way_split(clean, settings.stratify_by, settings.test_size, settings.val_size, settings.seed)
-    split.write.mode("overwrite").partitionBy("split").parquet(target)
+    clean = basic_clean(tables.delivery_lines(lines, delivery_id), settings).persist()
+    try:
+        split = three_way_split(clean, settings.stratify_by, settings.test_size, settings.val_size, settings.seed)
+        split.write.mode("overwrite").partitionBy("split").parquet(target)
+    finally:
+        clean.unpersist()
     return spark.read.parquet(target)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from rowcheck import assert_same_rows, duck
@@ -63,6 +65,15 @@ def test_job_matches_sql(spark, sf, con, job, sql):
     assert_same_rows(job(spark, sf), con, sql)
 
 
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_sql_on_odd_rows(spark, data_root, job, sql):
+    """The small copy of the tables with nulls, repeated rows and repeated keys."""
+    odd = os.path.join(data_root, "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd tables next to the scale folders")
+    assert_same_rows(job(spark, odd), duck(odd), sql)
+
+
 def test_minimum_slice_tiny(spark, tiny):
     """The flagship summary also holds on the smallest tables."""
     assert_same_rows(deliveries.borough_price_summary(spark, tiny), duck(tiny), deliveries.BOROUGH_PRICE_SUMMARY_SQL)
