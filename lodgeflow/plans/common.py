@@ -7,7 +7,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.cleaning import basic_clean, cleaning_flags
+from ..operators.cleaning import basic_clean
 from ..settings import DEFAULTS, LISTING_COLUMNS, Settings
 from ..sources import tables
 
@@ -33,9 +33,12 @@ def cleaned_delivery(
 
 
 def cleaned_lines(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Every delivery cleaned at once (the rules are row-local, so no grouping is needed)."""
-    _, clean_ok = cleaning_flags(settings)
-    return lines.filter(clean_ok)
+    """Every delivery cleaned at once (the rules are row-local, so no grouping is needed).
+
+    The rules are plain range predicates, which reject nulls and reach the Parquet reader as
+    pushed filters.
+    """
+    return basic_clean(lines, settings)
 
 
 def write_json(spark: SparkSession, path: str, payload: dict) -> None:
