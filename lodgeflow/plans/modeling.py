@@ -314,7 +314,7 @@ def _metrics_row(scored: DataFrame, settings: Settings):
     return mx.gate(mx.regression_metrics(scored), settings.min_r2, settings.max_mae).first()
 
 
-def weekly_backtest(spark: SparkSession, folder: str, settings: Settings = DEFAULTS, parallelism: int = 4) -> DataFrame:
+def weekly_backtest(spark: SparkSession, folder: str, settings: Settings = DEFAULTS, parallelism: int | None = None) -> DataFrame:
     """Train on each delivery and gate on the next one's cleaned lines, to see how the model ages.
 
     Deliveries are trained as concurrent Spark jobs. A delivery that cannot be
@@ -334,7 +334,9 @@ def weekly_backtest(spark: SparkSession, folder: str, settings: Settings = DEFAU
         row = _metrics_row(models.predict(t.model, scored_rows), settings)
         return (d, nxt, t.rows_train, int(row["rows"]), row["r2"], row["mae"], bool(row["passed"]))
 
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+    # Each fit is a chain of small Spark jobs; running several at once keeps the executors busy.
+    workers = parallelism or max(2, spark.sparkContext.defaultParallelism)
+    with ThreadPoolExecutor(max_workers=workers) as pool:
         results = list(pool.map(run, pairs))
     return spark.createDataFrame(
         results,
