@@ -164,6 +164,39 @@ def validate(
     return report
 
 
+def check_categories(df: DataFrame, column: str, allowed) -> DataFrame:
+    """The distinct values (null included) must be exactly ``allowed``: one report row."""
+    values = category_counts(df, column).select(F.coalesce(F.col(column).isin(*allowed), F.lit(False)).alias("known"))
+    stats = values.agg(F.count(F.lit(1)).alias("values"), F.count_if("known").alias("known"))
+    return _report(stats, [], f"categories:{column}", F.col("values"), None, None,
+                   (F.col("values") == len(allowed)) & (F.col("known") == len(allowed)))
+
+
+def check_bbox(df: DataFrame, box, lon: str = "longitude", lat: str = "latitude") -> DataFrame:
+    """No row may lie outside the box; a missing coordinate counts as outside."""
+    bad = df.agg(F.count_if(~in_box(box, lon, lat)).alias("bad"))
+    return _report(bad, [], "bbox", F.col("bad"), 0.0, 0.0, F.col("bad") == 0)
+
+
+def check_drift(df: DataFrame, baseline: DataFrame, column: str, threshold: float = 0.2) -> DataFrame:
+    """KL divergence in bits of the value shares against the baseline's, strictly below ``threshold``."""
+    kl = kl_divergence(category_counts(df, column), category_counts(baseline, column), column).select("kl_bits")
+    return _report(kl, [], f"drift:{column}", F.col("kl_bits"), None, None, F.col("kl_bits") < threshold)
+
+
+def check_row_count(df: DataFrame, baseline: DataFrame, lo: float = 0.5, hi: float = 1.5) -> DataFrame:
+    """lo·n_baseline ≤ n ≤ hi·n_baseline (the baseline count is one scalar)."""
+    n_base = baseline.count()
+    rows = df.agg(F.count(F.lit(1)).alias("rows"))
+    return _report(rows, [], "row_count", F.col("rows"), lo * n_base, hi * n_base, F.col("rows").between(lo * n_base, hi * n_base))
+
+
+def check_range(df: DataFrame, column: str, lo, hi) -> DataFrame:
+    """Every value within [lo, hi]; a missing value fails; an empty table passes."""
+    bad = df.agg(F.count_if(~in_range(column, lo, hi)).alias("bad"))
+    return _report(bad, [], f"range:{column}", F.col("bad"), 0.0, 0.0, F.col("bad") == 0)
+
+
 def raise_on_failure(report: DataFrame) -> None:
     """Stop the run when any check failed (collects only the failed rows)."""
     failed = report.filter(~F.col("passed")).collect()

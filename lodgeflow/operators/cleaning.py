@@ -15,11 +15,6 @@ from pyspark.sql import functions as F
 from ..settings import DEFAULTS, Box, Settings
 
 
-def _float_or_null(column: Column) -> Column:
-    """Treat a float NaN like a missing value."""
-    return F.nanvl(column, F.lit(None).cast("double"))
-
-
 def in_range(column: str, lo, hi) -> Column:
     """Inclusive range test that is false, not null, for a missing value."""
     return F.coalesce(F.col(column).between(F.lit(lo), F.lit(hi)), F.lit(False))
@@ -72,6 +67,19 @@ def drop_columns(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     return df.drop(*columns)
 
 
+def parse_dates(df: DataFrame, columns: Iterable[str], lenient: bool = False) -> DataFrame:
+    """Turn yyyy-MM-dd text columns into dates; a missing value stays missing.
+
+    Malformed text fails the job, unless ``lenient``, which gives null instead.
+    """
+    from ..functions.dates import parse_date, strict_date
+
+    out = df
+    for c in columns:
+        out = out.withColumn(c, strict_date(F.col(c)) if lenient else parse_date(F.col(c)))
+    return out
+
+
 def select_label(df: DataFrame, label: str = "price") -> DataFrame:
     """Move the label to the last position, keeping the other columns in order."""
     return df.select(*[c for c in df.columns if c != label], label)

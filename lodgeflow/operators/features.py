@@ -271,6 +271,13 @@ class DaysSinceLatest(Transformer, _JsonParams, _Stage):
         typeConverter=TypeConverters.toBoolean,
     )
 
+    anchor = Param(
+        Params._dummy(),
+        "anchor",
+        "'batch' for the newest date of the rows transformed, or a fixed yyyy-MM-dd date",
+        typeConverter=TypeConverters.toString,
+    )
+
     @keyword_only
     def __init__(
         self,
@@ -278,9 +285,10 @@ class DaysSinceLatest(Transformer, _JsonParams, _Stage):
         output_col: str = "days_since_latest",
         fill: str = "2010-01-01",
         lenient: bool = False,
+        anchor: str = "batch",
     ):
         super().__init__()
-        self._set(input_col=input_col, output_col=output_col, fill=fill, lenient=lenient)
+        self._set(input_col=input_col, output_col=output_col, fill=fill, lenient=lenient, anchor=anchor)
 
     def _transform(self, df: DataFrame) -> DataFrame:
         src = F.col(self.getOrDefault(self.input_col))
@@ -289,7 +297,8 @@ class DaysSinceLatest(Transformer, _JsonParams, _Stage):
             src = F.when(F.trim(src) != "", src)
         date = parse_date(F.coalesce(src, F.lit(self.getOrDefault(self.fill))), allow_slashes=lenient)
         dated = df.withColumn("__review_date", date)
-        anchor = dated.select(F.max("__review_date")).scalar()
+        fixed = self.getOrDefault(self.anchor)
+        anchor = dated.select(F.max("__review_date")).scalar() if fixed == "batch" else F.to_date(F.lit(fixed))
         return dated.withColumn(
             self.getOrDefault(self.output_col), F.datediff(anchor, F.col("__review_date")).cast("double")
         ).drop("__review_date")

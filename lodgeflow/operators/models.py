@@ -151,6 +151,23 @@ def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
     return model.transform(df)
 
 
+def save_model(model: PipelineModel, path: str) -> None:
+    """Save preprocessing, learned statistics and forest together, replacing earlier output."""
+    model.write().overwrite().save(path)
+
+
+def predict_saved(path: str, df: DataFrame) -> DataFrame:
+    """Load a saved price model and score raw rows with it."""
+    return PipelineModel.load(path).transform(df)
+
+
+def evaluate(model: PipelineModel, df: DataFrame) -> DataFrame:
+    """Score labelled rows and return rows, R², MAE and RMSE in one row."""
+    from .metrics import regression_metrics
+
+    return regression_metrics(model.transform(df)).select("rows", "r2", "mae", "rmse")
+
+
 def forest_stage(model: PipelineModel):
     for stage in model.stages:
         if hasattr(stage, "featureImportances"):

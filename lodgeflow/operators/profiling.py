@@ -140,10 +140,10 @@ def distinct_values(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataF
 
 
 def value_counts(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
-    """Rows per non-null value, with each value's share of its group."""
+    """Rows per non-null value, with each value's share of its group, sorted by value."""
     counts = df.filter(F.col(column).isNotNull()).groupBy(*by, column).agg(F.count(F.lit(1)).alias("rows"))
     total = F.sum("rows").over(_window(by))
-    return counts.withColumn("share", F.col("rows") / total)
+    return counts.withColumn("share", F.col("rows") / total).orderBy(*by, column)
 
 
 def _window(by: Sequence[str]):

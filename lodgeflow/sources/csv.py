@@ -67,14 +67,20 @@ def read_csv(
 
 
 def read_folder(spark: SparkSession, folder: str, glob: str = "*.csv", recursive: bool = False, **kw) -> DataFrame:
-    """Read every matching data file of a delivery folder; fails when there is none."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
+    """Read every data file of a delivery folder whose name matches ``glob``; fails when there is none."""
+    jvm = spark._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
         raise FileNotFoundError(folder)
-    pattern = f"{folder.rstrip('/')}/{'**/' if recursive else ''}{glob}"
-    statuses = fs.globStatus(spark._jvm.org.apache.hadoop.fs.Path(pattern)) if not recursive else None
-    if statuses is not None and len(statuses) == 0:
+    files = fs.listFiles(root, recursive)
+    pattern = jvm.org.apache.hadoop.fs.GlobPattern(glob)
+    found = False
+    while files.hasNext():
+        if pattern.matches(files.next().getPath().getName()):
+            found = True
+            break
+    if not found:
         raise FileNotFoundError(f"no file matching {glob} in {folder}")
     return read_csv(spark, folder, path_glob=glob, recursive=recursive, **kw)
 

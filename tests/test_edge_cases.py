@@ -231,3 +231,40 @@ def test_gate_equality_passes_and_bad_inputs_fail(spark):
     assert not metrics.gate(metrics.regression_metrics(nan)).first().passed
     missing = spark.createDataFrame([(1.0, None), (2.0, 2.0)], "price double, prediction double")
     assert metrics.gate(metrics.regression_metrics(missing)).first().failed_on == "empty"
+
+
+def test_standalone_checks(spark):
+    df = listings(spark, [{"price": 5}, {"latitude": None}, {"neighbourhood_group": "Queens"}])
+    assert checks.check_range(df, "price", 10, 350).first().observed == 1.0
+    assert checks.check_bbox(df, DEFAULTS.check_box).first().observed == 1.0
+    assert not checks.check_categories(df, "neighbourhood_group", DEFAULTS.boroughs).first().passed
+    assert checks.check_row_count(df, df).first().passed
+    assert checks.check_drift(df, df, "neighbourhood_group").first().observed == 0.0
+
+
+def test_parse_dates_strict_and_lenient(spark):
+    df = spark.createDataFrame([("2019-02-28",), ("2019-02-30",), (None,)], "d string")
+    assert [r.d for r in cleaning.parse_dates(df, ["d"], lenient=True).collect()][1:] == [None, None]
+    with pytest.raises(Exception):
+        cleaning.parse_dates(df, ["d"]).collect()
+
+
+def test_fixed_date_anchor(spark):
+    df = spark.createDataFrame([("2019-01-01",)], "last_review string")
+    out = fx.DaysSinceLatest(output_col="d", anchor="2019-01-31").transform(df).first().d
+    assert out == 30.0
+
+
+def test_read_folder_finds_csv_files_and_fails_without(spark):
+    import os
+    import tempfile
+
+    from lodgeflow.sources import csv as csvio
+
+    folder = tempfile.mkdtemp(prefix="lodgeflow-folder-")
+    with pytest.raises(FileNotFoundError):
+        csvio.read_folder(spark, folder)
+    with open(os.path.join(folder, "listings.csv"), "w", encoding="utf-8") as fh:
+        fh.write("id,name\n1,NA\n2,\"a, b\"\n")
+    df = csvio.read_folder(spark, folder, columns=["id", "name"], types={"id": "bigint"})
+    assert sorted((r.id, r.name) for r in df.collect()) == [(1, None), (2, "a, b")]
