@@ -323,3 +323,59 @@ SELECT term, count(*) AS est_count
 FROM (SELECT unnest({tokens_sql("name")}) AS term FROM listing_rows)
 GROUP BY term ORDER BY est_count DESC, term LIMIT 20
 """
+
+
+def host_concentration(spark: SparkSession, folder: str, top: int = 10) -> DataFrame:
+    """How much of each delivery the largest hosts hold: the top host and the share of the top ``top``.
+
+    Lines are counted per (delivery, host) with map-side combining, so a host
+    holding a large share of the lines is pre-aggregated inside every task; the
+    ranking window then runs over one row per host, not over lines.
+    """
+    per_host = tables.listing_rows(spark, folder).groupBy("delivery_id", "host_id").agg(F.count(F.lit(1)).alias("n"))
+    rank = F.row_number().over(Window.partitionBy("delivery_id").orderBy(F.col("n").desc(), F.col("host_id").asc()))
+    ranked = per_host.withColumn("rank", rank)
+    return ranked.groupBy("delivery_id").agg(
+        F.sum("n").alias("lines"),
+        F.count(F.lit(1)).alias("hosts"),
+        F.max(F.when(F.col("rank") == 1, F.col("host_id"))).alias("top_host_id"),
+        F.max(F.when(F.col("rank") == 1, F.col("n"))).alias("top_host_lines"),
+        (F.max(F.when(F.col("rank") == 1, F.col("n"))) / F.sum("n")).alias("top_host_share"),
+        (F.sum(F.when(F.col("rank") <= top, F.col("n")).otherwise(0)) / F.sum("n")).alias("top10_share"),
+    )
+
+
+HOST_CONCENTRATION_SQL = """
+WITH h AS (
+  SELECT delivery_id, host_id, count(*) AS n,
+         row_number() OVER (PARTITION BY delivery_id ORDER BY count(*) DESC, host_id) AS rank
+  FROM listing_rows GROUP BY delivery_id, host_id
+)
+SELECT delivery_id, sum(n) AS lines, count(*) AS hosts,
+       max(host_id) FILTER (WHERE rank = 1) AS top_host_id, max(n) FILTER (WHERE rank = 1) AS top_host_lines,
+       max(n) FILTER (WHERE rank = 1) / sum(n) AS top_host_share,
+       coalesce(sum(n) FILTER (WHERE rank <= 10), 0) / sum(n) AS top10_share
+FROM h GROUP BY delivery_id
+"""
+
+
+def price_outliers_by_delivery(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """What the price rule removes, per delivery and borough as written: missing, zero, low and high prices."""
+    price = F.col("price")
+    return tables.listing_rows(spark, folder).groupBy("delivery_id", "neighbourhood_group").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(price.isNull()).alias("missing_prices"),
+        F.count_if(price == 0).alias("zero_prices"),
+        F.count_if((price > 0) & (price < settings.min_price)).alias("low_prices"),
+        F.count_if(price > settings.max_price).alias("high_prices"),
+        F.max("price").alias("max_price"),
+    )
+
+
+PRICE_OUTLIERS_BY_DELIVERY_SQL = """
+SELECT delivery_id, neighbourhood_group, count(*) AS lines,
+       count(*) FILTER (WHERE price IS NULL) AS missing_prices, count(*) FILTER (WHERE price = 0) AS zero_prices,
+       count(*) FILTER (WHERE price > 0 AND price < 10) AS low_prices, count(*) FILTER (WHERE price > 350) AS high_prices,
+       max(price) AS max_price
+FROM listing_rows GROUP BY delivery_id, neighbourhood_group
+"""

@@ -31,6 +31,8 @@ CASES = [
     (listings.neighbourhood_price_quantiles, listings.NEIGHBOURHOOD_PRICE_QUANTILES_SQL),
     (listings.parse_review_dates, listings.PARSE_REVIEW_DATES_SQL),
     (listings.approx_name_term_counts, listings.APPROX_NAME_TERM_COUNTS_SQL),
+    (listings.host_concentration, listings.HOST_CONCENTRATION_SQL),
+    (listings.price_outliers_by_delivery, listings.PRICE_OUTLIERS_BY_DELIVERY_SQL),
     (checks.data_check_run, checks.DATA_CHECK_RUN_SQL),
     (checks.delivery_quality_report, checks.DELIVERY_QUALITY_REPORT_SQL),
     (checks.room_type_drift, checks.ROOM_TYPE_DRIFT_SQL),
