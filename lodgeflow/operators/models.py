@@ -103,6 +103,8 @@ def forest(width: int, settings: Settings = DEFAULTS, **overrides) -> RandomFore
         # Deep trees: keep each row's node id cached instead of re-walking the trees every level.
         cacheNodeIds=True,
         checkpointInterval=10,
+        # Room for more nodes per pass over the data at the deep levels of 100 trees.
+        maxMemoryInMB=512,
     )
     params.update(overrides)
     return RandomForestRegressor(**params)

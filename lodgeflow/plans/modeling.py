@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import hashlib
 import json
-import os
 import threading
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
@@ -28,7 +27,7 @@ from ..operators import models
 from ..operators.cleaning import basic_clean
 from ..operators.profiling import funnel_bounds
 from ..operators.splitting import SplitError, three_way_split
-from ..session import local_path, new_run_dir, store_dir
+from ..session import new_run_dir, store_dir
 from ..settings import DEFAULTS, LISTING_COLUMNS, Settings
 from ..sources import tables
 from ..sources.csv import write_csv
@@ -54,21 +53,30 @@ class Trained:
         return spark.read.parquet(f"{self.folder}/split.parquet").filter(F.col("split") == side).drop("split")
 
 
-def _table_fingerprint(folder: str) -> str:
-    path = local_path(f"{folder.rstrip('/')}/listing_rows.parquet")
-    if path and os.path.exists(path):
-        entries = []
-        for root, _, files in os.walk(path) if os.path.isdir(path) else [(os.path.dirname(path), [], [os.path.basename(path)])]:
-            for name in sorted(files):
-                st = os.stat(os.path.join(root, name))
-                entries.append(f"{name}:{st.st_size}:{int(st.st_mtime)}")
-        return ";".join(entries)
-    return folder
+def _table_fingerprint(spark: SparkSession, folder: str) -> str:
+    """Names, sizes and modification times of the listing table's files: a new delivery changes the key."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/listing_rows.parquet")
+    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(jvm_path):
+        return folder
+    files = fs.listFiles(jvm_path, True)
+    entries = []
+    while files.hasNext():
+        st = files.next()
+        entries.append(f"{st.getPath().getName()}:{st.getLen()}:{st.getModificationTime()}")
+    return ";".join(sorted(entries))
 
 
-def model_key(folder: str, delivery_id: int, settings: Settings, recipe: str) -> str:
+def model_key(spark: SparkSession, folder: str, delivery_id: int, settings: Settings, recipe: str) -> str:
+    """The store key of a model: input tables, delivery, recipe and settings."""
     text = json.dumps(
-        {"folder": folder, "tables": _table_fingerprint(folder), "delivery": delivery_id, "recipe": recipe, "settings": repr(settings)},
+        {
+            "folder": folder,
+            "tables": _table_fingerprint(spark, folder),
+            "delivery": delivery_id,
+            "recipe": recipe,
+            "settings": repr(settings),
+        },
         sort_keys=True,
     )
     return hashlib.sha256(text.encode()).hexdigest()[:24]
@@ -96,7 +104,7 @@ def trained_model(
     """The model of a delivery: loaded when its folder is complete, else trained, saved and measured."""
     lines = tables.listing_rows(spark, folder)
     d = resolve_delivery(lines, delivery_id)
-    key = model_key(folder, d, settings, recipe)
+    key = model_key(spark, folder, d, settings, recipe)
     target = store_dir(spark, "models", key)
     with _lock(key):
         if path_exists(spark, f"{target}/done.json"):
@@ -150,7 +158,7 @@ def baseline_model_run(
     """
     lines = tables.listing_rows(spark, folder)
     d = resolve_delivery(lines, delivery_id)
-    key = model_key(folder, d, settings, "baseline")
+    key = model_key(spark, folder, d, settings, "baseline")
     target = store_dir(spark, "models", key)
     with _lock(key):
         if path_exists(spark, f"{target}/done.json"):
@@ -397,7 +405,7 @@ def retrain(
         raise ValueError(f"unknown step {start_at!r}; steps are {STEPS}")
     lines = tables.listing_rows(spark, folder)
     d = resolve_delivery(lines, delivery_id)
-    out = out_dir or store_dir(spark, "retrain", model_key(folder, d, settings, "retrain"))
+    out = out_dir or store_dir(spark, "retrain", model_key(spark, folder, d, settings, "retrain"))
     first = STEPS.index(start_at)
 
     def due(step: str) -> bool:
