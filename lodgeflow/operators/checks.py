@@ -19,7 +19,6 @@ from ..settings import DEFAULTS, LISTING_COLUMNS, Settings
 from .cleaning import in_box, in_range
 
 REPORT_COLUMNS = ("check", "observed", "lower", "upper", "passed")
-CHECK_ORDER = ("column_names", "borough_set", "bbox", "borough_drift", "row_count", "price_range")
 
 
 class CheckFailed(RuntimeError):

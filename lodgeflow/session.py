@@ -8,7 +8,6 @@ temporary folder would not.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -65,15 +64,3 @@ def store_dir(spark: SparkSession, *parts: str) -> str:
     """A stable folder under the shared root, for outputs reused across runs."""
     root = checkpoint_root(spark).rstrip("/")
     return "/".join([root, "lodgeflow", *parts])
-
-
-def local_path(path: str) -> str | None:
-    """The local file-system path of ``path`` when it is one, else None."""
-    if path.startswith("file:"):
-        path = path[len("file:") :]
-        while path.startswith("//"):
-            path = path[1:]
-        return path
-    if "://" in path:
-        return None
-    return os.path.abspath(path)
