@@ -88,40 +88,59 @@ def numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]
 
 
-def describe(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def describe(
+    df: DataFrame, columns: Sequence[str] | None = None, max_exact_distinct: int = 1_000_000
+) -> DataFrame:
     """count, mean, sample std, min, interpolated quartiles and max of numeric columns.
 
-    Quartiles are exact: ``percentile`` keeps a value-to-frequency map that is
-    merged across partitions, so its size follows the distinct values, not the rows.
+    One aggregate pass gives the moments and an estimate of each column's
+    distinct values. Quartiles are exact either way: columns with few distinct
+    values use ``percentile`` (a value-to-count map merged across tasks), the
+    others the bucket refinement of ``exact_quantiles``, whose memory does not
+    grow with the distinct values.
     """
+    from .quantiles import exact_quantiles
+
     columns = list(columns) if columns is not None else numeric_columns(df)
+    values = {name: as_number(F.col(f"`{name}`"), _is_float(df, name)) for name in columns}
     aggs = []
     for i, name in enumerate(columns):
-        v = as_number(F.col(f"`{name}`"), _is_float(df, name))
+        v = values[name]
         aggs += [
             F.count(v).alias(f"n{i}"),
             F.avg(v).alias(f"mean{i}"),
             F.stddev_samp(v).alias(f"std{i}"),
             F.min(v).alias(f"min{i}"),
-            F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"q{i}"),
             F.max(v).alias(f"max{i}"),
+            F.approx_count_distinct(v).alias(f"d{i}"),
         ]
-    stats = df.agg(*aggs)
-    entries = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.col(f"n{i}").cast("bigint").alias("count"),
-            F.col(f"mean{i}").alias("mean"),
-            F.col(f"std{i}").alias("std"),
-            F.col(f"min{i}").alias("min"),
-            F.col(f"q{i}")[0].alias("p25"),
-            F.col(f"q{i}")[1].alias("p50"),
-            F.col(f"q{i}")[2].alias("p75"),
-            F.col(f"max{i}").alias("max"),
+    stats = df.agg(*aggs).first()
+    few = [i for i, _ in enumerate(columns) if stats[f"d{i}"] <= max_exact_distinct]
+    quartiles: dict[int, list] = {}
+    if few:
+        probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
+        row = df.agg(*[F.percentile(values[columns[i]], probs).alias(f"q{i}") for i in few]).first()
+        quartiles.update({i: list(row[f"q{i}"]) if row[f"q{i}"] is not None else [None] * 3 for i in few})
+    for i, name in enumerate(columns):
+        if i not in quartiles:
+            quartiles[i] = exact_quantiles(df, name, [0.25, 0.5, 0.75])
+    rows = [
+        (
+            name,
+            int(stats[f"n{i}"]),
+            stats[f"mean{i}"],
+            stats[f"std{i}"],
+            stats[f"min{i}"],
+            *quartiles[i],
+            stats[f"max{i}"],
         )
         for i, name in enumerate(columns)
     ]
-    return stats.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+    schema = (
+        "column_name string, count bigint, mean double, std double, min double, "
+        "p25 double, p50 double, p75 double, max double"
+    )
+    return df.sparkSession.createDataFrame(rows, schema)
 
 
 def head(df: DataFrame, n: int = 5, order_by: Sequence[Column] | None = None) -> DataFrame:

@@ -1,0 +1,90 @@
+"""Exact interpolated quantiles with bounded memory, for columns with very many distinct values.
+
+``percentile`` keeps a value-to-count map per group, which is fine for prices
+but not for ids or coordinates with billions of distinct values. Here the
+values are cut into buckets at approximate quantile boundaries (bucketing is
+by value, so equal values share a bucket), one aggregate counts every bucket,
+and only the buckets holding the wanted ranks are refined further. A bucket
+whose values are all equal answers at once, so a value repeated in a third of
+the rows costs nothing extra. Once a bucket is small, its values are ranked
+by a top-n. Each level reads only the rows of the buckets it still needs.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SMALL_BUCKET = 200_000
+
+
+def _value_at_ranks(values: DataFrame, ranks: list[int], buckets: int, accuracy: int) -> dict[int, float]:
+    """The values at 0-based ranks of the sorted non-null ``v`` column."""
+    found: dict[int, float] = {}
+    # (rows, wanted ranks, rank of the first row, row count, value range or None, split evenly)
+    pending = [(values, sorted(set(ranks)), 0, values.count(), None, False)]
+    while pending:
+        frame, wanted, offset, n, bounds, even = pending.pop()
+        local = [r - offset for r in wanted]
+        if n <= SMALL_BUCKET:
+            # A small bucket: the first max(rank)+1 values in order, a bounded top-n.
+            top = [r[0] for r in frame.orderBy("v").limit(max(local) + 1).collect()]
+            for r, rl in zip(wanted, local):
+                found[r] = top[rl]
+            continue
+        if even:
+            # Equal-width cuts between the bucket's smallest and largest value always separate them,
+            # so every level makes progress even where the approximate cuts could not.
+            lo, hi = bounds
+            splits = sorted(({lo + (hi - lo) * i / buckets for i in range(1, buckets)} | {hi}) - {lo})
+        else:
+            probs = [i / buckets for i in range(1, buckets)]
+            cuts = frame.agg(F.percentile_approx("v", probs, accuracy)).first()[0]
+            splits = sorted(set(float(c) for c in cuts))
+        bucketizer = Bucketizer(splits=[-math.inf, *splits, math.inf], inputCol="v", outputCol="b", handleInvalid="keep")
+        tagged = bucketizer.transform(frame)
+        stats = sorted(
+            tagged.groupBy("b").agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).collect(),
+            key=lambda r: r["b"],
+        )  # one row per bucket
+        start = 0
+        for row in stats:
+            inside = [(r, rl) for r, rl in zip(wanted, local) if start <= rl < start + row["n"]]
+            if inside:
+                if row["lo"] == row["hi"]:
+                    for r, _ in inside:
+                        found[r] = row["lo"]
+                else:
+                    part = tagged.filter(F.col("b") == row["b"]).select("v")
+                    stuck = row["n"] == n
+                    pending.append((part, [r for r, _ in inside], offset + start, row["n"], (row["lo"], row["hi"]), stuck))
+            start += row["n"]
+    return found
+
+
+def exact_quantiles(
+    df: DataFrame, column: str, probabilities: Sequence[float], buckets: int = 1000, accuracy: int = 100_000
+) -> list[float | None]:
+    """Quantiles by linear interpolation between the values at positions q·(n−1) of the sorted values.
+
+    Nulls and NaN are ignored; all results are None when no value is present.
+    """
+    v = F.col(f"`{column}`").cast("double")
+    values = df.select(F.nanvl(v, F.lit(None).cast("double")).alias("v")).filter(F.col("v").isNotNull())
+    n = values.count()
+    if n == 0:
+        return [None for _ in probabilities]
+    positions = [q * (n - 1) for q in probabilities]
+    ranks = sorted({int(math.floor(p)) for p in positions} | {min(n - 1, int(math.floor(p)) + 1) for p in positions})
+    at = _value_at_ranks(values, ranks, buckets, accuracy)
+    out = []
+    for p in positions:
+        lo = int(math.floor(p))
+        hi = min(n - 1, lo + 1)
+        frac = p - lo
+        out.append(at[lo] + (at[hi] - at[lo]) * frac if frac else at[lo])
+    return out

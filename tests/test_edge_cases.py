@@ -268,3 +268,28 @@ def test_read_folder_finds_csv_files_and_fails_without(spark):
         fh.write("id,name\n1,NA\n2,\"a, b\"\n")
     df = csvio.read_folder(spark, folder, columns=["id", "name"], types={"id": "bigint"})
     assert sorted((r.id, r.name) for r in df.collect()) == [(1, None), (2, "a, b")]
+
+
+def test_bucketed_quantiles_equal_the_exact_map(spark):
+    from lodgeflow.operators import quantiles
+
+    rows = [(float(i % 997) * 1.5 + (0.25 if i % 3 else 0.0),) for i in range(20_000)] + [(7.0,)] * 9_000 + [(None,), (float("nan"),)]
+    df = spark.createDataFrame(rows, "v double")
+    old = quantiles.SMALL_BUCKET
+    quantiles.SMALL_BUCKET = 500
+    try:
+        got = quantiles.exact_quantiles(df, "v", [0.0, 0.1, 0.25, 0.5, 0.75, 0.999, 1.0], buckets=16, accuracy=1000)
+    finally:
+        quantiles.SMALL_BUCKET = old
+    clean = F.nanvl(F.col("v"), F.lit(None).cast("double"))
+    want = df.agg(F.percentile(clean, [0.0, 0.1, 0.25, 0.5, 0.75, 0.999, 1.0])).first()[0]
+    assert got == pytest.approx(list(want))
+
+
+def test_describe_paths_agree(spark):
+    df = spark.createDataFrame([(float(i) / 7, i % 5) for i in range(3000)], "a double, b long")
+    by_map = {r.column_name: r for r in profiling.describe(df).collect()}
+    by_buckets = {r.column_name: r for r in profiling.describe(df, max_exact_distinct=0).collect()}
+    for name in ("a", "b"):
+        for field in ("p25", "p50", "p75", "count", "mean", "min", "max"):
+            assert by_buckets[name][field] == pytest.approx(by_map[name][field])
