@@ -10,6 +10,7 @@ import tempfile
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lodgeflow.operators import metrics, models
@@ -32,9 +33,9 @@ def test_model_passes_the_gate_on_held_out_rows(spark, trained):
 
 def test_shuffled_label_fails_the_gate(spark, trained):
     train = trained.split(spark, "train")
-    shuffled = train.withColumn("price", F.first("price").over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy(F.xxhash64("id", "host_id")).rowsBetween(1, 1)
-    )).na.drop(subset=["price"])
+    # Each row takes the price of its neighbour in a hash order, which breaks every link to its features.
+    neighbour = Window.orderBy(F.xxhash64("id", "host_id")).rowsBetween(1, 1)
+    shuffled = train.withColumn("price", F.first("price").over(neighbour)).na.drop(subset=["price"])
     model = models.fit_price_model(shuffled, SMALL)
     row = metrics.gate(metrics.regression_metrics(models.predict(model, trained.split(spark, "test")))).first()
     assert not row.passed

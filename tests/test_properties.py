@@ -7,12 +7,12 @@ import io
 import os
 import tempfile
 
-import pytest
 from hypothesis import given, settings as hsettings, strategies as st
 from pyspark.sql import functions as F
 
 from lodgeflow.operators import history, splitting
 from lodgeflow.plans import listings, splits
+from lodgeflow.plans.common import cleaned_delivery
 from lodgeflow.settings import LISTING_COLUMNS, LISTING_TYPES
 from lodgeflow.sources import csv as csvio
 from lodgeflow.sources import records, tables
@@ -27,7 +27,7 @@ def test_three_way_split_is_exact_complete_and_repeatable(spark, sf):
     quotas = {(r.neighbourhood_group, r.split): r.rows for r in splits.split_quotas(spark, sf).collect()}
     got = {(r.neighbourhood_group, r.split): r["count"] for r in tvt.groupBy("neighbourhood_group", "split").count().collect()}
     assert got == {k: v for k, v in quotas.items() if v > 0}
-    _, clean = __import__("lodgeflow.plans.common", fromlist=["x"]).cleaned_delivery(spark, sf)
+    _, clean = cleaned_delivery(spark, sf)
     assert tvt.count() == clean.count()
     again = splits.train_val_test_split(spark, sf)
     assert _rows(tvt.filter("split = 'test'")) == _rows(again.filter("split = 'test'"))
@@ -156,3 +156,19 @@ def test_price_history_periods_cover_every_delivery_once(spark, sf):
     pairs = listings.dedupe_delivery_lines(spark, sf).count()
     assert hist.agg(F.sum("deliveries")).first()[0] == pairs
     assert hist.filter("is_current").count() == hist.select("id").distinct().count()
+
+
+def test_raw_delivery_fails_box_and_price_checks_until_cleaned(spark, sf):
+    """Raw lines break the box and price checks; the cleaned delivery passes all six."""
+    from lodgeflow.operators import checks
+    from lodgeflow.operators.cleaning import basic_clean
+
+    lines = tables.listing_rows(spark, sf)
+    newest = tables.latest_delivery_id(lines)
+    raw = tables.delivery_lines(lines, newest)
+    raw_report = {r.check: r.passed for r in checks.validate(raw, raw).collect()}
+    assert not raw_report["bbox"] and not raw_report["price_range"]
+    clean_report = {r.check: r.passed for r in checks.validate(basic_clean(raw), raw).collect()}
+    assert all(clean_report.values()), clean_report
+    defective = {r.check: r.passed for r in checks.validate(basic_clean(tables.delivery_lines(lines, 14)), raw).collect()}
+    assert not defective["borough_set"]
