@@ -70,15 +70,15 @@ def kl_divergence(
     )
 
 
-def kl_against(current: DataFrame, reference: DataFrame, column: str, keys: Sequence[str]) -> DataFrame:
-    """KL divergence in bits of every key's value shares against one reference distribution.
+def kl_against(current: DataFrame, baseline: DataFrame, column: str, keys: Sequence[str]) -> DataFrame:
+    """KL divergence in bits of every key's value shares against one shared baseline distribution.
 
-    Values only the reference has add nothing, so a left join of each key's
-    values onto the reference's shares is enough.
+    Values only the baseline has add nothing, so a left join of each key's
+    values onto the baseline's shares is enough.
     """
     p = current.filter(F.col(column).isNotNull())
     p = p.select(*keys, column, (F.col("n") / F.sum("n").over(Window.partitionBy(*keys))).alias("p"))
-    ref = reference.filter(F.col(column).isNotNull())
+    ref = baseline.filter(F.col(column).isNotNull())
     q = ref.select(column, (F.col("n") / F.sum("n").over(Window.partitionBy())).alias("q"))
     return p.join(q, column, "left").groupBy(*keys).agg(F.sum(kl_term(F.col("p"), F.col("q"))).alias("kl_bits"))
 
@@ -94,13 +94,13 @@ def validate(
     keys: Sequence[str] = (),
     settings: Settings = DEFAULTS,
     columns: Sequence[str] | None = None,
-    reference: DataFrame | None = None,
+    shared_baseline: DataFrame | None = None,
 ) -> DataFrame:
     """The six checks of a cleaned table against a raw baseline, one report row per (key, check).
 
     ``baseline`` must carry the same key columns (already aligned to the current
     key, e.g. the previous delivery relabelled); without it the two baseline
-    checks are left out, unless ``reference`` gives one unkeyed baseline for
+    checks are left out, unless ``shared_baseline`` gives one unkeyed baseline for
     all keys. ``columns`` are the columns that ``column_names``
     inspects (default: the current table's, minus the keys).
     """
@@ -109,7 +109,7 @@ def validate(
         # One table: give it a constant key so the per-key plan below applies unchanged.
         current = current.withColumn("__table", F.lit(0))
         baseline = baseline.withColumn("__table", F.lit(0)) if baseline is not None else None
-        return validate(current, baseline, ["__table"], settings, columns, reference).drop("__table")
+        return validate(current, baseline, ["__table"], settings, columns, shared_baseline).drop("__table")
     keys = list(keys)
     columns_ok = 1.0 if list(columns) == list(LISTING_COLUMNS) else 0.0
     bbox_bad = ~in_box(settings.check_box)
@@ -139,12 +139,12 @@ def validate(
         _report(stats, keys, "bbox", F.col("bbox_bad"), 0.0, 0.0, F.col("bbox_bad") == 0),
         _report(stats, keys, "price_range", F.col("price_bad"), 0.0, 0.0, F.col("price_bad") == 0),
     ]
-    if baseline is not None or reference is not None:
-        if reference is not None:
+    if baseline is not None or shared_baseline is not None:
+        if shared_baseline is not None:
             # One unkeyed baseline for every key: its counts are computed once, never replicated per key.
-            n_ref = reference.count()
+            n_ref = shared_baseline.count()
             base_rows = stats.select(*keys, F.lit(n_ref).alias("base_rows"))
-            kl = kl_against(boroughs, category_counts(reference, "neighbourhood_group"), "neighbourhood_group", keys)
+            kl = kl_against(boroughs, category_counts(shared_baseline, "neighbourhood_group"), "neighbourhood_group", keys)
         else:
             base_rows = baseline.groupBy(*keys).agg(F.count(F.lit(1)).alias("base_rows"))
             kl = kl_divergence(boroughs, category_counts(baseline, "neighbourhood_group", keys), "neighbourhood_group", keys)

@@ -127,9 +127,9 @@ def incoming_delivery_checks(spark: SparkSession, folder: str, settings: Setting
     current = basic_clean(rec.loaded(parsed), settings).select("delivery_id", *LISTING_COLUMNS)
     lines = tables.listing_rows(spark, folder)
     latest = resolve_delivery(lines, None)
-    reference = tables.delivery_lines(lines, latest)
+    newest = tables.delivery_lines(lines, latest)
     report = checks.validate(
-        current, None, keys=["delivery_id"], settings=settings, columns=LISTING_COLUMNS, reference=reference
+        current, None, keys=["delivery_id"], settings=settings, columns=LISTING_COLUMNS, shared_baseline=newest
     )
     incoming = tables.delivery_records(spark, folder).select("delivery_id").distinct()
     bad = parsed.filter(F.col("reason").isNotNull()).groupBy("delivery_id").agg(F.count(F.lit(1)).alias("n"))

@@ -59,7 +59,7 @@ def parse(records: DataFrame, missing=MISSING_TOKENS, check_header: bool = True)
         data = data.withColumn("header_ok", F.lit(True))
     # One lambda unquotes every field, so the per-field logic is generated once, not sixteen times.
     # The split is produced by a generator, so filters on the outcome are not pushed below it and the
-    # regular expression runs once per record instead of once per reference.
+    # regular expression runs once per record instead of once per use of its result.
     unquoted = F.transform(fields(F.col("record")), lambda f: value(f, missing))
     split = data.select("*", F.inline(F.array(F.struct(unquoted.alias("__f")))))
     typed = {c: F.get(F.col("__f"), i).try_cast(LISTING_TYPES[c]) for i, c in enumerate(LISTING_COLUMNS)}
