@@ -44,14 +44,44 @@ def upsert_batch(changed: DataFrame, batch_id: int, table_dir: str) -> None:
     ).write.mode("overwrite").parquet(f"{table_dir}/changes/batch={batch_id}")
 
 
+def _snapshots(spark: SparkSession, table_dir: str) -> list[int]:
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(f"{table_dir}/snapshots")
+    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(jvm_path):
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(jvm_path)]
+    done = [n for n in names if n.startswith("upto=") and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(f"{table_dir}/snapshots/{n}/_SUCCESS"))]
+    return sorted(int(n.split("=", 1)[1]) for n in done)
+
+
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current table: for every id, its row from the newest batch that changed it."""
-    changes = spark.read.parquet(f"{table_dir}/changes").drop("batch")
+    """The current table: for every id, its row from the newest batch that changed it.
+
+    Reads the newest complete snapshot (if any) plus the change folders of later batches only.
+    """
+    changes = spark.read.parquet(f"{table_dir}/changes")
+    snaps = _snapshots(spark, table_dir)
+    if snaps:
+        upto = snaps[-1]
+        base = spark.read.parquet(f"{table_dir}/snapshots/upto={upto}")
+        changes = changes.filter(F.col("batch") > upto).drop("batch").unionByName(base)
+    else:
+        changes = changes.drop("batch")
     rest = [c for c in changes.columns if c not in ("id", "version")]
     newest = changes.groupBy("id").agg(F.max(F.struct("version", *rest)).alias("r"))
-    return newest.select("id", *[F.col(f"r.{c}").alias(c) for c in LISTING_COLUMNS if c != "id"], "r.delivery_id", "r.loaded_at", "r.weeks_seen").select(
-        *LISTING_COLUMNS, "delivery_id", "loaded_at", "weeks_seen"
-    )
+    return newest.select(
+        "id", *[F.col(f"r.{c}").alias(c) for c in rest], F.col("r.version").alias("version")
+    ).select(*LISTING_COLUMNS, "delivery_id", "loaded_at", "weeks_seen", "version")
+
+
+def compact(spark: SparkSession, table_dir: str) -> int:
+    """Fold all change folders into a snapshot named by the newest batch it covers; returns that batch.
+
+    Earlier folders are left in place; readers simply start from the newest snapshot.
+    """
+    upto = spark.read.parquet(f"{table_dir}/changes").agg(F.max("batch")).first()[0]
+    read_current(spark, table_dir).write.mode("overwrite").parquet(f"{table_dir}/snapshots/upto={upto}")
+    return int(upto)
 
 
 def start_listing_upserts(
@@ -69,4 +99,4 @@ def stream_listing_upserts(spark: SparkSession, folder: str, max_files_per_trigg
     out = new_run_dir(spark, "stream_listing_upserts")
     lines = table_stream(spark, folder, "listing_rows", max_files_per_trigger)
     start_listing_upserts(lines, tables.deliveries(spark, folder), f"{out}/table", f"{out}/checkpoint")
-    return read_current(spark, f"{out}/table")
+    return read_current(spark, f"{out}/table").drop("version")

@@ -47,5 +47,8 @@ def test_listing_upserts_match_the_batch_table(spark, tiny):
         return table_stream(spark, work, "listing_rows", max_files_per_trigger=1)
 
     upserts.start_listing_upserts(stream(), dels, table, checkpoint, once=True)
+    upserts.compact(spark, table)
     upserts.start_listing_upserts(stream(), dels, table, checkpoint)
-    assert _rows(upserts.read_current(spark, table)) == _rows(listings.current_listings(spark, tiny))
+    assert _rows(upserts.read_current(spark, table).drop("version")) == _rows(listings.current_listings(spark, tiny))
+    upserts.compact(spark, table)
+    assert _rows(upserts.read_current(spark, table).drop("version")) == _rows(listings.current_listings(spark, tiny))
