@@ -30,19 +30,23 @@ def _constant_fills(settings: Settings) -> dict:
     return fills
 
 
-def price_preprocessing(settings: Settings = DEFAULTS) -> Pipeline:
-    """The five branches of the full recipe, ending in the assembled feature vector.
-
-    Slots: room-type code; borough one-hot (mode-filled); seven zero-filled
-    numbers; days since the batch's newest review; title TF-IDF.
-    """
-    parts = [
+def _preprocessing_parts() -> list[dict]:
+    return [
         {"column": "room_type_code", "kind": "scalar", "source": "room_type"},
         {"column": "borough_onehot", "kind": "array", "source": "neighbourhood_group"},
         *[{"column": c, "kind": "scalar", "source": c} for c in ZERO_FILLED_COLUMNS],
         {"column": "days_since_latest", "kind": "scalar", "source": "last_review"},
         {"column": "tfidf", "kind": "array", "source": "name"},
     ]
+
+
+def price_preprocessing(settings: Settings = DEFAULTS) -> Pipeline:
+    """The five branches of the full recipe, ending in the assembled feature vector.
+
+    Slots: room-type code; borough one-hot (mode-filled); seven zero-filled
+    numbers; days since the batch's newest review; title TF-IDF.
+    """
+    parts = _preprocessing_parts()
     return Pipeline(
         stages=[
             fx.ConstantImputer(fills=_constant_fills(settings)),
@@ -78,6 +82,63 @@ def baseline_preprocessing(settings: Settings = DEFAULTS) -> Pipeline:
     )
 
 
+def fit_preprocessing(train: DataFrame, settings: Settings = DEFAULTS) -> PipelineModel:
+    """The fitted full-recipe preprocessing from two passes over the training rows.
+
+    Fitting ``price_preprocessing`` stage by stage reads the rows once per
+    estimator. Here one aggregate learns the borough mode, the borough and
+    room-type categories and the row count, and one group-by learns the title
+    vocabulary; the fitted stages are then built from those values. The result
+    equals ``price_preprocessing(settings).fit(train)``.
+    """
+    import math as _math
+
+    stats = train.agg(
+        F.mode(F.col("neighbourhood_group"), deterministic=True).alias("mode"),
+        F.collect_set("neighbourhood_group").alias("boroughs"),
+        F.collect_set("room_type").alias("rooms"),
+        F.count(F.lit(1)).alias("n"),
+    ).first()  # one row: the mode, two category lists and a count
+    vocab = fx.vocabulary(train, "name", settings.max_tfidf_features).collect()  # at most k rows
+    boroughs = sorted(stats["boroughs"])
+    rooms = sorted(stats["rooms"])
+    terms = sorted(r["term"] for r in vocab)
+    doc_counts = {r["term"]: r["doc_count"] for r in vocab}
+    n = stats["n"]
+
+    mode = fx.ModeImputerModel()
+    mode._set(columns=["neighbourhood_group"])
+    mode._set_state({"neighbourhood_group": stats["mode"]})
+    onehot = fx.OneHotEncoderModel()
+    onehot._set(input_col="neighbourhood_group", output_col="borough_onehot", handle_invalid="keep", null_category=False)
+    onehot._set_state(boroughs)
+    ordinal = fx.OrdinalEncoderModel()
+    ordinal._set(input_col="room_type", output_col="room_type_code", handle_invalid="keep")
+    ordinal._set_state(rooms)
+    tfidf = fx.TfidfModel()
+    tfidf._set(input_col="name", output_col="tfidf")
+    tfidf._set_state({"terms": terms, "idf": [_math.log((1 + n) / (1 + doc_counts[t])) + 1 for t in terms]})
+    widths = {"borough_onehot": len(boroughs), "tfidf": len(terms)}
+    parts = [dict(p) for p in _preprocessing_parts()]
+    for p in parts:
+        p["width"] = widths.get(p["column"], 1)
+    assembler = fx.FeatureAssemblerModel()
+    assembler._set_state(parts)
+    return PipelineModel(
+        stages=[
+            fx.ConstantImputer(fills=_constant_fills(settings)),
+            mode,
+            onehot,
+            ordinal,
+            fx.DaysSinceLatest(
+                input_col="last_review", output_col="days_since_latest", fill=settings.date_fill, lenient=True
+            ),
+            tfidf,
+            assembler,
+        ]
+    )
+
+
 def features_per_split(width: int, settings: Settings) -> str:
     """Features tried per split: the fraction of the width, rounded down, at least one."""
     return str(max(1, int(math.floor(settings.max_features * width))))
@@ -132,7 +193,7 @@ def fit_price_model(train: DataFrame, settings: Settings = DEFAULTS, recipe: str
     train = train.persist()
     feats = None
     try:
-        prep = (price_preprocessing if recipe == "full" else baseline_preprocessing)(settings).fit(train)
+        prep = fit_preprocessing(train, settings) if recipe == "full" else baseline_preprocessing(settings).fit(train)
         width = sum(p["width"] for p in _assembler(prep).parts())
         feats = prep.transform(train).filter("features_ok").select("features", F.col(LABEL).cast("double").alias(LABEL))
         # The learner aggregates histograms per partition: give a small input one partition per core.
@@ -199,7 +260,7 @@ def oob_r2(train: DataFrame, settings: Settings = DEFAULTS, parallelism: int = 8
     persisted features. A row's out-of-bag prediction is the mean over the
     trees that left it out; R² is taken over rows with at least one such tree.
     """
-    prep = price_preprocessing(settings).fit(train)
+    prep = fit_preprocessing(train, settings)
     width = sum(p["width"] for p in _assembler(prep).parts())
     feats = (
         prep.transform(train)

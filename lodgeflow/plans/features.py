@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import english_stop_words, tokens
 from ..operators import features as fx
-from ..operators.models import price_preprocessing
+from ..operators.models import fit_preprocessing
 from ..settings import DEFAULTS, ZERO_FILLED_COLUMNS, Settings
 from ..sources import tables
 from .common import CLEAN_PREDICATE_SQL, LATEST_DELIVERY_SQL, cleaned_delivery
@@ -276,7 +276,7 @@ def assemble_features(
     days since the batch's newest review, the title TF-IDF. The vector is null
     when the room type or borough cannot be encoded.
     """
-    model = price_preprocessing(settings).fit(_fit_rows(spark, folder, delivery_id, settings))
+    model = fit_preprocessing(_fit_rows(spark, folder, delivery_id, settings), settings)
     out = model.transform(_requests(spark, folder))
     return out.select("request_id", F.col("features_array").alias("features"))
 

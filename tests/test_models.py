@@ -82,3 +82,14 @@ def test_validation_rows_do_not_change_the_fit(spark, trained):
 def test_out_of_bag_r2_is_bounded(spark, trained):
     res = models.oob_r2(trained.split(spark, "train"), DEFAULTS.replace(num_trees=6, max_depth=6))
     assert res["rows_oob"] <= res["rows_train"] and res["oob_r2"] <= 1.0
+
+
+def test_two_pass_preprocessing_equals_the_stagewise_fit(spark, trained):
+    train = trained.split(spark, "train")
+    staged = models.price_preprocessing(SMALL).fit(train)
+    direct = models.fit_preprocessing(train, SMALL)
+    rows = trained.split(spark, "test")
+    a = staged.transform(rows).select("id", "price", "features_array").collect()
+    b = direct.transform(rows).select("id", "price", "features_array").collect()
+    assert sorted(map(str, a)) == sorted(map(str, b))
+    assert models.slot_map(staged) == models.slot_map(direct)
