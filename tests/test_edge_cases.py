@@ -13,7 +13,7 @@ from lodgeflow.settings import DEFAULTS, LISTING_COLUMNS, LISTING_DDL
 
 
 def listings(spark, rows):
-    """Listing rows from partial dicts; unspecified columns get ordinary in-range values."""
+    """Listing rows made up for the tests from partial dicts; other columns get ordinary in-range values."""
     base = {
         "id": 1,
         "name": "Sunny loft",
