@@ -12,6 +12,7 @@ the newest date of the batch being scored, computed as a scalar subquery.
 from __future__ import annotations
 
 import json
+import math
 
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model, Transformer
@@ -362,8 +363,6 @@ class TfidfVectorizer(Estimator, _JsonParams, _Stage):
         n = df.count()
         terms = sorted(r["term"] for r in vocab)
         dfs = {r["term"]: r["doc_count"] for r in vocab}
-        import math
-
         idf = [math.log((1 + n) / (1 + dfs[t])) + 1 for t in terms]
         model = TfidfModel()
         model._set(input_col=col, output_col=self.getOrDefault(self.output_col))

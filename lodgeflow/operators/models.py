@@ -91,8 +91,6 @@ def fit_preprocessing(train: DataFrame, settings: Settings = DEFAULTS) -> Pipeli
     vocabulary; the fitted stages are then built from those values. The result
     equals ``price_preprocessing(settings).fit(train)``.
     """
-    import math as _math
-
     stats = train.agg(
         F.mode(F.col("neighbourhood_group"), deterministic=True).alias("mode"),
         F.collect_set("neighbourhood_group").alias("boroughs"),
@@ -117,7 +115,7 @@ def fit_preprocessing(train: DataFrame, settings: Settings = DEFAULTS) -> Pipeli
     ordinal._set_state(rooms)
     tfidf = fx.TfidfModel()
     tfidf._set(input_col="name", output_col="tfidf")
-    tfidf._set_state({"terms": terms, "idf": [_math.log((1 + n) / (1 + doc_counts[t])) + 1 for t in terms]})
+    tfidf._set_state({"terms": terms, "idf": [math.log((1 + n) / (1 + doc_counts[t])) + 1 for t in terms]})
     widths = {"borough_onehot": len(boroughs), "tfidf": len(terms)}
     parts = [dict(p) for p in _preprocessing_parts()]
     for p in parts:
