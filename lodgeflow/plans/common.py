@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators.cleaning import basic_clean
 from ..settings import DEFAULTS, LISTING_COLUMNS, Settings
