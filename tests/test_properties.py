@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import io
 import os
+import re
 import tempfile
 
 from hypothesis import given, settings as hsettings, strategies as st
@@ -71,7 +72,7 @@ def _to_record(values):
     return out.getvalue()
 
 
-@hsettings(max_examples=25, deadline=None)
+@hsettings(max_examples=40, deadline=None, derandomize=True)
 @given(st.lists(st.lists(field_text, min_size=14, max_size=18), min_size=1, max_size=6))
 def test_record_parsing_matches_a_csv_reader(spark, rows):
     header = ",".join(LISTING_COLUMNS)
@@ -89,10 +90,13 @@ def test_record_parsing_matches_a_csv_reader(spark, rows):
         for c, v in zip(LISTING_COLUMNS, vals):
             if v is None or LISTING_TYPES[c] == "string":
                 continue
-            try:
-                ok = float(v) is not None if LISTING_TYPES[c] == "double" else v.strip().lstrip("+-").isdigit()
-            except ValueError:
-                ok = False
+            if LISTING_TYPES[c] == "bigint":
+                ok = re.fullmatch(r"\s*[+-]?[0-9]+\s*", v) is not None
+            else:
+                try:
+                    ok = float(v) is not None
+                except ValueError:
+                    ok = False
             if not ok:
                 bad = c
                 break

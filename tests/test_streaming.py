@@ -52,3 +52,25 @@ def test_listing_upserts_match_the_batch_table(spark, tiny):
     assert _rows(upserts.read_current(spark, table).drop("version")) == _rows(listings.current_listings(spark, tiny))
     upserts.compact(spark, table)
     assert _rows(upserts.read_current(spark, table).drop("version")) == _rows(listings.current_listings(spark, tiny))
+
+
+def test_hourly_counts_from_scattered_requests(spark, tiny):
+    from lodgeflow.streaming import requests
+
+    work = tempfile.mkdtemp(prefix="lodgeflow-stream-")
+    _scatter(tables.price_requests(spark, tiny), work, "price_requests", 4)
+    counts = requests.hourly_counts(table_stream(spark, work, "price_requests", max_files_per_trigger=1))
+    writer = counts.writeStream.outputMode("update").foreachBatch(
+        lambda df, b: requests.upsert_counts(df, b, f"{work}/table")
+    )
+    from lodgeflow.streaming.sources import run_to_end
+
+    run_to_end(writer, f"{work}/checkpoint")
+    got = requests.read_counts(spark, f"{work}/table")
+    want = (
+        tables.price_requests(spark, tiny)
+        .dropDuplicates(["request_id"])
+        .groupBy(F.window("requested_at", "1 hour").start.cast("timestamp_ntz").alias("window_start"), "neighbourhood_group")
+        .agg(F.count(F.lit(1)).alias("requests"))
+    )
+    assert _rows(got) == _rows(want)
