@@ -176,3 +176,53 @@ def test_raw_delivery_fails_box_and_price_checks_until_cleaned(spark, sf):
     assert all(clean_report.values()), clean_report
     defective = {r.check: r.passed for r in checks.validate(basic_clean(tables.delivery_lines(lines, 14)), raw).collect()}
     assert not defective["borough_set"]
+
+
+def test_tfidf_rows_have_unit_or_zero_length(spark, sf):
+    from lodgeflow.plans import features
+
+    norms = features.name_tfidf(spark, sf).select(F.aggregate("tfidf", F.lit(0.0), lambda a, x: a + x * x).alias("n2"))
+    bad = norms.filter((F.abs(F.col("n2") - 1.0) > 1e-9) & (F.col("n2") != 0.0)).count()
+    assert bad == 0
+
+
+def test_divergences_are_never_negative(spark, sf):
+    from lodgeflow.plans import checks as check_jobs
+
+    assert check_jobs.room_type_drift(spark, sf).filter("kl_bits < 0").count() == 0
+    assert check_jobs.request_drift_check(spark, sf).filter("kl_bits < 0").count() == 0
+
+
+def test_approximate_distinct_counts_within_five_percent(spark, sf):
+    approx = {r.delivery_id: r for r in listings.approx_distinct_listings(spark, sf).collect()}
+    lines = tables.listing_rows(spark, sf)
+    exact = {
+        r.delivery_id: r
+        for r in lines.rollup("delivery_id").agg(F.count_distinct("id").alias("ids"), F.count_distinct("host_id").alias("hosts")).collect()
+    }
+    assert set(approx) == set(exact)
+    for key, row in exact.items():
+        assert abs(approx[key].approx_listings - row.ids) <= 0.05 * row.ids
+        assert abs(approx[key].approx_hosts - row.hosts) <= 0.05 * row.hosts
+
+
+def test_approximate_quartiles_are_prices_of_the_group_within_rank_error(spark, sf):
+    from lodgeflow.plans.common import cleaned_lines
+
+    approx = listings.approx_price_quantiles(spark, sf).collect()
+    clean = cleaned_lines(tables.listing_rows(spark, sf)).select("delivery_id", "neighbourhood_group", "price")
+    groups = {}
+    for r in clean.collect():
+        groups.setdefault((r.delivery_id, r.neighbourhood_group), []).append(r.price)
+    for row in approx:
+        prices = sorted(groups[(row.delivery_id, row.neighbourhood_group)])
+        n = len(prices)
+        assert row.listings == n and row.p25 <= row.p50 <= row.p75
+        for q, value in ((0.25, row.p25), (0.5, row.p50), (0.75, row.p75)):
+            ranks = [i + 1 for i, p in enumerate(prices) if p == value]
+            assert ranks and min(abs(r - q * n) for r in ranks) <= max(1.0, 0.01 * n)
+
+
+def test_term_counts_ignore_case(spark, sf):
+    terms = [r.term for r in listings.approx_name_term_counts(spark, sf).collect()]
+    assert terms == [t.lower() for t in terms] and len(terms) == 20
