@@ -114,12 +114,17 @@ def validate(
     columns_ok = 1.0 if list(columns) == list(LISTING_COLUMNS) else 0.0
     bbox_bad = ~in_box(settings.check_box)
     price_bad = ~in_range("price", settings.min_price, settings.max_price)
-    stats = current.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("rows"),
+    # One pass over the rows: counts per (key, borough); every other figure is derived from it, and
+    # Spark reuses the one shuffle wherever the plan refers to it again.
+    by_borough = current.groupBy(*keys, "neighbourhood_group").agg(
+        F.count(F.lit(1)).alias("n"),
         F.count_if(bbox_bad).alias("bbox_bad"),
         F.count_if(price_bad).alias("price_bad"),
     )
-    boroughs = category_counts(current, "neighbourhood_group", keys)
+    stats = by_borough.groupBy(*keys).agg(
+        F.sum("n").alias("rows"), F.sum("bbox_bad").alias("bbox_bad"), F.sum("price_bad").alias("price_bad")
+    )
+    boroughs = by_borough.select(*keys, "neighbourhood_group", "n")
     allowed = F.coalesce(F.col("neighbourhood_group").isin(*settings.boroughs), F.lit(False))
     borough_set = boroughs.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("values"),
@@ -146,8 +151,9 @@ def validate(
             base_rows = stats.select(*keys, F.lit(n_ref).alias("base_rows"))
             kl = kl_against(boroughs, category_counts(shared_baseline, "neighbourhood_group"), "neighbourhood_group", keys)
         else:
-            base_rows = baseline.groupBy(*keys).agg(F.count(F.lit(1)).alias("base_rows"))
-            kl = kl_divergence(boroughs, category_counts(baseline, "neighbourhood_group", keys), "neighbourhood_group", keys)
+            base_counts = category_counts(baseline, "neighbourhood_group", keys)
+            base_rows = base_counts.groupBy(*keys).agg(F.sum("n").alias("base_rows"))
+            kl = kl_divergence(boroughs, base_counts, "neighbourhood_group", keys)
         parts.append(
             _report(kl, keys, "borough_drift", F.col("kl_bits"), None, None, F.col("kl_bits") < settings.kl_threshold)
         )

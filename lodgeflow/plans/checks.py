@@ -81,15 +81,15 @@ def delivery_quality_report(spark: SparkSession, folder: str, settings: Settings
     from ..settings import LISTING_COLUMNS
 
     report = checks.validate(current, baseline, keys=["delivery_id"], settings=settings, columns=LISTING_COLUMNS)
-    lowest = lines.agg(F.min("delivery_id")).first()[0]
-    report = report.filter(~(F.col("check").isin("borough_drift", "row_count") & (F.col("delivery_id") == F.lit(lowest))))
-    present = lines.select("delivery_id").distinct()
-    weeks = tables.deliveries(spark, folder).select("delivery_id", "week_start")
-    return (
-        report.join(present, "delivery_id", "left_semi")
-        .join(F.broadcast(weeks), "delivery_id", "left")
-        .select("delivery_id", "week_start", *checks.REPORT_COLUMNS)
+    # The delivery ids present: one small aggregate, used as literals instead of a join per report part.
+    present = sorted(r[0] for r in lines.select("delivery_id").distinct().collect())
+    lowest = present[0] if present else None
+    report = report.filter(
+        F.col("delivery_id").isin(*present)
+        & ~(F.col("check").isin("borough_drift", "row_count") & (F.col("delivery_id") == F.lit(lowest)))
     )
+    weeks = tables.deliveries(spark, folder).select("delivery_id", "week_start")
+    return report.join(F.broadcast(weeks), "delivery_id", "left").select("delivery_id", "week_start", *checks.REPORT_COLUMNS)
 
 
 DELIVERY_QUALITY_REPORT_SQL = f"""
