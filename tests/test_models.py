@@ -6,6 +6,7 @@ so that they run in minutes; the library's default forest is unchanged.
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 import pytest
@@ -93,3 +94,17 @@ def test_two_pass_preprocessing_equals_the_stagewise_fit(spark, trained):
     b = direct.transform(rows).select("id", "price", "features_array").collect()
     assert sorted(map(str, a)) == sorted(map(str, b))
     assert models.slot_map(staged) == models.slot_map(direct)
+
+
+def test_weekly_job_reruns_from_a_named_step(spark, sf):
+    out = tempfile.mkdtemp(prefix="lodgeflow-retrain-")
+    first = modeling.retrain(spark, sf, None, SMALL, out_dir=out)
+    assert first["status"] in ("passed", "gate_failed", "check_failed")
+    if first["status"] == "check_failed":
+        pytest.skip("the newest delivery fails its checks")
+    model_files = sorted(os.listdir(f"{out}/model"))
+    again = modeling.retrain(spark, sf, None, SMALL, out_dir=out, start_at="gate")
+    assert again == first
+    assert sorted(os.listdir(f"{out}/model")) == model_files
+    with pytest.raises(ValueError):
+        modeling.retrain(spark, sf, None, SMALL, out_dir=out, start_at="nonsense")
