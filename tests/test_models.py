@@ -108,3 +108,14 @@ def test_weekly_job_reruns_from_a_named_step(spark, sf):
     assert sorted(os.listdir(f"{out}/model")) == model_files
     with pytest.raises(ValueError):
         modeling.retrain(spark, sf, None, SMALL, out_dir=out, start_at="nonsense")
+
+
+def test_gate_fails_without_a_model(spark, trained):
+    with pytest.raises(FileNotFoundError):
+        modeling.gate_model(spark, f"{trained.folder}/no_such_model", trained.split(spark, "test"))
+
+
+def test_failed_gate_can_stop_the_run(spark, trained):
+    strict = SMALL.replace(min_r2=0.99)
+    with pytest.raises(modeling.GateFailed):
+        modeling.gate_model(spark, f"{trained.folder}/model", trained.split(spark, "test"), strict, fail=True)
