@@ -20,7 +20,7 @@ def data_check_run(spark: SparkSession, folder: str, delivery_id: int | None = N
     return checks.validate(basic_clean(raw, settings), raw, settings=settings)
 
 
-def _checks_sql(current: str, baseline: str, keys: str = "", join_on: str = "") -> str:
+def _six_six_checks_sql(current: str, baseline: str, keys: str = "") -> str:
     """SQL for the six checks; ``current`` and ``baseline`` are relations with the listing columns."""
     k = f"{keys}, " if keys else ""
     group = f"GROUP BY {keys}" if keys else ""
@@ -63,7 +63,7 @@ UNION ALL SELECT {k}'row_count', rows::DOUBLE, 0.5 * base_rows, 1.5 * base_rows,
 """
 
 
-DATA_CHECK_RUN_SQL = _checks_sql(
+DATA_CHECK_RUN_SQL = _six_checks_sql(
     f"SELECT * FROM listing_rows WHERE delivery_id = {LATEST_DELIVERY_SQL} AND {CLEAN_PREDICATE_SQL}",
     f"SELECT * FROM listing_rows WHERE delivery_id = {LATEST_DELIVERY_SQL}",
 )
@@ -93,7 +93,7 @@ def delivery_quality_report(spark: SparkSession, folder: str, settings: Settings
 
 
 DELIVERY_QUALITY_REPORT_SQL = f"""
-WITH r AS ({_checks_sql(
+WITH r AS ({_six_checks_sql(
     f"SELECT * FROM listing_rows WHERE {CLEAN_PREDICATE_SQL}",
     "SELECT * REPLACE (delivery_id + 1 AS delivery_id) FROM listing_rows",
     keys="delivery_id",
