@@ -20,7 +20,7 @@ def data_check_run(spark: SparkSession, folder: str, delivery_id: int | None = N
     return checks.validate(basic_clean(raw, settings), raw, settings=settings)
 
 
-def _six_six_checks_sql(current: str, baseline: str, keys: str = "") -> str:
+def _six_checks_sql(current: str, baseline: str, keys: str = "") -> str:
     """SQL for the six checks; ``current`` and ``baseline`` are relations with the listing columns."""
     k = f"{keys}, " if keys else ""
     group = f"GROUP BY {keys}" if keys else ""
