@@ -14,7 +14,7 @@ from collections.abc import Iterable
 import numpy as np
 from tokenizers import Tokenizer
 
-CAPACITY = 600_000
+CAPACITY = 1_000_000
 BATCH_BYTES = 1 << 18
 
 _cut = re.compile(r"(?<=\S) (?=\S)").split
