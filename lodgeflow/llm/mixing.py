@@ -33,7 +33,7 @@ MAX_LABELLED = 20_000
 # Terms in fewer labelled documents say nothing about a domain.
 MIN_LABELLED_USES = 5
 MAX_TERMS = 1 << 15
-STEPS = 40
+STEPS = 12
 TOLERANCE = 1e-3
 
 
@@ -65,7 +65,7 @@ def fit_domains(documents: DataFrame, labels: DataFrame, doc_id: str = "doc_id",
     rows = stored(documents.sparkSession, rows, "labelled_terms")
     seen = CountVectorizer(inputCol="terms", outputCol="features", binary=True, vocabSize=MAX_TERMS, minDF=MIN_LABELLED_USES)
     # The penalty on absolute weights keeps the few telling terms and drops the rest.
-    classifier = LogisticRegression(regParam=0.0001, elasticNetParam=0.9, maxIter=40, family="multinomial", standardization=False)
+    classifier = LogisticRegression(regParam=0.0007, elasticNetParam=0.9, maxIter=20, family="multinomial", standardization=False)
     return Pipeline(stages=[seen, classifier]).fit(rows)
 
 
@@ -83,7 +83,8 @@ def _rate(posterior: Column, steps: list[np.ndarray]) -> Column:
 def fit_rates(spread: DataFrame, weights: tuple[float, ...], total: float | None = None) -> Column:
     """The rate as an expression of the column ``posterior`` of ``spread`` (columns tokens and posterior).
 
-    ``total``: the expected tokens wanted in all; by default the domain of the largest weight keeps its size.
+    ``total``: the expected tokens wanted in all; by default the domain of the largest weight keeps its size and
+    no other domain is repeated to fill its share.
     """
     k = len(weights)
     p = [F.col("posterior")[i] for i in range(k)]
@@ -94,7 +95,7 @@ def fit_rates(spread: DataFrame, weights: tuple[float, ...], total: float | None
         return F.lit(1.0)
     metric = np.linalg.pinv(np.array([x or 0.0 for x in sums[k:]]).reshape(k, k))
     share = np.array(weights) / sum(weights)
-    target = share * (total or now[share.argmax()] / share.max())
+    target = share * total if total else np.minimum(share * now[share.argmax()] / share.max(), now)
     steps: list[np.ndarray] = []
     error = now - target
     while len(steps) < STEPS and np.abs(error).max() > TOLERANCE * target.sum():
@@ -134,7 +135,7 @@ def mix(documents: DataFrame, labels: DataFrame, weights: tuple[float, ...] = WE
     A rate's whole part gives sure copies and its fraction the chance of one more, decided by a hash of the id. Documents
     with a rate of a half or more always stay, so that none that the mix wants is lost to chance. Documents without an id stay once.
     """
-    rates = document_rates(documents, labels, weights)
+    rates = stored(documents.sparkSession, document_rates(documents, labels, weights), "document_rates")
     chance = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("mix")), 11) / F.lit(float(1 << 53))
     copies = F.greatest(F.floor(F.col("rate") + chance), F.when(F.col("rate") >= 0.5, 1).otherwise(0)).cast("int")
     changed = rates.filter("doc_id IS NOT NULL").groupBy("doc_id").agg(F.max(copies).alias("copies")).filter("copies <> 1")
