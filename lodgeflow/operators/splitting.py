@@ -41,12 +41,14 @@ def quotas(counts: DataFrame, share: float | int, n: int) -> DataFrame:
     t = _test_total(share, n)
     if n == 0:
         return counts.withColumn("quota", F.lit(0).cast("bigint"))
-    product = F.col("n_g") * F.lit(t)
+    # Decimals hold the product of any two row counts exactly.
+    product = F.col("n_g").cast("decimal(19,0)") * F.lit(t).cast("decimal(18,0)")
+    remainder = F.pmod(product, F.lit(n).cast("decimal(19,0)"))
     base = counts.select(
         STRATUM,
         "n_g",
-        F.floor(product / F.lit(n)).cast("bigint").alias("base"),
-        F.pmod(product, F.lit(n)).alias("remainder"),
+        ((product - remainder) / F.lit(n)).cast("bigint").alias("base"),
+        remainder.alias("remainder"),
     )
     # The window runs over one row per stratum, not over data rows.
     everything = Window.partitionBy()

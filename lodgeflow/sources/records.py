@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from ..settings import LISTING_COLUMNS, LISTING_TYPES
 from .csv import MISSING_TOKENS
 
-# One field: a quoted run ending at a separator or the end, else anything up to the next comma.
-FIELD_PATTERN = r'(?s),("(?:[^"]|"")*"(?=,|\z)|[^,]*)'
-QUOTED_PATTERN = r'(?s)^"(?:[^"]|"")*"$'
+# One field: a quoted run ending at a separator or the end, else anything up to the next comma. The runs are
+# possessive, so that a long quoted title needs no stack.
+FIELD_PATTERN = r'(?s),("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*)'
+QUOTED_PATTERN = r'(?s)^"[^"]*+(?:""[^"]*+)*+"$'
 HEADER = ",".join(LISTING_COLUMNS)
 NUMERIC_COLUMNS = tuple(c for c in LISTING_COLUMNS if LISTING_TYPES[c] in ("bigint", "double"))
 
