@@ -88,85 +88,105 @@ def check_columns(df: DataFrame, expected: Sequence[str] = LISTING_COLUMNS) -> b
     return list(df.columns) == list(expected)
 
 
+def check_counts(rows: DataFrame, keys: Sequence[str], settings: Settings = DEFAULTS, kept: Column | None = None) -> DataFrame:
+    """What the checks need to know of ``rows``, per key and borough: ``n`` rows, how many break a rule, and ``raw`` rows.
+
+    ``kept`` limits all but ``raw`` to the rows for which it holds, so that cleaned and raw rows are counted in one pass.
+    """
+    kept = F.lit(True) if kept is None else F.coalesce(kept, F.lit(False))
+    return rows.groupBy(*keys, "neighbourhood_group").agg(
+        F.count_if(kept).alias("n"),
+        F.count_if(kept & ~in_box(settings.check_box)).alias("bbox_bad"),
+        F.count_if(kept & ~in_range("price", settings.min_price, settings.max_price)).alias("price_bad"),
+        F.count(F.lit(1)).alias("raw"),
+    )
+
+
+def report_from_counts(
+    counts: DataFrame, keys: Sequence[str], settings: Settings = DEFAULTS, columns_ok: bool = True, with_baseline: bool = True
+) -> DataFrame:
+    """The report of every key from its counts per borough: ``n``, ``bbox_bad``, ``price_bad`` and ``base`` (baseline rows).
+
+    Rows of one borough may be spread over several count rows. A key without current rows still gets all its checks; it has no
+    boroughs and no rows, so ``borough_set`` and ``row_count`` fail.
+    """
+    figures = [F.sum(c).alias(c) for c in ("n", "bbox_bad", "price_bad", "base")]
+    merged = counts.groupBy(*keys, "neighbourhood_group").agg(*figures)
+    named = F.col("neighbourhood_group").isNotNull()
+    per_key = Window.partitionBy(*keys)
+
+    def share(column: str) -> Column:
+        value = F.when(named, F.col(column))
+        return F.try_divide(value, F.sum(value).over(per_key))
+
+    allowed = F.coalesce(F.col("neighbourhood_group").isin(*settings.boroughs), F.lit(False))
+    totals = merged.select("*", share("n").alias("p"), share("base").alias("q")).groupBy(*keys).agg(
+        *(F.sum(c).alias(c) for c in ("n", "bbox_bad", "price_bad", "base")),
+        F.count_if(F.col("n") > 0).alias("values"),
+        F.count_if((F.col("n") > 0) & allowed).alias("known"),
+        F.sum(kl_term(F.col("p"), F.col("q"))).alias("kl_bits"),
+    )
+    n_boroughs = len(settings.boroughs)
+    lo, hi = F.col("base") * settings.min_row_ratio, F.col("base") * settings.max_row_ratio
+    none = F.lit(None)
+    checks = [
+        ("column_names", F.lit(int(columns_ok)), F.lit(1), F.lit(1), F.lit(columns_ok)),
+        ("borough_set", F.col("values"), none, none, (F.col("known") == n_boroughs) & (F.col("values") == n_boroughs)),
+        ("bbox", F.col("bbox_bad"), F.lit(0), F.lit(0), F.col("bbox_bad") == 0),
+        ("price_range", F.col("price_bad"), F.lit(0), F.lit(0), F.col("price_bad") == 0),
+    ]
+    if with_baseline:
+        checks += [
+            ("borough_drift", F.col("kl_bits"), none, none, F.col("kl_bits") < settings.kl_threshold),
+            ("row_count", F.col("n"), lo, hi, (F.col("n") > 0) & F.col("n").between(lo, hi)),
+        ]
+    rows = [
+        F.struct(
+            F.lit(name).alias("check"),
+            observed.cast("double").alias("observed"),
+            lower.cast("double").alias("lower"),
+            upper.cast("double").alias("upper"),
+            F.coalesce(passed, F.lit(False)).alias("passed"),
+        )
+        for name, observed, lower, upper, passed in checks
+    ]
+    return totals.select(*keys, F.inline(F.array(*rows)))
+
+
 def validate(
     current: DataFrame,
     baseline: DataFrame | None,
     keys: Sequence[str] = (),
     settings: Settings = DEFAULTS,
     columns: Sequence[str] | None = None,
-    shared_baseline: DataFrame | None = None,
+    present: DataFrame | None = None,
 ) -> DataFrame:
     """The six checks of a cleaned table against a raw baseline, one report row per (key, check).
 
-    ``baseline`` must carry the same key columns (already aligned to the current
-    key, e.g. the previous delivery relabelled); without it the two baseline
-    checks are left out, unless ``shared_baseline`` gives one unkeyed baseline for
-    all keys. ``columns`` are the columns that ``column_names``
-    inspects (default: the current table's, minus the keys).
+    ``baseline`` must carry the same key columns (already aligned to the current key); without it the two baseline checks
+    are left out. ``present`` lists the keys to report even if neither table has rows of them. ``columns`` are the columns that
+    ``column_names`` inspects (default: the current table's, minus the keys).
     """
     columns = list(columns) if columns is not None else [c for c in current.columns if c not in keys]
     if not keys:
-        # One table: give it a constant key so the per-key plan below applies unchanged.
-        current = current.withColumn("__table", F.lit(0))
-        baseline = baseline.withColumn("__table", F.lit(0)) if baseline is not None else None
-        return validate(current, baseline, ["__table"], settings, columns, shared_baseline).drop("__table")
+        # One table: give it a constant key, which is reported whatever the table holds.
+        table = F.lit(0).alias("__table")
+        one = current.sparkSession.range(1).select(table)
+        baseline = baseline.select("*", table) if baseline is not None else None
+        return validate(current.select("*", table), baseline, ["__table"], settings, columns, one).drop("__table")
     keys = list(keys)
-    columns_ok = 1.0 if list(columns) == list(LISTING_COLUMNS) else 0.0
-    bbox_bad = ~in_box(settings.check_box)
-    price_bad = ~in_range("price", settings.min_price, settings.max_price)
-    # One pass over the rows: counts per (key, borough); every other figure is derived from it, and
-    # Spark reuses the one shuffle wherever the plan refers to it again.
-    by_borough = current.groupBy(*keys, "neighbourhood_group").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(bbox_bad).alias("bbox_bad"),
-        F.count_if(price_bad).alias("price_bad"),
-    )
-    stats = by_borough.groupBy(*keys).agg(
-        F.sum("n").alias("rows"), F.sum("bbox_bad").alias("bbox_bad"), F.sum("price_bad").alias("price_bad")
-    )
-    boroughs = by_borough.select(*keys, "neighbourhood_group", "n")
-    allowed = F.coalesce(F.col("neighbourhood_group").isin(*settings.boroughs), F.lit(False))
-    borough_set = boroughs.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("values"),
-        F.count_if(allowed).alias("known"),
-    )
-    parts = [
-        _report(stats, keys, "column_names", F.lit(columns_ok), 1.0, 1.0, F.lit(columns_ok == 1.0)),
-        _report(
-            borough_set,
-            keys,
-            "borough_set",
-            F.col("values"),
-            None,
-            None,
-            (F.col("known") == len(settings.boroughs)) & (F.col("values") == len(settings.boroughs)),
-        ),
-        _report(stats, keys, "bbox", F.col("bbox_bad"), 0.0, 0.0, F.col("bbox_bad") == 0),
-        _report(stats, keys, "price_range", F.col("price_bad"), 0.0, 0.0, F.col("price_bad") == 0),
-    ]
-    if baseline is not None or shared_baseline is not None:
-        if shared_baseline is not None:
-            # One unkeyed baseline for every key: its counts are computed once, never replicated per key.
-            n_ref = shared_baseline.count()
-            base_rows = stats.select(*keys, F.lit(n_ref).alias("base_rows"))
-            kl = kl_against(boroughs, category_counts(shared_baseline, "neighbourhood_group"), "neighbourhood_group", keys)
-        else:
-            base_counts = category_counts(baseline, "neighbourhood_group", keys)
-            base_rows = base_counts.groupBy(*keys).agg(F.sum("n").alias("base_rows"))
-            kl = kl_divergence(boroughs, base_counts, "neighbourhood_group", keys)
-        parts.append(
-            _report(kl, keys, "borough_drift", F.col("kl_bits"), None, None, F.col("kl_bits") < settings.kl_threshold)
-        )
-        sized = stats.join(base_rows.withColumnRenamed("rows", "__r"), keys, "inner")
-        lo = F.col("base_rows") * settings.min_row_ratio
-        hi = F.col("base_rows") * settings.max_row_ratio
-        parts.append(
-            _report(sized, keys, "row_count", F.col("rows"), lo, hi, F.col("rows").between(lo, hi))
-        )
-    report = parts[0]
-    for part in parts[1:]:
-        report = report.unionByName(part)
-    return report
+    counts = check_counts(current, keys, settings).drop("raw").withColumn("base", F.lit(0).cast("bigint"))
+
+    def without_current(df: DataFrame, borough: Column, base: Column) -> DataFrame:
+        nothing = [F.lit(0).cast("bigint").alias(c) for c in ("n", "bbox_bad", "price_bad")]
+        return df.select(*keys, borough.cast("string").alias("neighbourhood_group"), *nothing, base.cast("bigint").alias("base"))
+
+    if baseline is not None:
+        base = category_counts(baseline, "neighbourhood_group", keys).withColumnRenamed("n", "base")
+        counts = counts.unionByName(without_current(base, F.col("neighbourhood_group"), F.col("base")))
+    if present is not None:
+        counts = counts.unionByName(without_current(present, F.lit(None), F.lit(0)))
+    return report_from_counts(counts, keys, settings, columns == list(LISTING_COLUMNS), baseline is not None)
 
 
 def check_categories(df: DataFrame, column: str, allowed) -> DataFrame:

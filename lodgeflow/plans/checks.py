@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import checks
-from ..operators.cleaning import basic_clean
+from ..operators.cleaning import basic_clean, cleaning_flags
 from ..settings import DEFAULTS, Settings
 from ..sources import tables
 from .common import CLEAN_PREDICATE_SQL, LATEST_DELIVERY_SQL, cleaned_lines, resolve_delivery
@@ -25,6 +25,7 @@ def _six_checks_sql(current: str, baseline: str, keys: str = "") -> str:
     k = f"{keys}, " if keys else ""
     group = f"GROUP BY {keys}" if keys else ""
     using = f"USING ({keys})" if keys else "ON true"
+    every = f"SELECT {keys} FROM cur UNION SELECT {keys} FROM base" if keys else "SELECT 1 AS one"
     return f"""
 WITH cur AS ({current}), base AS ({baseline}),
 stats AS (
@@ -51,15 +52,21 @@ kl AS (
                      ELSE p * log2(p / q) END) AS kl_bits
   FROM p FULL JOIN q USING ({k}neighbourhood_group) {group}
 ),
-brows AS (SELECT {k}count(*) AS base_rows FROM base {group})
-SELECT {k}'column_names' AS "check", 1.0::DOUBLE AS observed, 1.0::DOUBLE AS lower, 1.0::DOUBLE AS upper, true AS passed FROM stats
-UNION ALL SELECT {k}'borough_set', n_values::DOUBLE, NULL::DOUBLE, NULL::DOUBLE, coalesce(known = 5 AND n_values = 5, false) FROM bset
-UNION ALL SELECT {k}'bbox', bbox_bad::DOUBLE, 0.0, 0.0, bbox_bad = 0 FROM stats
-UNION ALL SELECT {k}'price_range', price_bad::DOUBLE, 0.0, 0.0, price_bad = 0 FROM stats
-UNION ALL SELECT {k}'borough_drift', kl_bits, NULL::DOUBLE, NULL::DOUBLE, coalesce(kl_bits < 0.2, false) FROM kl
+brows AS (SELECT {k}count(*) AS base_rows FROM base {group}),
+every AS ({every}),
+f AS (
+  SELECT {k}coalesce(rows, 0) AS rows, coalesce(bbox_bad, 0) AS bbox_bad, coalesce(price_bad, 0) AS price_bad,
+         coalesce(n_values, 0) AS n_values, coalesce(known, 0) AS known, coalesce(kl_bits, 0.0) AS kl_bits,
+         coalesce(base_rows, 0) AS base_rows
+  FROM every LEFT JOIN stats {using} LEFT JOIN bset {using} LEFT JOIN kl {using} LEFT JOIN brows {using}
+)
+SELECT {k}'column_names' AS "check", 1.0::DOUBLE AS observed, 1.0::DOUBLE AS lower, 1.0::DOUBLE AS upper, true AS passed FROM f
+UNION ALL SELECT {k}'borough_set', n_values::DOUBLE, NULL::DOUBLE, NULL::DOUBLE, known = 5 AND n_values = 5 FROM f
+UNION ALL SELECT {k}'bbox', bbox_bad::DOUBLE, 0.0, 0.0, bbox_bad = 0 FROM f
+UNION ALL SELECT {k}'price_range', price_bad::DOUBLE, 0.0, 0.0, price_bad = 0 FROM f
+UNION ALL SELECT {k}'borough_drift', kl_bits, NULL::DOUBLE, NULL::DOUBLE, kl_bits < 0.2 FROM f
 UNION ALL SELECT {k}'row_count', rows::DOUBLE, 0.5 * base_rows, 1.5 * base_rows,
-                 coalesce(rows BETWEEN 0.5 * base_rows AND 1.5 * base_rows, false)
-          FROM stats JOIN brows {using}
+                 rows > 0 AND rows BETWEEN 0.5 * base_rows AND 1.5 * base_rows FROM f
 """
 
 
@@ -72,24 +79,28 @@ DATA_CHECK_RUN_SQL = _six_checks_sql(
 def delivery_quality_report(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The six checks of every cleaned delivery, with the previous delivery's raw lines as baseline.
 
-    Every delivery is checked in the same grouped aggregates; the baseline is
-    the raw table with each delivery relabelled as the one after it.
+    One aggregate counts the cleaned and the raw lines of every delivery and
+    borough; all checks follow from those few rows. A delivery that cleaning
+    leaves empty keeps all its checks and fails those on boroughs and row count.
     """
-    lines = tables.listing_rows(spark, folder)
-    current = cleaned_lines(lines, settings)
-    baseline = lines.withColumn("delivery_id", F.col("delivery_id") + 1)
-    from ..settings import LISTING_COLUMNS
-
-    report = checks.validate(current, baseline, keys=["delivery_id"], settings=settings, columns=LISTING_COLUMNS)
-    # The delivery ids present: one small aggregate, used as literals instead of a join per report part.
-    present = sorted(r[0] for r in lines.select("delivery_id").distinct().collect())
-    lowest = present[0] if present else None
-    report = report.filter(
-        F.col("delivery_id").isin(*present)
-        & ~(F.col("check").isin("borough_drift", "row_count") & (F.col("delivery_id") == F.lit(lowest)))
-    )
+    _, clean = cleaning_flags(settings)
+    counts = checks.check_counts(tables.listing_rows(spark, folder), ["delivery_id"], settings, clean)
+    # A delivery's counts serve twice: its cleaned rows as its own, its raw rows as the baseline of the next one.
+    none = F.lit(0).cast("bigint")
+    own = [F.col("delivery_id"), *map(F.col, ("neighbourhood_group", "n", "bbox_bad", "price_bad")), none.alias("base")]
+    following = [
+        (F.col("delivery_id") + 1).alias("delivery_id"),
+        F.col("neighbourhood_group"),
+        *(none.alias(c) for c in ("n", "bbox_bad", "price_bad")),
+        F.col("raw").alias("base"),
+    ]
+    both = counts.select(F.inline(F.array(F.struct(*own), F.struct(*following))))
+    report = checks.report_from_counts(both, ["delivery_id"], settings)
+    loaded = counts.select("delivery_id").distinct().withColumn("lowest", F.min("delivery_id").over(Window.partitionBy()))
+    compared = F.col("check").isin("borough_drift", "row_count")
+    report = report.join(loaded, "delivery_id").filter(~(compared & (F.col("delivery_id") == F.col("lowest"))))
     weeks = tables.deliveries(spark, folder).select("delivery_id", "week_start")
-    return report.join(F.broadcast(weeks), "delivery_id", "left").select("delivery_id", "week_start", *checks.REPORT_COLUMNS)
+    return report.join(weeks, "delivery_id", "left").select("delivery_id", "week_start", *checks.REPORT_COLUMNS)
 
 
 DELIVERY_QUALITY_REPORT_SQL = f"""
