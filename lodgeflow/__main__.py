@@ -16,16 +16,23 @@ import argparse
 import json
 import sys
 
-from .settings import DEFAULTS, Settings
+from .settings import DEFAULTS, Box, Settings
+
+
+def _value(raw: str, current):
+    """The text of a setting in the form of its present value; numbers keep their kind, so 500 means rows and 0.2 a share."""
+    if isinstance(current, Box):
+        return Box(*(float(x) for x in raw.split(",")))
+    if isinstance(current, tuple):
+        return tuple(raw.split(","))
+    if isinstance(current, int | float) and not isinstance(current, bool):
+        return json.loads(raw)
+    return type(current)(raw)
 
 
 def _settings(pairs: list[str]) -> Settings:
-    changes = {}
-    for pair in pairs:
-        key, _, raw = pair.partition("=")
-        current = getattr(DEFAULTS, key)
-        changes[key] = type(current)(raw) if not isinstance(current, tuple) else tuple(raw.split(","))
-    return DEFAULTS.replace(**changes)
+    named = (pair.partition("=") for pair in pairs)
+    return DEFAULTS.replace(**{key: _value(raw, getattr(DEFAULTS, key)) for key, _, raw in named})
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -36,6 +43,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--delivery", type=int)
     parser.add_argument("--start-at", default="clean")
     parser.add_argument("--set", action="append", default=[], metavar="KEY=VALUE")
+    parser.add_argument("--table", help="folder of the table that load adds to; the same folder resumes a stopped load")
     parser.add_argument("--master", default="local[*]")
     args = parser.parse_args(argv)
 
@@ -67,7 +75,7 @@ def main(argv: list[str] | None = None) -> int:
         if args.command == "load":
             from .plans.records import load_delivery_files
 
-            print(load_delivery_files(spark, args.folder).count(), "rows loaded")
+            print(load_delivery_files(spark, args.folder, args.table).count(), "rows loaded")
             return 0
         import importlib
 

@@ -55,3 +55,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(jvm_path))
+
+
+def finished(spark: SparkSession, path: str) -> bool:
+    """Whether the folder ``path`` was written to its end."""
+    return path_exists(spark, f"{path}/_SUCCESS")
+
+
+def finished_folders(spark: SparkSession, root: str) -> list[str]:
+    """The folders below ``root`` that were written to their end, by name; those of stopped writes are left out."""
+    jvm_root = spark._jvm.org.apache.hadoop.fs.Path(root)
+    fs = jvm_root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(jvm_root):
+        return []
+    folders = sorted(f.getPath().toString() for f in fs.listStatus(jvm_root) if f.isDirectory())
+    return [f for f in folders if finished(spark, f)]

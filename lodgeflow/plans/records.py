@@ -11,7 +11,7 @@ from ..session import new_run_dir
 from ..settings import DEFAULTS, LISTING_COLUMNS, Settings
 from ..sources import records as rec
 from ..sources import tables
-from .common import resolve_delivery
+from .common import finished_folders, resolve_delivery
 
 
 class MissingDeliveryFile(RuntimeError):
@@ -64,52 +64,43 @@ FROM delivery_records GROUP BY file_name
 """
 
 
-def load_delivery_files(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Typed listing rows of every loadable data record; bad records go to a quarantine table.
+def load_delivery_files(spark: SparkSession, folder: str, table_dir: str | None = None) -> DataFrame:
+    """Typed listing rows of every loadable data record; bad records are quarantined in the same table.
 
-    The rows are appended to a listing table with their load time and read
-    back from it, so the records are parsed once.
+    ``table_dir`` is the table to add to, by default a new one. A load that was
+    stopped is resumed by running it again on the same table.
     """
-    table_dir = out_dir or new_run_dir(spark, "load_delivery_files")
-    load_new_files(spark, tables.delivery_records(spark, folder), table_dir)
-    return spark.read.parquet(f"{table_dir}/listing_rows").select("file_name", "record_no", "delivery_id", *LISTING_COLUMNS)
-
+    table_dir = table_dir or new_run_dir(spark, "load_delivery_files")
+    records = tables.delivery_records(spark, folder)
+    load_new_files(spark, records, table_dir)
+    table = record_table(spark, table_dir)
+    return rec.loaded(rec.parse(records.limit(0)) if table is None else table)
 
-def _loaded_files(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    from .common import path_exists
 
-    parts = [
-        spark.read.parquet(f"{table_dir}/{name}").select("file_name")
-        for name in ("listing_rows", "quarantine")
-        if path_exists(spark, f"{table_dir}/{name}")
-    ]
-    if not parts:
-        return None
-    return parts[0].unionByName(parts[1]).distinct() if len(parts) == 2 else parts[0].distinct()
+def record_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """All parsed records of a table's finished batches (see ``loaded`` and ``quarantined``); None before the first."""
+    batches = finished_folders(spark, f"{table_dir}/records")
+    return spark.read.parquet(*batches) if batches else None
 
 
 def load_new_files(spark: SparkSession, records: DataFrame, table_dir: str) -> str | None:
-    """Append the records of files not yet in the table: loaded rows (with load time) and quarantined ones.
+    """Add the records of files not yet in the table, loadable and quarantined ones in one write; returns the batch's name.
 
-    Files already present are skipped, and one run's output goes to a folder
-    named after its files and overwritten on a re-run, so a load interrupted
-    at any point and started again never loads a file twice.
+    Only finished batches count, and a batch is named after its files, so a
+    load stopped at any point and started again takes in every record once.
     """
-    import hashlib
-
-    done = _loaded_files(spark, table_dir)
-    new = records if done is None else records.join(done, "file_name", "left_anti")
-    files = sorted(r[0] for r in new.select("file_name").distinct().collect())  # one row per new file
-    if not files:
+    table = record_table(spark, table_dir)
+    new = records
+    if table is not None:
+        done = table.select(F.col("file_name").alias("__done")).distinct()
+        new = records.join(done, F.col("file_name").eqNullSafe(F.col("__done")), "left_anti")
+    names = new.select("file_name").distinct()
+    n, mark = names.agg(F.count(F.lit(1)), F.sum(F.xxhash64("file_name").cast("decimal(38,0)"))).first()
+    if not n:
         return None
-    batch = hashlib.sha256("\n".join(files).encode()).hexdigest()[:16]
-    parsed = rec.parse(new)
-    parsed.withColumn("loaded_at", F.localtimestamp()).write.mode("overwrite").parquet(f"{table_dir}/parsed/batch={batch}")
-    saved = spark.read.parquet(f"{table_dir}/parsed/batch={batch}")
-    saved.filter(F.col("reason").isNull()).select(
-        "file_name", "record_no", "delivery_id", *LISTING_COLUMNS, "loaded_at"
-    ).write.mode("overwrite").parquet(f"{table_dir}/listing_rows/batch={batch}")
-    rec.quarantined(saved).write.mode("overwrite").parquet(f"{table_dir}/quarantine/batch={batch}")
+    batch = f"batch-{n}-{mark}"
+    parsed = rec.parse(new).withColumn("loaded_at", F.localtimestamp())
+    parsed.write.mode("overwrite").parquet(f"{table_dir}/records/{batch}")
     return batch
 
 
@@ -127,11 +118,16 @@ def incoming_delivery_checks(spark: SparkSession, folder: str, settings: Setting
     current = basic_clean(rec.loaded(parsed), settings).select("delivery_id", *LISTING_COLUMNS)
     lines = tables.listing_rows(spark, folder)
     latest = resolve_delivery(lines, None)
-    newest = tables.delivery_lines(lines, latest)
-    report = checks.validate(
-        current, None, keys=["delivery_id"], settings=settings, columns=LISTING_COLUMNS, shared_baseline=newest
-    )
     incoming = tables.delivery_records(spark, folder).select("delivery_id").distinct()
+    # The baseline is the same for all: its few counts per borough are repeated for each incoming delivery.
+    newest = checks.category_counts(tables.delivery_lines(lines, latest), "neighbourhood_group").collect()
+    base = F.lit(None).cast("array<struct<neighbourhood_group:string,base:bigint>>")
+    if newest:
+        base = F.array(*(F.struct(F.lit(r[0]).cast("string").alias("neighbourhood_group"), F.lit(r[1]).cast("bigint").alias("base")) for r in newest))
+    none = F.lit(0).cast("bigint")
+    counts = checks.check_counts(current, ["delivery_id"], settings).drop("raw").withColumn("base", none)
+    shared = incoming.select("delivery_id", F.inline_outer(base)).withColumns({c: none for c in ("n", "bbox_bad", "price_bad")})
+    report = checks.report_from_counts(counts.unionByName(shared.withColumn("base", F.coalesce("base", none))), ["delivery_id"], settings)
     bad = parsed.filter(F.col("reason").isNotNull()).groupBy("delivery_id").agg(F.count(F.lit(1)).alias("n"))
     quarantine = incoming.join(bad, "delivery_id", "left").select(
         "delivery_id",

@@ -47,20 +47,25 @@ def read_csv(
     path_glob: str | None = None,
     recursive: bool = False,
 ) -> DataFrame:
-    """Read delimited files with a header into typed columns.
+    """Read delimited files with a header into typed columns, which are found by their names in the header.
+
+    A missing column, or files whose headers differ, are an error.
 
     ``multi_line`` keeps quoted line breaks inside one record; such files
     cannot be split, so turn it off for large files known to hold none.
     """
     types = types or LISTING_TYPES
-    reader = spark.read.options(**_csv_options(multi_line)).schema(
-        ", ".join(f"`{c}` string" for c in columns)
-    )
+    reader = spark.read.options(**_csv_options(multi_line))
     if path_glob:
         reader = reader.option("pathGlobFilter", path_glob)
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
-    raw = reader.csv(path)
+    names = reader.csv(path).columns
+    absent = [c for c in columns if c not in names]
+    if absent:
+        raise ValueError(f"no column {', '.join(absent)} in the header of {path}")
+    # Spark then compares every file's header with these names and refuses a file that differs.
+    raw = reader.option("enforceSchema", "false").schema(", ".join(f"`{c}` string" for c in names)).csv(path)
     return raw.select(
         *[null_tokens(F.col(f"`{c}`"), missing).cast(types.get(c, "string")).alias(c) for c in columns]
     )

@@ -52,10 +52,13 @@ def parse(records: DataFrame, missing=MISSING_TOKENS, check_header: bool = True)
     """
     data = records.filter(F.col("record_no") > 1)
     if check_header:
-        headers = records.filter(F.col("record_no") == 1).select(
-            "file_name", (F.col("record") == F.lit(HEADER)).alias("header_ok")
+        # Few files have a bad header, so only those are joined to their records.
+        header = (F.col("record_no") == 1) & (F.col("record") == F.lit(HEADER))
+        valid = F.max(F.coalesce(header, F.lit(False)))
+        bad_files = records.groupBy("file_name").agg(valid.alias("header_ok")).filter("NOT header_ok")
+        data = data.join(bad_files, "file_name", "left").withColumn(
+            "header_ok", F.col("file_name").isNotNull() & F.coalesce("header_ok", F.lit(True))
         )
-        data = data.join(headers, "file_name", "left")
     else:
         data = data.withColumn("header_ok", F.lit(True))
     # One lambda unquotes every field, so the per-field logic is generated once, not sixteen times.
