@@ -21,6 +21,9 @@ from ..settings import DEFAULTS, ZERO_FILLED_COLUMNS, Settings
 from . import features as fx
 
 LABEL = "price"
+# Layout of the training rows.
+LEAST_PARTITIONS = 8
+ROWS_PER_PARTITION = 100_000
 
 
 def _constant_fills(settings: Settings) -> dict:
@@ -193,12 +196,12 @@ def fit_price_model(train: DataFrame, settings: Settings = DEFAULTS, recipe: str
     try:
         prep = fit_preprocessing(train, settings) if recipe == "full" else baseline_preprocessing(settings).fit(train)
         width = sum(p["width"] for p in _assembler(prep).parts())
-        feats = prep.transform(train).filter("features_ok").select("features", F.col(LABEL).cast("double").alias(LABEL))
-        # The learner aggregates histograms per partition: give a small input one partition per core.
-        cores = train.sparkSession.sparkContext.defaultParallelism
-        if feats.rdd.getNumPartitions() < cores:
-            feats = feats.repartition(cores)
-        feats = feats.persist()
+        label = F.col(LABEL).cast("double").alias(LABEL)
+        feats = prep.transform(train).filter("features_ok").select("features", label, F.xxhash64("features_array", LABEL).alias("place"))
+        # The learner draws its bags per partition, so rows are laid out by their content and number alone: the same rows
+        # and seed give the same forest on any machine.
+        partitions = LEAST_PARTITIONS + train.count() // ROWS_PER_PARTITION
+        feats = feats.repartition(partitions, "place").sortWithinPartitions("place").drop("place").persist()
         fitted = forest(width, settings).fit(feats)
     finally:
         if feats is not None:

@@ -14,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import json
 import threading
+import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 
@@ -31,7 +32,7 @@ from ..session import new_run_dir, store_dir
 from ..settings import DEFAULTS, Settings
 from ..sources import tables
 from ..sources.csv import write_csv
-from .common import path_exists, read_json, resolve_delivery, write_json
+from .common import finished, finished_folders, path_exists, read_json, resolve_delivery, write_json
 
 _locks: dict[str, threading.Lock] = {}
 _locks_guard = threading.Lock()
@@ -107,16 +108,20 @@ def trained_model(
     key = model_key(spark, folder, d, settings, recipe)
     target = store_dir(spark, "models", key)
     with _lock(key):
-        if path_exists(spark, f"{target}/done.json"):
+        if finished(spark, f"{target}/done.json"):
             info = read_json(spark, f"{target}/done.json")
             return Trained(d, target, PipelineModel.load(f"{target}/model"), info["rows_train"], info["rows_val"], info["r2"], info["mae"])
-        if not path_exists(spark, f"{target}/split.parquet/_SUCCESS"):
+        if not finished(spark, f"{target}/split.parquet"):
             write_split(spark, folder, d, settings, f"{target}/split.parquet")
         split = spark.read.parquet(f"{target}/split.parquet")
         train = split.filter(F.col("split") == "train").drop("split")
         val = split.filter(F.col("split") == "val").drop("split")
         model = models.fit_price_model(train, settings, recipe)
         model.write().overwrite().save(f"{target}/model")
+        # Predictions of the model as fitted, for comparison with copies loaded later.
+        held_out = split.filter(F.col("split") == "test").drop("split")
+        fresh = models.predict(model, held_out).select(*held_out.columns, F.col("prediction").alias("fresh_prediction"))
+        fresh.write.mode("overwrite").parquet(f"{target}/fresh_predictions.parquet")
         train.limit(5).write.mode("overwrite").parquet(f"{target}/input_example.parquet")
         imp = models.importances_by_source(model)
         spark.createDataFrame(imp, "source_column string, slots int, importance double").coalesce(1).write.mode(
@@ -161,7 +166,7 @@ def baseline_model_run(
     key = model_key(spark, folder, d, settings, "baseline")
     target = store_dir(spark, "models", key)
     with _lock(key):
-        if path_exists(spark, f"{target}/done.json"):
+        if finished(spark, f"{target}/done.json"):
             info = read_json(spark, f"{target}/done.json")
         else:
             from ..operators.splitting import split as two_way
@@ -222,7 +227,7 @@ def gate_model(
         write_json(
             spark,
             metrics_path,
-            {"r2": row["r2"], "mae": row["mae"], "min_r2_gate": row["min_r2_gate"], "max_mae_gate": row["max_mae_gate"]},
+            {c: row[c] for c in ("r2", "mae", "min_r2_gate", "max_mae_gate", "passed")},
         )
     if fail and not row["passed"]:
         raise GateFailed(f"gate failed on {row['failed_on']}: r2={row['r2']}, mae={row['mae']}")
@@ -240,28 +245,21 @@ def eval_gate_run(spark: SparkSession, folder: str, delivery_id: int | None = No
 
 
 def model_reload_check(spark: SparkSession, folder: str, delivery_id: int | None = None, settings: Settings = DEFAULTS) -> DataFrame:
-    """Save the model, load it in a new session and compare its predictions on the test rows with the original's."""
+    """Load the saved model in a new session and compare its predictions on the test rows with those made right after the fit."""
     t = trained_model(spark, folder, delivery_id, settings)
-    out = new_run_dir(spark, "model_reload")
-    rows = t.split(spark, "test").withColumn("__row", F.monotonically_increasing_id())
-    rows.write.mode("overwrite").parquet(f"{out}/rows.parquet")
-    batch = spark.read.parquet(f"{out}/rows.parquet")
-    models.predict(t.model, batch).select("__row", F.col("prediction").alias("before")).write.mode("overwrite").parquet(
-        f"{out}/before.parquet"
-    )
-    t.model.write().overwrite().save(f"{out}/model")
+    return reload_differences(spark, t.folder)
+
+
+def reload_differences(spark: SparkSession, model_folder: str) -> DataFrame:
+    """Rows, mismatches and largest difference between a stored model's fresh predictions and those of its loaded copy."""
     fresh = spark.newSession()
-    reloaded = PipelineModel.load(f"{out}/model")
-    after = models.predict(reloaded, fresh.read.parquet(f"{out}/rows.parquet")).select(
-        "__row", F.col("prediction").alias("after")
-    )
-    before = fresh.read.parquet(f"{out}/before.parquet")
-    both = before.join(after, "__row", "full")
-    differs = ~F.col("before").eqNullSafe(F.col("after"))
-    return both.agg(
+    reloaded = PipelineModel.read().session(fresh).load(f"{model_folder}/model")
+    rows = models.predict(reloaded, fresh.read.parquet(f"{model_folder}/fresh_predictions.parquet"))
+    before, after = F.col("fresh_prediction"), F.col("prediction")
+    return rows.agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_if(differs).alias("mismatches"),
-        F.coalesce(F.max(F.abs(F.col("before") - F.col("after"))), F.lit(0.0)).alias("max_abs_diff"),
+        F.count_if(~before.eqNullSafe(after)).alias("mismatches"),
+        F.coalesce(F.max(F.abs(before - after)), F.lit(0.0)).alias("max_abs_diff"),
     )
 
 
@@ -280,19 +278,29 @@ def oob_score(spark: SparkSession, folder: str, delivery_id: int | None = None,
     )
 
 
-def latest_gated_model(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> Trained:
-    """The newest delivery whose model passes the gate on its own test rows."""
-    lines = tables.listing_rows(spark, folder)
-    ids = [r[0] for r in lines.select("delivery_id").distinct().orderBy(F.col("delivery_id").desc()).collect()]
-    for d in ids:
-        try:
-            t = trained_model(spark, folder, d, settings)
-        except SplitError:
-            continue
-        verdict = gate_model(spark, f"{t.folder}/model", t.split(spark, "test"), settings).first()
-        if verdict["passed"]:
-            return t
-    raise GateFailed("no delivery has a model that passes the gate")
+def _published_dir(spark: SparkSession, folder: str, settings: Settings) -> str:
+    key = hashlib.sha256(f"{folder.rstrip('/')} {settings!r}".encode()).hexdigest()[:24]
+    return store_dir(spark, "published", key)
+
+
+def published_model(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> PipelineModel:
+    """The model that the weekly job published last for the newest delivery.
+
+    Before the first publication the weekly job runs here, from the newest delivery back to one whose model passes the gate.
+    """
+    root = _published_dir(spark, folder, settings)
+    if not finished_folders(spark, root):
+        lines = tables.listing_rows(spark, folder)
+        for row in lines.select("delivery_id").distinct().orderBy(F.col("delivery_id").desc()).collect():
+            try:
+                if retrain(spark, folder, row[0], settings, out_dir=new_run_dir(spark, "first_publication"))["passed"]:
+                    break
+            except SplitError:
+                continue
+        else:
+            raise GateFailed("no delivery has a model that passes the gate")
+    entry = read_json(spark, finished_folders(spark, root)[-1])
+    return PipelineModel.load(entry["model"])
 
 
 def score_requests(model: PipelineModel, requests: DataFrame) -> DataFrame:
@@ -307,9 +315,8 @@ def score_requests(model: PipelineModel, requests: DataFrame) -> DataFrame:
 
 
 def score_price_requests(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Suggest a nightly price for every request with the latest gated model; writes the predictions file."""
-    t = latest_gated_model(spark, folder, settings)
-    model = PipelineModel.load(f"{t.folder}/model")
+    """Suggest a nightly price for every request with the published model; writes the predictions file."""
+    model = published_model(spark, folder, settings)
     out = new_run_dir(spark, "score_requests")
     predictions = score_requests(model, tables.price_requests(spark, folder))
     predictions.write.mode("overwrite").parquet(f"{out}/predictions.parquet")
@@ -318,8 +325,11 @@ def score_price_requests(spark: SparkSession, folder: str, settings: Settings =
     return saved
 
 
-def _metrics_row(scored: DataFrame, settings: Settings):
-    return mx.gate(mx.regression_metrics(scored), settings.min_r2, settings.max_mae).first()
+def _metrics_row(scored: DataFrame, settings: Settings) -> dict:
+    """Metrics over the rows that could be scored, and whether they meet both thresholds; null and NaN do not."""
+    row = mx.regression_metrics(scored).first().asDict()
+    measured = row["r2"] is not None and row["mae"] is not None
+    return {**row, "passed": measured and row["r2"] >= settings.min_r2 and row["mae"] <= settings.max_mae}
 
 
 def weekly_backtest(spark: SparkSession, folder: str, settings: Settings = DEFAULTS, parallelism: int | None = None) -> DataFrame:
@@ -409,7 +419,7 @@ def retrain(
     first = STEPS.index(start_at)
 
     def due(step: str) -> bool:
-        return STEPS.index(step) >= first or not path_exists(spark, f"{out}/{step}.done")
+        return STEPS.index(step) >= first or not finished(spark, f"{out}/{step}.done")
 
     def mark(step: str) -> None:
         write_json(spark, f"{out}/{step}.done", {"step": step})
@@ -453,13 +463,16 @@ def retrain(
         mark("gate")
     m = read_json(spark, f"{out}/metrics.json")
     rows_test = test.count()
-    passed = m["r2"] is not None and m["mae"] is not None and m["r2"] >= settings.min_r2 and m["mae"] <= settings.max_mae
     result.update(rows_test=rows_test, r2=m["r2"], mae=m["mae"])
-    if not passed:
+    if not m["passed"]:
         return {**result, "status": "gate_failed", "passed": False}
 
     if due("publish"):
-        PipelineModel.load(f"{out}/model").write().overwrite().save(f"{out}/published_model")
+        published = new_run_dir(spark, "published_models")
+        PipelineModel.load(f"{out}/model").write().save(published)
+        # The newest delivery's entry sorts last, and a later run's entry after an earlier one's.
+        stamp = f"{d:012d}-{time.time_ns():020d}"
+        write_json(spark, f"{_published_dir(spark, folder, settings)}/{stamp}", {"delivery_id": d, "model": published})
         mark("publish")
     return {**result, "status": "passed", "passed": True}
 

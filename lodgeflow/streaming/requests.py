@@ -54,11 +54,10 @@ def score_batch(model: PipelineModel, batch: DataFrame, batch_id: int, table_dir
 
 
 def stream_request_scoring(spark: SparkSession, folder: str, settings: Settings = DEFAULTS, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Score requests as they arrive with the latest gated model; each micro-batch is one scoring batch."""
-    from ..plans.modeling import latest_gated_model
+    """Score requests as they arrive with the published model; each micro-batch is one scoring batch."""
+    from ..plans.modeling import published_model
 
-    trained = latest_gated_model(spark, folder, settings)
-    model = PipelineModel.load(f"{trained.folder}/model")
+    model = published_model(spark, folder, settings)
     out = new_run_dir(spark, "stream_request_scoring")
     requests = table_stream(spark, folder, "price_requests", max_files_per_trigger).dropDuplicates(["request_id"])
     writer = requests.writeStream.foreachBatch(lambda df, b: score_batch(model, df, b, f"{out}/table"))
