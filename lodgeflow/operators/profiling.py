@@ -7,12 +7,14 @@ with the table on the driver.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from ..session import new_run_dir
 from ..settings import DEFAULTS, Settings
 from .cleaning import cleaning_flags
 
@@ -88,52 +90,48 @@ def numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]
 
 
-def describe(
-    df: DataFrame, columns: Sequence[str] | None = None, max_exact_distinct: int = 1_000_000
-) -> DataFrame:
-    """count, mean, sample std, min, interpolated quartiles and max of numeric columns.
+def value_quantiles(df: DataFrame, values: Sequence[Column], counts: Sequence[int], probs: Sequence[float]) -> list[list[float | None]]:
+    """Exact quantiles of every column of ``values``, interpolated between neighbours; ``counts`` holds their present values.
 
-    One aggregate pass gives the moments and an estimate of each column's
-    distinct values. Quartiles are exact either way: columns with few distinct
-    values use ``percentile`` (a value-to-count map merged across tasks), the
-    others the bucket refinement of ``exact_quantiles``, whose memory does not
-    grow with the distinct values.
+    Rows are counted per distinct value, and the counts are written in ranges of rising values. The ranges' totals tell which
+    ranges hold the wanted positions, and only those are read in order.
     """
-    from .quantiles import exact_quantiles
-
+    spark = df.sparkSession
+    pairs = df.select(F.inline(F.array(*(F.struct(F.lit(i).alias("i"), v.alias("v")) for i, v in enumerate(values)))))
+    distinct = pairs.filter("v IS NOT NULL").groupBy("i", "v").agg(F.count(F.lit(1)).alias("n"))
+    path = new_run_dir(spark, "value_counts")
+    distinct.repartitionByRange("i", "v").select("i", "v", "n", F.spark_partition_id().alias("part")).write.parquet(path)
+    ranged = spark.read.parquet(path)
+    parts = ranged.groupBy("i", "part").agg(F.sum("n").alias("held"))
+    end = F.sum("held").over(Window.partitionBy("i").orderBy("part"))
+    positions = {(i, q): q * (n - 1) for i, n in enumerate(counts) if n for q in probs}
+    ranks = sorted({(i, r) for (i, _), at in positions.items() for r in (math.floor(at), math.ceil(at))})
+    wanted = spark.createDataFrame(ranks, "i int, r bigint")
+    places = parts.select("i", "part", end.alias("end"), (end - F.col("held")).alias("start")).join(wanted, "i").filter("r >= start AND r < end")
+    read = ranged.join(places.select("i", "part", "start").distinct(), ["i", "part"])
+    upto = F.col("start") + F.sum("n").over(Window.partitionBy("i", "part").orderBy("v"))
+    found = read.select("i", "part", "v", "n", upto.alias("upto")).join(places.select("i", "part", "r"), ["i", "part"])
+    at_rank = {(x.i, x.r): x.v for x in found.filter("upto > r AND upto - n <= r").select("i", "r", "v").collect()}  # two per quantile
+
+    def between(i: int, q: float) -> float | None:
+        if (i, q) not in positions:
+            return None
+        at = positions[i, q]
+        low, high = at_rank[i, math.floor(at)], at_rank[i, math.ceil(at)]
+        return low + (high - low) * (at - math.floor(at))
+
+    return [[between(i, q) for q in probs] for i in range(len(values))]
+
+
+def describe(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """count, mean, sample std, min, interpolated exact quartiles and max of numeric columns."""
     columns = list(columns) if columns is not None else numeric_columns(df)
-    values = {name: as_number(F.col(f"`{name}`"), _is_float(df, name)) for name in columns}
-    aggs = []
-    for i, name in enumerate(columns):
-        v = values[name]
-        aggs += [
-            F.count(v).alias(f"n{i}"),
-            F.avg(v).alias(f"mean{i}"),
-            F.stddev_samp(v).alias(f"std{i}"),
-            F.min(v).alias(f"min{i}"),
-            F.max(v).alias(f"max{i}"),
-            F.approx_count_distinct(v).alias(f"d{i}"),
-        ]
-    stats = df.agg(*aggs).first()
-    few = [i for i, _ in enumerate(columns) if stats[f"d{i}"] <= max_exact_distinct]
-    quartiles: dict[int, list] = {}
-    if few:
-        probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-        row = df.agg(*[F.percentile(values[columns[i]], probs).alias(f"q{i}") for i in few]).first()
-        quartiles.update({i: list(row[f"q{i}"]) if row[f"q{i}"] is not None else [None] * 3 for i in few})
-    for i, name in enumerate(columns):
-        if i not in quartiles:
-            quartiles[i] = exact_quantiles(df, name, [0.25, 0.5, 0.75])
+    values = [as_number(F.col(f"`{name}`"), _is_float(df, name)) for name in columns]
+    figures = [(F.count, "n"), (F.avg, "mean"), (F.stddev_samp, "std"), (F.min, "min"), (F.max, "max")]
+    stats = df.agg(*(f(v).alias(f"{name}{i}") for i, v in enumerate(values) for f, name in figures)).first()
+    quartiles = value_quantiles(df, values, [stats[f"n{i}"] for i in range(len(columns))], (0.25, 0.5, 0.75))
     rows = [
-        (
-            name,
-            int(stats[f"n{i}"]),
-            stats[f"mean{i}"],
-            stats[f"std{i}"],
-            stats[f"min{i}"],
-            *quartiles[i],
-            stats[f"max{i}"],
-        )
+        (name, stats[f"n{i}"], stats[f"mean{i}"], stats[f"std{i}"], stats[f"min{i}"], *quartiles[i], stats[f"max{i}"])
         for i, name in enumerate(columns)
     ]
     schema = (
@@ -166,6 +164,4 @@ def value_counts(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFram
 
 
 def _window(by: Sequence[str]):
-    from pyspark.sql import Window
-
     return Window.partitionBy(*by) if by else Window.partitionBy()

@@ -102,10 +102,7 @@ def late_lines(spark: SparkSession, folder: str) -> DataFrame:
         F.max(F.when(late, F.col("loaded_at"))).alias("latest_late"),
         F.first("next_delivered_at").alias("next_delivered_at"),
     )
-    seconds = F.floor(
-        (F.unix_micros(F.col("latest_late").cast("timestamp")) - F.unix_micros(F.col("next_delivered_at").cast("timestamp")))
-        / F.lit(1_000_000)
-    ).cast("bigint")
+    seconds = F.timestamp_diff("SECOND", F.col("next_delivered_at"), F.col("latest_late"))
     return out.select("delivery_id", "rows", "late_rows", seconds.alias("max_late_seconds"))
 
 
@@ -328,20 +325,26 @@ GROUP BY term ORDER BY est_count DESC, term LIMIT 20
 def host_concentration(spark: SparkSession, folder: str, top: int = 10) -> DataFrame:
     """How much of each delivery the largest hosts hold: the top host and the share of the top ``top``.
 
-    Lines are counted per (delivery, host) with map-side combining, so a host
-    holding a large share of the lines is pre-aggregated inside every task; the
-    ranking window then runs over one row per host, not over lines.
+    Lines are counted per (delivery, host) with map-side combining. Spark cuts a rank with an upper limit down inside every task,
+    so only a few hosts per task meet in one place; totals come from an aggregate of their own.
     """
     per_host = tables.listing_rows(spark, folder).groupBy("delivery_id", "host_id").agg(F.count(F.lit(1)).alias("n"))
     rank = F.row_number().over(Window.partitionBy("delivery_id").orderBy(F.col("n").desc(), F.col("host_id").asc()))
-    ranked = per_host.withColumn("rank", rank)
-    return ranked.groupBy("delivery_id").agg(
-        F.sum("n").alias("lines"),
-        F.count(F.lit(1)).alias("hosts"),
-        F.max(F.when(F.col("rank") == 1, F.col("host_id"))).alias("top_host_id"),
-        F.max(F.when(F.col("rank") == 1, F.col("n"))).alias("top_host_lines"),
-        (F.max(F.when(F.col("rank") == 1, F.col("n"))) / F.sum("n")).alias("top_host_share"),
-        (F.sum(F.when(F.col("rank") <= top, F.col("n")).otherwise(0)) / F.sum("n")).alias("top10_share"),
+    first = F.col("rank") == 1
+    largest = per_host.withColumn("rank", rank).filter(F.col("rank") <= top).groupBy(F.col("delivery_id").alias("ranked")).agg(
+        F.max(F.when(first, F.col("host_id"))).alias("top_host_id"),
+        F.max(F.when(first, F.col("n"))).alias("top_host_lines"),
+        F.sum("n").alias("top_lines"),
+    )
+    totals = per_host.groupBy("delivery_id").agg(F.sum("n").alias("lines"), F.count(F.lit(1)).alias("hosts"))
+    return totals.join(largest, F.col("delivery_id").eqNullSafe(F.col("ranked"))).select(
+        "delivery_id",
+        "lines",
+        "hosts",
+        "top_host_id",
+        "top_host_lines",
+        (F.col("top_host_lines") / F.col("lines")).alias("top_host_share"),
+        (F.col("top_lines") / F.col("lines")).alias("top10_share"),
     )
 
 

@@ -270,26 +270,34 @@ def test_read_folder_finds_csv_files_and_fails_without(spark):
     assert sorted((r.id, r.name) for r in df.collect()) == [(1, None), (2, "a, b")]
 
 
-def test_bucketed_quantiles_equal_the_exact_map(spark):
-    from lodgeflow.operators import quantiles
-
+def test_quantiles_equal_the_exact_map(spark):
     rows = [(float(i % 997) * 1.5 + (0.25 if i % 3 else 0.0),) for i in range(20_000)] + [(7.0,)] * 9_000 + [(None,), (float("nan"),)]
     df = spark.createDataFrame(rows, "v double")
-    old = quantiles.SMALL_BUCKET
-    quantiles.SMALL_BUCKET = 500
-    try:
-        got = quantiles.exact_quantiles(df, "v", [0.0, 0.1, 0.25, 0.5, 0.75, 0.999, 1.0], buckets=16, accuracy=1000)
-    finally:
-        quantiles.SMALL_BUCKET = old
     clean = F.nanvl(F.col("v"), F.lit(None).cast("double"))
-    want = df.agg(F.percentile(clean, [0.0, 0.1, 0.25, 0.5, 0.75, 0.999, 1.0])).first()[0]
-    assert got == pytest.approx(list(want))
+    probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.999, 1.0]
+    want = df.agg(F.percentile(clean, probs)).first()[0]
+    assert profiling.value_quantiles(df, [clean], [29_000], probs)[0] == pytest.approx(list(want))
+
+
+def test_quartiles_by_hand_and_of_mostly_distinct_values(spark):
+    df = spark.createDataFrame([(v, None) for v in (10.0, 1.0, 3.0, 2.0)], "a double, nothing double")
+    a, nothing = profiling.describe(df).collect()
+    assert (a.p25, a.p50, a.p75) == (1.75, 2.5, 4.75)
+    assert nothing["count"] == 0 and nothing.p50 is None
+    ids = profiling.describe(spark.range(100_001).select((F.col("id") * 3).alias("id"))).first()
+    assert (ids.p25, ids.p50, ids.p75) == (75_000.0, 150_000.0, 225_000.0)
+
 
+def test_csv_columns_are_found_by_name(spark):
+    import tempfile
+
+    from lodgeflow.sources import csv as csvio
 
-def test_describe_paths_agree(spark):
-    df = spark.createDataFrame([(float(i) / 7, i % 5) for i in range(3000)], "a double, b long")
-    by_map = {r.column_name: r for r in profiling.describe(df).collect()}
-    by_buckets = {r.column_name: r for r in profiling.describe(df, max_exact_distinct=0).collect()}
-    for name in ("a", "b"):
-        for field in ("p25", "p50", "p75", "count", "mean", "min", "max"):
-            assert by_buckets[name][field] == pytest.approx(by_map[name][field])
+    folder = tempfile.mkdtemp(prefix="lodgeflow-header-")
+    with open(f"{folder}/a.csv", "w", encoding="utf-8") as fh:
+        fh.write("price,id,name\n5,7,x\n")
+    types = {"id": "bigint", "price": "bigint"}
+    row = csvio.read_csv(spark, folder, ["id", "name", "price"], types).first()
+    assert (row.id, row.name, row.price) == (7, "x", 5)
+    with pytest.raises(ValueError):
+        csvio.read_csv(spark, folder, ["id", "host_id"], types)
