@@ -80,6 +80,17 @@ def test_validation_rows_do_not_change_the_fit(spark, trained):
     assert a == b and val.count() > 0
 
 
+def test_the_layout_of_the_rows_does_not_change_the_fit(spark, trained):
+    train = trained.split(spark, "train")
+    probe = trained.split(spark, "test")
+    few = SMALL.replace(num_trees=5)
+    scores = [
+        sorted(r.prediction for r in models.predict(models.fit_price_model(rows, few), probe).select("prediction").collect())
+        for rows in (train, train.repartition(13))
+    ]
+    assert scores[0] == pytest.approx(scores[1])
+
+
 def test_out_of_bag_r2_is_bounded(spark, trained):
     res = models.oob_r2(trained.split(spark, "train"), DEFAULTS.replace(num_trees=6, max_depth=6))
     assert res["rows_oob"] <= res["rows_train"] and res["oob_r2"] <= 1.0
