@@ -34,3 +34,15 @@ def words(text: Column) -> Column:
     # Other white space is rare, and translating every character costs as much as the split itself.
     plain = bind(plain, lambda t: F.when(t.rlike("[\t\x0b-\r]"), F.translate(t, "\t\x0b\f\r", "    ")).otherwise(t))
     return F.array_remove(F.split(plain, " "), "")
+
+
+def row_key(doc_id: str = "doc_id", text: str = "text") -> Column:
+    """The id with a hash of the text, which tells documents apart that share an id."""
+    return F.struct(F.col(f"`{doc_id}`").alias("id"), F.xxhash64(f"`{text}`").alias("hash"))
+
+
+def among(documents: DataFrame, keys: DataFrame, how: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``documents`` whose ``row_key`` is (``left_semi``) or is not (``left_anti``) in the column ``key`` of ``keys``."""
+    listed = keys.select(F.col("key.id").alias("key_id"), F.col("key.hash").alias("key_hash"))
+    same = documents[doc_id].eqNullSafe(listed["key_id"]) & (F.xxhash64(documents[text]) == listed["key_hash"])
+    return documents.join(listed, same, how)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .common import stored
+from .common import among, row_key, stored
 from .wordhash import LETTERS, split_words, whole_windows, window_hashes
 
 WINDOW_WORDS = 10
@@ -156,9 +156,10 @@ def find_overlap(
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``documents`` without those that hold a benchmark window; documents without an id stay."""
-    found = find_overlap(documents, benchmark).filter("n_hit > 0").select("doc_id").distinct()
-    return documents.join(found, "doc_id", "left_anti").select(*documents.columns)
+    """``documents`` without those that hold a benchmark window; of rows that share an id, only those with such a text go."""
+    keyed = documents.select(row_key().alias("key"), "text")
+    found = find_overlap(keyed, benchmark, doc_id="key").filter("n_hit > 0").select(F.col("doc_id").alias("key")).distinct()
+    return among(documents, found, "left_anti")
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:

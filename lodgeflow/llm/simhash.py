@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .common import stored
+from .common import among, row_key, stored
 from .components import components
 
 BITS = 64
@@ -216,10 +216,18 @@ def near_duplicates(documents: DataFrame, shingle: int = SHINGLE, distance: int
 
 
 def drop_near_duplicates(documents: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
-    """``documents`` with the document of the smallest id from each group; documents without an id stay."""
-    groups = near_duplicates(documents, shingle, distance)
-    later = groups.filter(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return documents.join(later, "doc_id", "left_anti").select(*documents.columns)
+    """``documents`` with one row of each group: the text of the smallest id, once if the row is repeated.
+
+    Different texts that share an id are told apart. Documents without an id stay.
+    """
+    keyed = documents.select(F.when(F.col("doc_id").isNotNull(), row_key()).alias("key"), "text")
+    groups = near_duplicates(keyed, shingle, distance, doc_id="key").filter("doc_id IS NOT NULL")
+    first = F.col("key") == F.col("component_id")
+    # Keys of rows to drop, and of chosen rows that are repeated.
+    marked = groups.groupBy(F.col("doc_id").alias("key"), "component_id").count().filter(~first | (F.col("count") > 1))
+    marked = stored(documents.sparkSession, marked.select("key", first.alias("first")), "copies")
+    once = among(documents, marked.filter("first"), "left_semi").dropDuplicates(["doc_id", "text"])
+    return among(documents, marked, "left_anti").unionByName(once)
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

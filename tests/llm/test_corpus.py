@@ -8,6 +8,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lodgeflow.llm import identifiers, line_quality, main_text, mixing, overlap, passages, simhash, token_counts, token_records, url_rules
@@ -158,6 +159,21 @@ def test_article_without_furniture():
     assert main_text.article("", []) == ""
 
 
+def test_filters_tell_texts_apart_that_share_an_id(spark, texts):
+    prose = [" ".join(texts[76].split()[i : i + 40]) for i in range(0, 200, 40)]
+    rows = [(1, prose[0]), (1, prose[0]), (2, prose[0]), (2, prose[1]), (3, prose[2]), (3, prose[3]), (None, prose[0]), (4, None), (5, "")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").withColumn("key_id", F.lit(1))
+    unique = simhash.drop_near_duplicates(documents)
+    assert unique.columns == documents.columns
+    order = lambda pairs: sorted(pairs, key=str)
+    assert order((r.doc_id, r.text) for r in unique.collect()) == order(
+        [(1, prose[0]), (2, prose[1]), (3, prose[2]), (3, prose[3]), (None, prose[0]), (4, None)]
+    )
+    benchmark = spark.createDataFrame([("a", prose[2]), ("b", prose[0])], "item_id string, text string")
+    left = overlap.drop_contaminated(documents, benchmark)
+    assert order((r.doc_id, r.text) for r in left.collect()) == order([(2, prose[1]), (3, prose[3]), (4, None), (5, "")])
+
+
 def test_rates_reach_their_targets(spark):
     rows = [(100, [0.9, 0.1])] * 50 + [(100, [0.1, 0.9])] * 50
     spread = spark.createDataFrame(rows, "tokens long, posterior array<double>")
