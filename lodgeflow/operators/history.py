@@ -35,7 +35,7 @@ def dedupe_lines(lines: DataFrame) -> DataFrame:
 def with_weeks(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Attach each line's week_start; the delivery table has one row per delivered file."""
     weeks = deliveries.select("delivery_id", "week_start")
-    return lines.join(F.broadcast(weeks), "delivery_id", "left")
+    return lines.join(weeks, "delivery_id", "left")
 
 
 def reduce_current(lines: DataFrame) -> DataFrame:
@@ -99,7 +99,7 @@ def price_periods(reduced: DataFrame, deliveries: DataFrame) -> DataFrame:
     last = F.max("period").over(Window.partitionBy("id"))
     periods = periods.withColumn("is_current", F.col("period") == last)
     weeks = deliveries.select(F.col("delivery_id").alias("valid_from_delivery"), F.col("week_start").alias("valid_from_week"))
-    return periods.join(F.broadcast(weeks), "valid_from_delivery", "left").select(
+    return periods.join(weeks, "valid_from_delivery", "left").select(
         "id", "price", "valid_from_delivery", "valid_to_delivery", "valid_from_week", "deliveries", "is_current"
     )
 
@@ -109,9 +109,12 @@ def extend_periods(history: DataFrame, delivery: DataFrame, deliveries: DataFram
 
     An id whose current period has the delivery's price extends that period;
     otherwise its current period is closed and a new one opens. Only the
-    current periods of ids in the delivery change.
+    current periods of ids in the delivery change. Lines of a delivery that the
+    history already holds are ignored, so merging a delivery twice changes nothing.
     """
-    d = delivery.select("id", "delivery_id", "price")
+    merged = history.filter("is_current").select(F.col("id").alias("merged_id"), F.col("valid_to_delivery").alias("merged_to"))
+    known = (F.col("id") == F.col("merged_id")) & (F.col("merged_to") >= F.col("delivery_id"))
+    d = delivery.select("id", "delivery_id", "price").join(merged, known, "left_anti")
     cur = history.filter("is_current").alias("h")
     joined = d.alias("n").join(cur, "id", "left")
     extend = joined.filter(F.col("h.price").eqNullSafe(F.col("n.price")) & F.col("h.valid_from_delivery").isNotNull())
@@ -135,7 +138,7 @@ def extend_periods(history: DataFrame, delivery: DataFrame, deliveries: DataFram
             F.lit(True).alias("is_current"),
         )
         .join(
-            F.broadcast(deliveries.select(F.col("delivery_id").alias("valid_from_delivery"), F.col("week_start").alias("valid_from_week"))),
+            deliveries.select(F.col("delivery_id").alias("valid_from_delivery"), F.col("week_start").alias("valid_from_week")),
             "valid_from_delivery",
             "left",
         )

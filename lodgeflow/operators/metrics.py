@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import stats
@@ -58,16 +58,26 @@ def _missing(c):
     return c.isNull() | F.isnan(c)
 
 
-def group_mean_predictions(df: DataFrame, keys: Sequence[str], label: str = "price") -> DataFrame:
-    """Stand-in predictor: the mean label of the row's group, null keys matching null.
+def group_mean_predictions(counted: DataFrame, keys: Sequence[str], label: str = "price", lines: str = "lines") -> DataFrame:
+    """Stand-in predictor: the mean label of the row's group.
 
-    The means are a grouped aggregate (partial sums before the shuffle), joined
-    back on null-safe keys, so a group holding most rows is never one task.
+    ``counted`` has one row per group and label with the number of lines, so a group that holds most lines is a few rows.
     """
-    means = df.groupBy(*keys).agg(F.avg(label).alias("prediction"))
-    renamed = means.select(*[F.col(k).alias(f"__m_{k}") for k in keys], "prediction")
-    cond = None
-    for k in keys:
-        c = F.col(k).eqNullSafe(F.col(f"__m_{k}"))
-        cond = c if cond is None else cond & c
-    return df.join(renamed, cond, "left").drop(*[f"__m_{k}" for k in keys])
+    group = Window.partitionBy(*keys)
+    mean = F.sum(F.col(label) * F.col(lines)).over(group) / F.sum(lines).over(group)
+    return counted.withColumn("prediction", mean)
+
+
+def regression_metrics_of_counts(counted: DataFrame, by: Sequence[str], label: str = "price", lines: str = "lines") -> DataFrame:
+    """``regression_metrics`` of rows that stand for ``lines`` lines each, with label and prediction."""
+    n, y = F.col(lines), F.col(label).cast("double")
+    err = y - F.col("prediction")
+    mean = F.sum(n * y).over(Window.partitionBy(*by)) / F.sum(n).over(Window.partitionBy(*by))
+    ss_res, ss_tot = F.sum(n * err * err), F.sum(n * F.col("from_mean") * F.col("from_mean"))
+    return counted.withColumn("from_mean", y - mean).groupBy(*by).agg(
+        F.sum(n).alias("rows"),
+        F.when(F.min(y) == F.max(y), 0.0).otherwise(1 - ss_res / ss_tot).alias("r2"),
+        (F.sum(n * F.abs(err)) / F.sum(n)).alias("mae"),
+        F.sqrt(ss_res / F.sum(n)).alias("rmse"),
+        F.lit(0).cast("long").alias("missing"),
+    )

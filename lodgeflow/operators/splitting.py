@@ -5,10 +5,9 @@ strata by the largest-remainder rule. Which rows is decided by a seeded hash of
 the whole row, so the choice is repeatable and does not depend on partitioning;
 identical rows are interchangeable, so ties between them do not matter.
 
-To rank rows without one task per stratum, each stratum is cut into hash
-buckets of about ``rows_per_bucket`` rows. Rows are numbered inside their (stratum, bucket) window, and each
-bucket's offset within its stratum comes from a small table of bucket counts.
-A stratum holding a third of all rows is thus ranked by many tasks.
+The rows of least hash are taken. To find the hash at which a stratum's quota ends, its rows are counted per
+hash bucket of about ``rows_per_bucket`` rows, and then per hash in the one bucket where the quota ends. All other
+rows are decided by comparing their hash, so full rows are not shuffled, however large a stratum is.
 """
 
 from __future__ import annotations
@@ -89,21 +88,32 @@ def mark_test(
     bits = max(0, math.ceil(math.log2(max(1, math.ceil(n / rows_per_bucket)))))
     h = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(salt), *[F.col(f"`{c}`") for c in cols]), 2)
     hashed = keyed.withColumn("__h", h).withColumn("__bucket", F.shiftright(F.col("__h"), 62 - bits))
-    per_bucket = hashed.groupBy(STRATUM, "__bucket").agg(F.count(F.lit(1)).alias("__in_bucket"))
-    offsets = per_bucket.select(
-        STRATUM,
-        "__bucket",
-        (F.sum("__in_bucket").over(Window.partitionBy(STRATUM).orderBy("__bucket")) - F.col("__in_bucket")).alias("__offset"),
+    per_bucket = hashed.groupBy(STRATUM, "__bucket").agg(F.count(F.lit(1)).alias("__n"))
+    through = F.sum("__n").over(Window.partitionBy(STRATUM).orderBy("__bucket"))
+    wanted = quotas(counts, share, n).select(F.col(STRATUM).alias("__qs"), "quota")
+    edge = (
+        per_bucket.withColumn("__left", through - F.col("__n"))
+        .join(wanted, F.col(STRATUM).eqNullSafe(F.col("__qs")))
+        .filter((F.col("__left") < F.col("quota")) & (F.col("quota") <= F.col("__left") + F.col("__n")))
+        .select("__qs", F.col("__bucket").alias("__qb"), (F.col("quota") - F.col("__left")).alias("__wanted"))
     )
-    q = quotas(counts, share, n).select(F.col(STRATUM).alias("__qs"), "quota")
-    plan = offsets.join(q, F.col(STRATUM).eqNullSafe(F.col("__qs"))).select(
-        F.col(STRATUM).alias("__ps"), F.col("__bucket").alias("__pb"), "__offset", "quota"
+    # Only the bucket in which a stratum's quota ends is looked at hash by hash.
+    inside = hashed.select(STRATUM, "__bucket", "__h").join(edge, F.col(STRATUM).eqNullSafe(F.col("__qs")) & (F.col("__bucket") == F.col("__qb")))
+    per_hash = inside.groupBy(STRATUM, "__wanted", "__h").agg(F.count(F.lit(1)).alias("__n"))
+    before = F.sum("__n").over(Window.partitionBy(STRATUM).orderBy("__h")) - F.col("__n")
+    cuts = (
+        per_hash.withColumn("__before", before)
+        .filter((F.col("__before") < F.col("__wanted")) & (F.col("__wanted") <= F.col("__before") + F.col("__n")))
+        .select(F.col(STRATUM).alias("__cs"), F.col("__h").alias("__cut"), (F.col("__wanted") - F.col("__before")).alias("__ties"))
     )
-    within = Window.partitionBy(STRATUM, "__bucket").orderBy("__h", *_order_columns(df, ()))
-    ranked = hashed.withColumn("__rank", F.row_number().over(within))
-    joined = ranked.join(plan, F.col(STRATUM).eqNullSafe(F.col("__ps")) & (F.col("__bucket") == F.col("__pb")))
-    chosen = (F.col("__offset") + F.col("__rank")) <= F.col("quota")
-    return joined.select(*[F.col(f"`{c}`") for c in cols], chosen.alias(flag))
+    found = df.sparkSession.createDataFrame(cuts.collect(), cuts.schema)  # one row per stratum
+    placed = hashed.join(found, F.col(STRATUM).eqNullSafe(F.col("__cs")), "left")
+    clear = placed.filter(~F.col("__h").eqNullSafe(F.col("__cut"))).withColumn(flag, F.coalesce(F.col("__h") < F.col("__cut"), F.lit(False)))
+    # Rows with the very hash at which the quota ends are mostly repeats of one row; some of them are taken.
+    place = F.row_number().over(Window.partitionBy(STRATUM).orderBy(*_order_columns(df, ())))
+    tied = placed.filter(F.col("__h") == F.col("__cut")).withColumn(flag, place <= F.col("__ties"))
+    kept = [F.col(f"`{c}`") for c in (*cols, flag)]
+    return clear.select(*kept).unionByName(tied.select(*kept))
 
 
 def is_none(stratify_by: str | None) -> bool:

@@ -15,7 +15,7 @@ from ..operators import profiling
 from ..operators.cleaning import basic_clean
 from ..settings import DEFAULTS, LISTING_COLUMNS, Settings
 from ..sources import tables
-from ..sources.csv import read_csv, write_csv, write_parquet
+from ..sources.csv import read_csv, read_folder, write_csv, write_parquet
 from ..operators.cleaning import strict_clean
 from .common import (
     CLEAN_PREDICATE_SQL,
@@ -300,3 +300,55 @@ SELECT id, nullif(name, '') AS name, host_id, nullif(host_name, '') AS host_name
 FROM listing_rows
 WHERE delivery_id = {LATEST_DELIVERY_SQL} AND {CLEAN_PREDICATE_SQL}
 """
+
+
+def clean_delivery_folder(spark: SparkSession, path: str, delivery_id: int, settings: Settings = DEFAULTS, out_dir: str | None = None) -> DataFrame:
+    """Clean a delivery that lies as CSV files in the folder ``path``; writes it as CSV with its row funnel.
+
+    Fails when the folder holds no CSV file or a file lacks one of the listing columns.
+    """
+    out_dir = out_dir or new_run_dir(spark, "clean_delivery_folder")
+    raw = read_folder(spark, path)
+    basic_clean(raw, settings).write.mode("overwrite").parquet(f"{out_dir}/clean.parquet")
+    saved = spark.read.parquet(f"{out_dir}/clean.parquet")
+    write_csv(saved, f"{out_dir}/clean.csv")
+    funnel = profiling.cleaning_funnel(raw, settings=settings).first().asDict()
+    write_json(spark, f"{out_dir}/funnel.json", {**funnel, **profiling.funnel_bounds(settings)})
+    return saved.select(F.lit(delivery_id).cast("bigint").alias("delivery_id"), *LISTING_COLUMNS)
+
+
+def price_drift_by_borough(spark: SparkSession, folder: str, delivery_id: int | None = None, settings: Settings = DEFAULTS) -> DataFrame:
+    """Mean and median cleaned price per delivery and borough, and their change against a training delivery (default the newest)."""
+    lines = tables.listing_rows(spark, folder)
+    trained = resolve_delivery(lines, delivery_id)
+    keys = ("delivery_id", "neighbourhood_group")
+    # One row per price of a borough; everything after works on these few rows.
+    counted = cleaned_lines(lines, settings).groupBy(*keys, "price").agg(F.count(F.lit(1)).alias("n"))
+    group = Window.partitionBy(*keys)
+    ranked = counted.withColumns({"through": F.sum("n").over(group.orderBy("price")), "total": F.sum("n").over(group)})
+
+    def at(rank):
+        return F.min(F.when(F.col("through") >= rank, F.col("price")))
+
+    half = F.col("total") / 2
+    figures = ranked.groupBy(*keys).agg(
+        F.sum("n").alias("listings"),
+        (F.sum(F.col("n") * F.col("price")) / F.sum("n")).alias("mean_price"),
+        ((at(half) + at(F.floor(half) + 1)) / 2).alias("median_price"),
+    )
+
+    def change(column):
+        base = F.max(F.when(F.col("delivery_id") == trained, F.col(column))).over(Window.partitionBy("neighbourhood_group"))
+        return F.col(column) - base
+
+    return figures.select("*", change("mean_price").alias("mean_change"), change("median_price").alias("median_change"))
+
+
+PRICE_DRIFT_BY_BOROUGH_SQL = f"""
+WITH g AS (
+  SELECT delivery_id, neighbourhood_group, count(*) AS listings, avg(price) AS mean_price, median(price) AS median_price
+  FROM listing_rows WHERE {CLEAN_PREDICATE_SQL} GROUP BY ALL
+)
+SELECT g.*, g.mean_price - t.mean_price AS mean_change, g.median_price - t.median_price AS median_change
+FROM g LEFT JOIN g t ON t.delivery_id = {LATEST_DELIVERY_SQL} AND t.neighbourhood_group IS NOT DISTINCT FROM g.neighbourhood_group
+"""

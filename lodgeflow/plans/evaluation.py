@@ -14,9 +14,9 @@ STAND_IN_KEYS = ("delivery_id", "neighbourhood_group", "room_type")
 
 
 def _stand_in_metrics(spark: SparkSession, folder: str, settings: Settings) -> DataFrame:
-    clean = cleaned_lines(tables.listing_rows(spark, folder), settings).select(*STAND_IN_KEYS, "price")
-    scored = metrics.group_mean_predictions(clean, STAND_IN_KEYS)
-    return metrics.regression_metrics(scored, by=["delivery_id"])
+    clean = cleaned_lines(tables.listing_rows(spark, folder), settings)
+    counted = clean.groupBy(*STAND_IN_KEYS, "price").agg(F.count(F.lit(1)).alias("lines"))
+    return metrics.regression_metrics_of_counts(metrics.group_mean_predictions(counted, STAND_IN_KEYS), by=["delivery_id"])
 
 
 def regression_metrics(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:

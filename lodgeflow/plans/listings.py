@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import strict_date
 from ..operators import history
+from ..session import new_run_dir
 from ..settings import DEFAULTS, Settings
 from ..sources import tables
-from .common import CLEAN_PREDICATE_SQL, cleaned_lines
+from .common import CLEAN_PREDICATE_SQL, cleaned_lines, finished_folders
 from .features import tokens_sql
 
 _DEDUPE_ORDER_SQL = (
@@ -58,10 +59,27 @@ FROM ranked r JOIN weeks w USING (id) WHERE rn = 1
 """
 
 
-def listing_price_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Each listing's price periods: maximal runs of its deliveries with one price."""
-    reduced = history.dedupe_lines(tables.listing_rows(spark, folder))
-    return history.price_periods(reduced, tables.deliveries(spark, folder))
+def listing_price_history(spark: SparkSession, folder: str, table_dir: str | None = None) -> DataFrame:
+    """Each listing's price periods: maximal runs of its deliveries with one price.
+
+    ``table_dir`` is the stored history to bring up to date, by default a new one. A new history is built in one
+    pass; later calls merge only the deliveries that arrived since. Every state has a folder named after its newest delivery.
+    """
+    table_dir = table_dir or new_run_dir(spark, "listing_price_history")
+    lines, deliveries = tables.listing_rows(spark, folder), tables.deliveries(spark, folder)
+    states = finished_folders(spark, table_dir)
+    if not states:
+        periods = history.price_periods(history.dedupe_lines(lines), deliveries)
+        newest = lines.agg(F.coalesce(F.max("delivery_id"), F.lit(0))).first()[0]
+        states = [f"{table_dir}/{newest:012d}"]
+        periods.write.mode("overwrite").parquet(states[0])
+    merged = int(states[-1].rsplit("/", 1)[1])
+    for (d,) in lines.filter(F.col("delivery_id") > merged).select("delivery_id").distinct().orderBy("delivery_id").collect():
+        delivery = history.dedupe_lines(lines.filter(F.col("delivery_id") == d))
+        extended = history.extend_periods(spark.read.parquet(states[-1]), delivery, deliveries)
+        states.append(f"{table_dir}/{d:012d}")
+        extended.write.mode("overwrite").parquet(states[-1])
+    return spark.read.parquet(states[-1])
 
 
 LISTING_PRICE_HISTORY_SQL = f"""
@@ -86,6 +104,35 @@ FROM periods p LEFT JOIN deliveries d ON d.delivery_id = p.valid_from_delivery
 """
 
 
+def next_delivered_prices(requests: DataFrame, lines: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """(request_id, id, outcome_delivery_id, outcome_price): where each requested listing was next delivered, and at what price.
+
+    The first delivery that arrived after the request counts, and in it the line loaded last, ties to the lower price.
+    """
+    latest = F.max(F.struct("loaded_at", (-F.col("price")).alias("minus_price")))
+    offers = lines.groupBy("id", "delivery_id").agg(latest.alias("line")).join(deliveries.select("delivery_id", "delivered_at"), "delivery_id")
+    offer = F.struct("delivered_at", "delivery_id", (-F.col("line.minus_price")).alias("price"))
+    # A listing has one offer per delivery, so its list stays short.
+    per_listing = offers.groupBy("id").agg(F.sort_array(F.collect_list(offer)).alias("offers"))
+    asked = tables.distinct_requests(requests).select("request_id", "id", "requested_at").join(per_listing, "id", "left")
+    following = F.get(F.filter("offers", lambda o: o["delivered_at"] > F.col("requested_at")), F.lit(0))
+    return asked.withColumn("next", following).select(
+        "request_id", "id", F.col("next.delivery_id").alias("outcome_delivery_id"), F.col("next.price").alias("outcome_price")
+    )
+
+
+NEXT_DELIVERED_PRICES_SQL = """
+WITH r AS (SELECT DISTINCT request_id, id, requested_at FROM price_requests),
+o AS (
+  SELECT id, delivery_id, delivered_at, price FROM listing_rows JOIN deliveries USING (delivery_id)
+  QUALIFY row_number() OVER (PARTITION BY id, delivery_id ORDER BY loaded_at DESC, price NULLS LAST) = 1
+)
+SELECT r.request_id, r.id, o.delivery_id AS outcome_delivery_id, o.price AS outcome_price
+FROM r LEFT JOIN o ON o.id = r.id AND o.delivered_at > r.requested_at
+QUALIFY row_number() OVER (PARTITION BY r.request_id ORDER BY o.delivered_at, o.delivery_id) = 1
+"""
+
+
 def late_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines loaded after the next delivery had arrived, and how late the latest was."""
     deliveries = tables.deliveries(spark, folder)

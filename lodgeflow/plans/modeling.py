@@ -29,10 +29,12 @@ from ..operators.cleaning import basic_clean
 from ..operators.profiling import funnel_bounds
 from ..operators.splitting import SplitError, three_way_split
 from ..session import new_run_dir, store_dir
-from ..settings import DEFAULTS, Settings
+from ..settings import DEFAULTS, LISTING_COLUMNS, Settings
 from ..sources import tables
-from ..sources.csv import write_csv
+from ..sources.csv import read_csv, write_csv
+from ..sources.records import loaded, parse
 from .common import finished, finished_folders, path_exists, read_json, resolve_delivery, write_json
+from .listings import next_delivered_prices
 
 _locks: dict[str, threading.Lock] = {}
 _locks_guard = threading.Lock()
@@ -213,12 +215,17 @@ def gate_model(
     settings: Settings = DEFAULTS,
     metrics_path: str | None = None,
     fail: bool = False,
+    predictions_path: str | None = None,
 ) -> DataFrame:
-    """Gate a saved model on test rows; writes the metrics file and reports each failed threshold."""
+    """Gate a saved model on test rows; writes the metrics and predictions files and reports each failed threshold."""
     if not path_exists(spark, model_dir):
         raise FileNotFoundError(f"no model at {model_dir}")
     model = PipelineModel.load(model_dir)
-    measured = mx.regression_metrics(models.predict(model, test_rows))
+    scored = models.predict(model, test_rows).select(*test_rows.columns, "prediction")
+    if predictions_path:
+        scored.write.mode("overwrite").parquet(predictions_path)
+        scored = spark.read.parquet(predictions_path)
+    measured = mx.regression_metrics(scored)
     gated = mx.gate(measured, settings.min_r2, settings.max_mae).select(
         "r2", "mae", "min_r2_gate", "max_mae_gate", "passed", "failed_on"
     )
@@ -284,7 +291,12 @@ def _published_dir(spark: SparkSession, folder: str, settings: Settings) -> str:
 
 
 def published_model(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> PipelineModel:
-    """The model that the weekly job published last for the newest delivery.
+    """The published model, loaded."""
+    return PipelineModel.load(published_model_dir(spark, folder, settings))
+
+
+def published_model_dir(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> str:
+    """Where the model lies that the weekly job published last for the newest delivery.
 
     Before the first publication the weekly job runs here, from the newest delivery back to one whose model passes the gate.
     """
@@ -299,8 +311,49 @@ def published_model(spark: SparkSession, folder: str, settings: Settings = DEFAU
                 continue
         else:
             raise GateFailed("no delivery has a model that passes the gate")
-    entry = read_json(spark, finished_folders(spark, root)[-1])
-    return PipelineModel.load(entry["model"])
+    return read_json(spark, finished_folders(spark, root)[-1])["model"]
+
+
+def gate_test_file(spark: SparkSession, model_dir: str, test_file: str, out_dir: str, settings: Settings = DEFAULTS) -> tuple:
+    """(rows, r2, mae, passed) of a saved model on a written CSV test file; writes predictions and metrics below ``out_dir``."""
+    if not path_exists(spark, test_file):
+        raise FileNotFoundError(f"no test file at {test_file}")
+    rows = read_csv(spark, test_file)
+    gated = gate_model(spark, model_dir, rows, settings, f"{out_dir}/metrics.json", predictions_path=f"{out_dir}/predictions.parquet").first()
+    return spark.read.parquet(f"{out_dir}/predictions.parquet").count(), gated["r2"], gated["mae"], gated["passed"]
+
+
+def gate_new_deliveries(
+    spark: SparkSession, folder: str, model_dir: str | None = None, settings: Settings = DEFAULTS, out_dir: str | None = None, fail: bool = False
+) -> DataFrame:
+    """Gate a saved model (default the published one) on every newly arrived delivery, to see whether it still holds.
+
+    Each delivery's cleaned lines are written as a CSV test file, price last, which is then read and scored as one
+    batch. With ``fail``, a delivery that doesn't pass raises ``GateFailed`` once all are measured.
+    """
+    model_dir = model_dir or published_model_dir(spark, folder, settings)
+    out = out_dir or new_run_dir(spark, "gate_new_deliveries")
+    records = tables.delivery_records(spark, folder)
+    columns = [*(c for c in LISTING_COLUMNS if c != "price"), "price"]
+    basic_clean(loaded(parse(records)), settings).select("delivery_id", *columns).write.mode("overwrite").parquet(f"{out}/clean.parquet")
+    clean = spark.read.parquet(f"{out}/clean.parquet")
+    results = []
+    for (d,) in records.select("delivery_id").distinct().orderBy("delivery_id").collect():
+        write_csv(clean.filter(F.col("delivery_id") == d).select(*columns), f"{out}/{d}/test_data.csv")
+        results.append((d, *gate_test_file(spark, model_dir, f"{out}/{d}/test_data.csv", f"{out}/{d}", settings)))
+    refused = [r[0] for r in results if not r[-1]]
+    if fail and refused:
+        raise GateFailed(f"the model does not hold on deliveries {refused}")
+    return spark.createDataFrame(results, "delivery_id bigint, rows bigint, r2 double, mae double, passed boolean")
+
+
+def suggestion_outcomes(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each suggested price beside the price at which the same listing was next delivered."""
+    suggested = score_price_requests(spark, folder, settings).select("request_id", "prediction")
+    outcomes = next_delivered_prices(tables.price_requests(spark, folder), tables.listing_rows(spark, folder), tables.deliveries(spark, folder))
+    return outcomes.join(suggested, "request_id", "left").select(
+        "request_id", "id", "prediction", "outcome_delivery_id", "outcome_price", (F.col("prediction") - F.col("outcome_price")).alias("error")
+    )
 
 
 def score_requests(model: PipelineModel, requests: DataFrame) -> DataFrame:

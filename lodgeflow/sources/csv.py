@@ -9,6 +9,7 @@ so a stray token never silently changes a column's type.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,7 +40,7 @@ def null_tokens(column, tokens: Sequence[str]):
 
 def read_csv(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     columns: Sequence[str] = LISTING_COLUMNS,
     types: dict[str, str] | None = None,
     missing: Sequence[str] = MISSING_TOKENS,
@@ -72,7 +73,10 @@ def read_csv(
 
 
 def read_folder(spark: SparkSession, folder: str, glob: str = "*.csv", recursive: bool = False, **kw) -> DataFrame:
-    """Read every data file of a delivery folder whose name matches ``glob``; fails when there is none."""
+    """Read every data file of a delivery folder whose name matches ``glob``; fails when there is none.
+
+    Files may order their columns differently: those with the same header are read together.
+    """
     jvm = spark._jvm
     root = jvm.org.apache.hadoop.fs.Path(folder)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -80,14 +84,17 @@ def read_folder(spark: SparkSession, folder: str, glob: str = "*.csv", recursive
         raise FileNotFoundError(folder)
     files = fs.listFiles(root, recursive)
     pattern = jvm.org.apache.hadoop.fs.GlobPattern(glob)
-    found = False
+    by_header: dict[str, list[str]] = {}
     while files.hasNext():
-        if pattern.matches(files.next().getPath().getName()):
-            found = True
-            break
-    if not found:
+        path = files.next().getPath()
+        if pattern.matches(path.getName()):
+            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(path), "UTF-8"))
+            by_header.setdefault(reader.readLine() or "", []).append(path.toString())
+            reader.close()
+    if not by_header:
         raise FileNotFoundError(f"no file matching {glob} in {folder}")
-    return read_csv(spark, folder, path_glob=glob, recursive=recursive, **kw)
+    parts = [read_csv(spark, paths, **kw) for paths in by_header.values()]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def write_csv(df: DataFrame, path: str) -> None:

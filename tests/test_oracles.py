@@ -39,6 +39,7 @@ CASES = [
     (checks.request_drift_check, checks.REQUEST_DRIFT_CHECK_SQL),
     (checks.unseen_request_categories, checks.UNSEEN_REQUEST_CATEGORIES_SQL),
     (splits.split_quotas, splits.SPLIT_QUOTAS_SQL),
+    (deliveries.price_drift_by_borough, deliveries.PRICE_DRIFT_BY_BOROUGH_SQL),
     (evaluation.regression_metrics, evaluation.REGRESSION_METRICS_SQL),
     (evaluation.quality_gate, evaluation.QUALITY_GATE_SQL),
     (features.impute_constants, features.IMPUTE_CONSTANTS_SQL),
