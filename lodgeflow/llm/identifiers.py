@@ -53,8 +53,11 @@ _glyph = re.compile("[" + "".join(HOMOGLYPHS) + "！-～\U0001d400-\U0001d7ff]")
 # Endings that make ``name at host dot ending`` an address rather than a sentence.
 _ending = "(?:com|org|net|edu|gov|mil|info|biz|dev|app|io|co|eu|uk|de|fr|es|it|nl|ch|at|be|pl|se|ca|us|au|jp|cn|in|br|ru)"
 _open, _close = r"[(\[{<]", r"[)\]}>]"
+# Every identifier has four digits or more, so a spelled one in it stands beside a written one or among three spelled ones.
+_between = r"[\s().-]"
 _signs = re.compile(
-    rf"{_open}\s*(?:at|dot)\s*{_close}|(?<![a-z0-9])dot(?![a-z0-9])|(?<![a-z]){_digit}[\s-]+{_digit}[\s-]+{_digit}(?![a-z])",
+    rf"{_open}\s*(?:at|dot)\s*{_close}|(?<![a-z0-9])dot(?![a-z0-9])|(?<![a-z])plus[\s-]+(?:[0-9]|{_digit}(?![a-z]))"
+    rf"|(?<![a-z]){_digit}(?:{_between}*[0-9]|{_between}+{_digit}{_between}+(?:[0-9]|{_digit}(?![a-z])))|[0-9]{_between}*{_digit}(?![a-z])",
     re.IGNORECASE,
 )
 _disguise = re.compile(
@@ -156,14 +159,13 @@ def disguised_spans(text: str) -> list[Span]:
 def all_spans(text: str) -> tuple[list[Span], list[Span]]:
     """(plain finds, further disguised finds).
 
-    A disguised find that overlaps a plain one of its kind is left out, unless it is an e-mail address of
-    which the plain find is only a part.
+    A disguised find that overlaps a plain one of its kind is left out, unless the plain find is only a part of it.
     """
     plain = plain_spans(text)
     more = []
     for kind, start, end in disguised_spans(text):
         beside = [(s, e) for k, s, e in plain if k == kind and s < end and start < e]
-        if not beside or kind == "email" and all(start <= s and e <= end for s, e in beside) and (start, end) not in beside:
+        if all(start <= s and e <= end for s, e in beside) and (start, end) not in beside:
             more.append((kind, start, end))
     return plain, more
 

@@ -137,6 +137,19 @@ def test_disguised_identifiers_map_back_to_the_source():
     assert identifiers.all_spans("look at the dot on it, no one, two") == ([], [])
 
 
+@pytest.mark.parametrize(
+    ("text", "plain", "more"),
+    [  # Invented numbers.
+        ("Ring plus 44 20 7946 0958 today", [], [("phone", "plus 44 20 7946 0958")]),
+        ("Paid by 4111 1111 1111 111 one.", [], [("card", "4111 1111 1111 111 one")]),
+        ("From 192.0.two.17 again", [], [("ip", "192.0.two.17")]),
+        ("Ring +49 151 2345 6 seven eight nine", [("phone", "+49 151 2345 6")], [("phone", "+49 151 2345 6 seven eight nine")]),
+    ],
+)
+def test_partly_spelled_numbers_are_found_whole(text, plain, more):
+    assert tuple([(k, text[s:e]) for k, s, e in found] for found in identifiers.all_spans(text)) == (plain, more)
+
+
 def test_url_rules(spark):
     urls = {
         1: "https://WWW.Example.com/en/a?b", 2: "http://m.example.com/en/", 3: "https://a.net/es/x#y", 4: "https://a.net/de/", 5: None,
