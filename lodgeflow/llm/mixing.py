@@ -83,8 +83,8 @@ def _rate(posterior: Column, steps: list[np.ndarray]) -> Column:
 def fit_rates(spread: DataFrame, weights: tuple[float, ...], total: float | None = None) -> Column:
     """The rate as an expression of the column ``posterior`` of ``spread`` (columns tokens and posterior).
 
-    ``total``: the expected tokens wanted in all; by default the domain of the largest weight keeps its size and
-    no other domain is repeated to fill its share.
+    ``total``: the expected tokens wanted in all; by default as many as let the domain of the largest weight keep its size. Domains
+    below their share are repeated to fill it.
     """
     k = len(weights)
     p = [F.col("posterior")[i] for i in range(k)]
@@ -95,7 +95,7 @@ def fit_rates(spread: DataFrame, weights: tuple[float, ...], total: float | None
         return F.lit(1.0)
     metric = np.linalg.pinv(np.array([x or 0.0 for x in sums[k:]]).reshape(k, k))
     share = np.array(weights) / sum(weights)
-    target = share * total if total else np.minimum(share * now[share.argmax()] / share.max(), now)
+    target = share * (total or now[share.argmax()] / share.max())
     steps: list[np.ndarray] = []
     error = now - target
     while len(steps) < STEPS and np.abs(error).max() > TOLERANCE * target.sum():

@@ -196,6 +196,15 @@ def test_rates_reach_their_targets(spark):
     assert sum(r.tokens * r.rate * r.posterior[1] for r in rated) == pytest.approx(2000, rel=0.01)
 
 
+def test_small_domains_are_raised_to_their_share(spark):
+    rows = [(100, [0.95, 0.05])] * 90 + [(100, [0.05, 0.95])] * 10
+    spread = spark.createDataFrame(rows, "tokens long, posterior array<double>")
+    rated = spread.withColumn("rate", mixing.fit_rates(spread, (0.75, 0.25))).collect()
+    first, second = (sum(r.tokens * r.rate * r.posterior[i] for r in rated) for i in (0, 1))
+    assert first == pytest.approx(8600, rel=0.01)
+    assert second / (first + second) == pytest.approx(0.25, rel=0.01)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCUMENTS)
     items = spark.createDataFrame([], "item_id long, text string")
