@@ -129,16 +129,22 @@ def document_rates(documents: DataFrame, labels: DataFrame, weights: tuple[float
     return spread.withColumn("rate", fit_rates(spread, weights))
 
 
-def mix(documents: DataFrame, labels: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> DataFrame:
-    """``documents`` repeated or dropped by their rates.
+def copies(doc_id: Column, rate: Column, posterior: Column, weights: tuple[float, ...] = WEIGHTS) -> Column:
+    """How often a document is written.
 
-    A rate's whole part gives sure copies and its fraction the chance of one more, decided by a hash of the id. Documents
-    with a rate of a half or more always stay, so that none that the mix wants is lost to chance. Documents without an id stay once.
+    A rate's whole part gives sure copies and its fraction the chance of one more, decided by a hash of the id. Documents that belong
+    mainly to the domain of the largest weight, which keeps its size, stay at a rate of a half or more, so that none is lost to chance.
     """
+    chance = F.shiftrightunsigned(F.xxhash64(doc_id, F.lit("mix")), 11) / F.lit(float(1 << 53))
+    wanted = (rate >= 0.5) & (posterior[int(np.argmax(weights))] > 0.5)
+    return F.greatest(F.floor(rate + chance), F.when(wanted, 1).otherwise(0)).cast("int")
+
+
+def mix(documents: DataFrame, labels: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> DataFrame:
+    """``documents`` repeated or dropped by their rates. Documents without an id stay once."""
     rates = stored(documents.sparkSession, document_rates(documents, labels, weights), "document_rates")
-    chance = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("mix")), 11) / F.lit(float(1 << 53))
-    copies = F.greatest(F.floor(F.col("rate") + chance), F.when(F.col("rate") >= 0.5, 1).otherwise(0)).cast("int")
-    changed = rates.filter("doc_id IS NOT NULL").groupBy("doc_id").agg(F.max(copies).alias("copies")).filter("copies <> 1")
+    times = copies(F.col("doc_id"), F.col("rate"), F.col("posterior"), weights)
+    changed = rates.filter("doc_id IS NOT NULL").groupBy("doc_id").agg(F.max(times).alias("copies")).filter("copies <> 1")
     joined = documents.join(changed, "doc_id", "left")
     repeated = joined.select("*", F.explode(F.array_repeat(F.lit(1), F.coalesce("copies", F.lit(1)))))
     return repeated.select(*documents.columns)

@@ -205,6 +205,13 @@ def test_small_domains_are_raised_to_their_share(spark):
     assert second / (first + second) == pytest.approx(0.25, rel=0.01)
 
 
+def test_rates_above_a_half_reduce_small_domains(spark):
+    posterior = F.when(F.col("id") < 2000, F.array(F.lit(0.1), F.lit(0.9))).otherwise(F.array(F.lit(0.9), F.lit(0.1)))
+    times = mixing.copies(F.col("id"), F.lit(0.6), posterior, (0.9, 0.1))
+    written = spark.range(4000).groupBy((F.col("id") < 2000).alias("small")).agg(F.sum(times).alias("n")).collect()
+    assert {r.small: r.n for r in written} == {True: pytest.approx(1200, rel=0.1), False: 2000}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCUMENTS)
     items = spark.createDataFrame([], "item_id long, text string")
