@@ -1,19 +1,21 @@
 """Rates at which to repeat or drop documents so that a corpus reaches target weights per domain.
 
 Domains come from labels that cover some documents. A classifier fitted on labelled documents gives every document a posterior
-over the domains, so a document may belong to several in part. With n_d tokens and posterior p_d, rates r_d >= 0 are
-fitted by least squares so that each domain's expected tokens, the sum of r_d n_d p_d, match its target.
+over the domains, so a document may belong to several in part. With n_d tokens and posterior p_d, the rates r_d >= 0 nearest to 1
+by least squares are fitted for which each domain's expected tokens, the sum of r_d n_d p_d, match its target.
 
-The fit is projected gradient descent from r = 1. A step takes each rate down its gradient and clips it at zero; distances between
-rates count by tokens and domain totals are scaled by their spread, which makes the step size 1 right for any corpus. A step's
-gradient is one number per domain, from one aggregate over the documents, so the driver sees a few numbers per step and each document's
-rate is an expression of the steps so far.
+At the optimum each domain has a price, and r_d = max(0, 1 - the prices weighted by p_d). Newton's method finds the prices in a few
+steps. Each step needs one aggregate over the documents, so the driver sees a few numbers per step. A miss costs a little instead of
+being ruled out, since some targets cannot be met: every document belongs a little to an unwanted domain, and to empty that domain
+would take the whole corpus.
 
 Everything runs as DataFrame and pyspark.ml operations.
 """
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -33,8 +35,15 @@ MAX_LABELLED = 20_000
 # Terms in fewer labelled documents say nothing about a domain.
 MIN_LABELLED_USES = 5
 MAX_TERMS = 1 << 15
-STEPS = 12
-TOLERANCE = 1e-3
+# What a miss may save in changed rates: next to nothing where tokens are wanted; more in a domain of weight zero, or its last traces
+# would cost many documents of the other domains.
+SLACK = 1e-4
+SLACK_UNWANTED = 0.03
+# The fit ends when no price's slope is above this share of the tokens.
+TOLERANCE = 1e-4
+MAX_STEPS = 50
+
+log = logging.getLogger(__name__)
 
 
 def domain_of(quality: Column, toxic: Column) -> Column:
@@ -69,45 +78,53 @@ def fit_domains(documents: DataFrame, labels: DataFrame, doc_id: str = "doc_id",
     return Pipeline(stages=[seen, classifier]).fit(rows)
 
 
-def _rate(posterior: Column, steps: list[np.ndarray]) -> Column:
-    """A document's rate after the given steps, each a gradient per domain."""
-    moves = F.lit([[float(x) for x in g] for g in steps]).cast("array<array<double>>")
-
-    def move(rate: Column, gradient: Column) -> Column:
-        slope = F.aggregate(F.zip_with(posterior, gradient, lambda p, g: p * g), F.lit(0.0), lambda a, b: a + b)
-        return F.greatest(F.lit(0.0), rate - slope)
-
-    return F.aggregate(moves, F.lit(1.0), move)
-
-
 def fit_rates(spread: DataFrame, weights: tuple[float, ...], total: float | None = None) -> Column:
     """The rate as an expression of the column ``posterior`` of ``spread`` (columns tokens and posterior).
 
     ``total``: the expected tokens wanted in all; by default as many as let the domain of the largest weight keep its size. Domains
-    below their share are repeated to fill it.
+    below their share are repeated to fill it. What each domain is still off its target goes to the log.
     """
     k = len(weights)
     p = [F.col("posterior")[i] for i in range(k)]
     n = F.col("tokens").cast("double")
-    sums = spread.agg(*(F.sum(n * p[i]) for i in range(k)), *(F.sum(n * p[i] * p[j]) for i in range(k) for j in range(k))).first()
-    now = np.array([x or 0.0 for x in sums[:k]])
-    if not now.sum():
+
+    def rate(prices: np.ndarray) -> Column:
+        return F.greatest(F.lit(0.0), F.lit(1.0) - sum((F.lit(float(x)) * q for x, q in zip(prices, p)), F.lit(0.0)))
+
+    def measured(prices: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """Tokens times squared rates, the domains' expected tokens, and how these answer to prices."""
+        rated = spread.select("tokens", "posterior", rate(prices).alias("rate"))
+        r, some = F.col("rate"), F.when(F.col("rate") > 0, n)
+        sums = rated.agg(F.sum(n * r * r), *(F.sum(n * r * q) for q in p), *(F.sum(some * q * s) for q in p for s in p)).first()
+        sums = np.array([x or 0.0 for x in sums])
+        return sums[0], sums[1 : k + 1], sums[k + 1 :].reshape(k, k)
+
+    prices = np.zeros(k)
+    squares, reached, answer = measured(prices)
+    if not reached.sum():
         return F.lit(1.0)
-    metric = np.linalg.pinv(np.array([x or 0.0 for x in sums[k:]]).reshape(k, k))
     share = np.array(weights) / sum(weights)
-    target = share * (total or now[share.argmax()] / share.max())
-    steps: list[np.ndarray] = []
-    error = now - target
-    while len(steps) < STEPS and np.abs(error).max() > TOLERANCE * target.sum():
-        steps.append(metric @ error)
-        rate = _rate(F.col("posterior"), steps)
-        rated = spread.select("tokens", "posterior", rate.alias("rate"))
-        reached = rated.agg(*(F.sum(n * F.col("rate") * p[i]) for i in range(k))).first()
-        following = np.array(reached) - target
-        if len(steps) > 1 and np.abs(following - error).max() <= 0.1 * TOLERANCE * target.sum():
-            break  # zero rates keep the rest of the error
-        error = following
-    return _rate(F.col("posterior"), steps)
+    target = share * (total or reached[share.argmax()] / share.max())
+    slack = np.sqrt(np.where(share > 0, SLACK, SLACK_UNWANTED))
+    give = answer * np.outer(slack, slack)
+    value = squares / 2
+    for _ in range(MAX_STEPS):
+        slope = target - reached + give @ prices
+        if np.abs(slope).max() <= TOLERANCE * target.sum():
+            break
+        step, length = np.linalg.lstsq(answer + give, slope, rcond=None)[0], 1.0
+        while True:  # a shorter step where the full one overshoots
+            following = prices - length * step
+            squares, reached, answer = measured(following)
+            lower = squares / 2 + following @ target + following @ give @ following / 2
+            if lower <= value - 1e-4 * length * (slope @ step) or length < 1e-3:
+                break
+            length /= 2
+        prices, value = following, lower
+    else:
+        log.warning("The rates are not at their optimum after %d steps", MAX_STEPS)
+    log.info("Expected tokens less their targets, as shares of the whole: %s", np.round((reached - target) / target.sum(), 4).tolist())
+    return rate(prices)
 
 
 def document_rates(documents: DataFrame, labels: DataFrame, weights: tuple[float, ...] = WEIGHTS, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

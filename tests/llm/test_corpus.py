@@ -212,6 +212,20 @@ def test_rates_above_a_half_reduce_small_domains(spark):
     assert {r.small: r.n for r in written} == {True: pytest.approx(1200, rel=0.1), False: 2000}
 
 
+def test_rates_are_the_nearest_that_reach_the_targets(spark):
+    """Many documents end at zero; the others' rates follow from one price per domain."""
+    pick = np.random.default_rng(3)
+    posterior = pick.dirichlet([0.3, 0.3], 400)
+    spread = spark.createDataFrame([(100, p) for p in posterior.tolist()], "tokens long, posterior array<double>")
+    rates = np.array([r.rate for r in spread.select("posterior", mixing.fit_rates(spread, (0.95, 0.05)).alias("rate")).collect()])
+    totals = rates @ posterior
+    assert totals / totals.sum() == pytest.approx([0.95, 0.05], abs=0.001)
+    some = rates > 0
+    assert 0 < some.sum() < 400
+    prices = np.linalg.lstsq(posterior[some], 1 - rates[some], rcond=None)[0]
+    assert np.maximum(0, 1 - posterior @ prices) == pytest.approx(rates, abs=1e-6)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCUMENTS)
     items = spark.createDataFrame([], "item_id long, text string")
