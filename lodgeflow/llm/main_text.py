@@ -1,11 +1,12 @@
 """The article of every web page, found by what the pages of its host have in common.
 
-1. Each page is parsed once and its containers are scored by the text that they hold directly in
-   paragraphs and headings, less the text of links. The best container's path, written as tag and class
-   with digits generalised, is the page's vote.
+1. Each page is parsed once and its containers are scored by the text that they hold, less the text of links.
+   The path of the innermost container that holds all of it, written as tag and class with digits generalised,
+   is the page's vote.
 2. Spark counts the votes per host.
-3. Each page is read again with its host's paths, most votes first: the first path that holds text on this
-   page gives the article. A page that fits none keeps its own best container.
+3. Each page is read again with its host's paths, most votes first: the first path that holds all paragraphs and
+   headings of this page and nearly all of its other text gives the article, so that stray lines around it are left
+   out. A page that fits none keeps its own container.
 
 Menus, headers, footers, side bars, notices, adverts, forms, scripts, styles, mark-up and reader comments are left
 out wherever they stand. White space inside a block becomes one space, and blocks are joined by an empty line. A null
@@ -35,6 +36,7 @@ BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hgroup hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
+PROSE = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
 CONTAINERS = frozenset("article body center div main section table td".split())
 DROPPED = frozenset(
     "aside button dialog footer form head header iframe input menu nav noscript object script select style svg template textarea title".split()
@@ -48,6 +50,8 @@ FURNITURE = re.compile(
 SPACES = re.compile(r"\s+")
 DIGITS = re.compile(r"\d+")
 
+Block = tuple[tuple[str, ...], str, int, bool]  # paths of the containers around it, text, characters in links, whether a paragraph or heading
+
 
 class _Reader(HTMLParser):
     """Text blocks of a page in order, each with the containers around it."""
@@ -55,7 +59,7 @@ class _Reader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, str, bool]] = []  # tag, path so far, left out
-        self.blocks: list[tuple[tuple[str, ...], str, int]] = []  # containers' paths, text, characters in links
+        self.blocks: list[Block] = []
         self.text: list[str] = []
         self.linked = self.in_link = 0
 
@@ -63,7 +67,7 @@ class _Reader(HTMLParser):
         text = SPACES.sub(" ", "".join(self.text)).strip()
         if text:
             around = tuple(path for tag, path, _ in self.open if tag in CONTAINERS)
-            self.blocks.append((around, text, self.linked))
+            self.blocks.append((around, text, self.linked, any(tag in PROSE for tag, _, _ in self.open)))
         self.text, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -114,8 +118,8 @@ class _Reader(HTMLParser):
             self.linked += len(data) if self.in_link else 0
 
 
-def page_blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
-    """(paths of the containers around it, text, characters in links) of every block that may be article text."""
+def page_blocks(html: str) -> list[Block]:
+    """Every block that may be article text."""
     reader = _Reader()
     reader.feed(html)
     HTMLParser.close(reader)
@@ -123,22 +127,30 @@ def page_blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
     return reader.blocks
 
 
-def best_path(blocks: list[tuple[tuple[str, ...], str, int]]) -> str | None:
-    """The path of the innermost container that holds most of the page's unlinked text."""
-    score: Counter[str] = Counter()
-    for around, text, linked in blocks:
-        for path in set(around):
-            score[path] += max(0, len(text) - 2 * linked)
-    most = max(score.values(), default=0)
-    return max((p for p, n in score.items() if n and n >= 0.9 * most), key=lambda p: (p.count(">"), p), default=None)
+def held_text(blocks: list[Block]) -> tuple[Counter[str], Counter[str]]:
+    """How much unlinked text each container holds, and how much of it in paragraphs and headings; the whole page is ``""``."""
+    text, prose = Counter({"": 0}), Counter()
+    for around, content, linked, in_prose in blocks:
+        n = max(0, len(content) - 2 * linked)
+        for path in {"", *around}:
+            text[path] += n
+            if in_prose:
+                prose[path] += n
+    return text, prose
+
+
+def best_path(text: Counter[str]) -> str:
+    """The path of the innermost container that holds all of the page's unlinked text; empty if none does."""
+    return max((p for p, n in text.items() if n and n == text[""]), key=lambda p: (p.count(">"), p), default="")
 
 
 def article(html: str, paths: list[str]) -> str:
-    """The text inside the first of ``paths`` that the page has, else inside its own best container."""
+    """The text inside the first of ``paths`` that holds this page's article, else inside its own best container."""
     blocks = page_blocks(html)
-    present = {p for around, _, _ in blocks for p in around}
-    chosen = next((p for p in paths if p in present), None) or best_path(blocks)
-    return "\n\n".join(text for around, text, _ in blocks if chosen is None or chosen in around)
+    text, prose = held_text(blocks)
+    fits = (p for p in paths if p in text and text[p] >= 0.9 * text[""] and prose[p] == prose[""])
+    chosen = next(fits, None) or best_path(text)
+    return "\n\n".join(content for around, content, _, _ in blocks if not chosen or chosen in around)
 
 
 def extract_main_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
@@ -148,7 +160,7 @@ def extract_main_text(pages: DataFrame, page_id: str = "page_id", url: str = "ur
         votes: Counter[tuple[str, str]] = Counter()
         for batch in batches:
             for host, page in zip(*(c.to_pylist() for c in batch.columns)):
-                path = best_path(page_blocks(page or ""))
+                path = best_path(held_text(page_blocks(page or ""))[0])
                 if path:
                     votes[host, path] += 1
             if len(votes) > 10_000:

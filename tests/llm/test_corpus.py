@@ -172,6 +172,20 @@ def test_article_without_furniture():
     assert main_text.article("", []) == ""
 
 
+def test_article_keeps_what_stands_around_its_body():
+    body = "word " * 200
+    page = f"<body><article><h1>Title</h1><p>Lead</p><div class=body><p>{body}</p></div></article></body>"
+    whole = f"Title\n\nLead\n\n{body.strip()}"
+    assert main_text.article(page, []) == whole
+    assert main_text.article(page, [">body>article>div.body"]) == whole
+    # A page of another template has only a teaser under the path that its host's other pages use.
+    other = f"<body><div class=teaser><p>More soon</p></div><div class=story><p>{body}</p></div></body>"
+    assert main_text.article(other, [">body>div.teaser"]) == f"More soon\n\n{body.strip()}"
+    # Stray lines around the host's usual container are left out.
+    stray = f"<body><div class=story><p>{body}</p></div><div>Page 3</div></body>"
+    assert main_text.article(stray, [">body>div.story"]) == body.strip()
+
+
 def test_filters_tell_texts_apart_that_share_an_id(spark, texts):
     prose = [" ".join(texts[76].split()[i : i + 40]) for i in range(0, 200, 40)]
     rows = [(1, prose[0]), (1, prose[0]), (2, prose[0]), (2, prose[1]), (3, prose[2]), (3, prose[3]), (None, prose[0]), (4, None), (5, "")]
