@@ -162,9 +162,10 @@ def _longs(values: list[int]) -> Column:
 
 
 def fingerprint_links(values: DataFrame, distance: int = DISTANCE) -> DataFrame:
-    """Links (a, b) that join every two distinct fingerprints of ``values`` up to ``distance`` (1 or 2) bits apart.
+    """Links (a, b) that join every two distinct fingerprints of ``values`` up to ``distance`` bits apart.
 
-    Fingerprints within the distance of each other are linked directly or through others that are.
+    Fingerprints within the distance of each other are linked directly or through others that are. Crowded buckets are linked through
+    neighbours one bit away, which join fingerprints up to two bits apart; for larger distances all pairs of a bucket are compared.
     """
     members = None
     for i, (mask, flips) in enumerate(_plan(values, distance)):
@@ -177,7 +178,7 @@ def fingerprint_links(values: DataFrame, distance: int = DISTANCE) -> DataFrame:
         members = probes if members is None else members.unionByName(probes)
     sizes = members.groupBy("part", "key").agg(F.count("*").alias("n"), F.bool_or(~F.col("probe")).alias("met")).filter("n > 1 AND met")
     shared = stored(values.sparkSession, members.join(sizes.drop("met"), ["part", "key"]), "buckets")
-    few = shared.filter(F.col("n") < CROWDED).drop("n")
+    few = (shared.filter(F.col("n") < CROWDED) if distance <= 2 else shared).drop("n")
     near = lambda a, b: F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= distance
     pairs = (
         few.filter("NOT probe")
@@ -186,6 +187,8 @@ def fingerprint_links(values: DataFrame, distance: int = DISTANCE) -> DataFrame:
         .filter((F.col("probe") | (F.col("a") < F.col("b"))) & (F.col("a") != F.col("b")) & near("a", "b"))
         .select("a", "b")
     )
+    if distance > 2:
+        return pairs
     flips = _longs([0, *(_signed(1 << b) for b in range(BITS))]) if distance > 1 else _longs([0])
     crowd = shared.filter(F.col("n") >= CROWDED).select("fingerprint").distinct()
     if distance == 1:  # a pair one bit apart has that bit's cleared form in common

@@ -68,13 +68,14 @@ def test_repeated_passages_match_brute_force(documents, texts):
         assert row.kept == " ".join(x for k, x in enumerate(w) if k not in gone), row.doc_id
 
 
-@pytest.mark.parametrize("crowded", [130, 2])
-def test_near_duplicate_groups_match_all_pairs(spark, monkeypatch, crowded):
+@pytest.mark.parametrize(("crowded", "distance"), [(130, 2), (2, 2), (2, 3)])
+def test_near_duplicate_groups_match_all_pairs(spark, monkeypatch, crowded, distance):
     """Also with every shared bucket taken for a crowded one."""
     monkeypatch.setattr(simhash, "CROWDED", crowded)
     pick = random.Random(2)
     values = [pick.getrandbits(64) for _ in range(40)]
     values += [v ^ (1 << pick.randrange(64)) ^ (1 << pick.randrange(64)) for v in values for _ in range(3)]
+    values += [v ^ 0b111 << pick.randrange(62) for v in values[:40]]
     signed = np.array(sorted(set(values)), np.uint64).view(np.int64).tolist()
     frame = spark.createDataFrame([(v,) for v in signed], "fingerprint long")
     root = {v: v for v in signed}
@@ -93,8 +94,8 @@ def test_near_duplicate_groups_match_all_pairs(spark, monkeypatch, crowded):
             out.setdefault(find(v), set()).add(v)
         return {frozenset(g) for g in out.values()}
 
-    near = [(a, b) for i, a in enumerate(signed) for b in signed[:i] if ((a ^ b) & (2**64 - 1)).bit_count() <= 2]
-    assert groups((r.a, r.b) for r in simhash.fingerprint_links(frame).collect()) == groups(near)
+    near = [(a, b) for i, a in enumerate(signed) for b in signed[:i] if ((a ^ b) & (2**64 - 1)).bit_count() <= distance]
+    assert groups((r.a, r.b) for r in simhash.fingerprint_links(frame, distance).collect()) == groups(near)
 
 
 def test_token_counts_and_records_match_the_tokenizer(spark, documents, texts):
