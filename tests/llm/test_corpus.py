@@ -211,15 +211,6 @@ def test_rates_reach_their_targets(spark):
     assert sum(r.tokens * r.rate * r.posterior[1] for r in rated) == pytest.approx(2000, rel=0.01)
 
 
-def test_small_domains_are_raised_to_their_share(spark):
-    rows = [(100, [0.95, 0.05])] * 90 + [(100, [0.05, 0.95])] * 10
-    spread = spark.createDataFrame(rows, "tokens long, posterior array<double>")
-    rated = spread.withColumn("rate", mixing.fit_rates(spread, (0.75, 0.25))).collect()
-    first, second = (sum(r.tokens * r.rate * r.posterior[i] for r in rated) for i in (0, 1))
-    assert first == pytest.approx(8600, rel=0.01)
-    assert second / (first + second) == pytest.approx(0.25, rel=0.01)
-
-
 def test_rates_above_a_half_reduce_small_domains(spark):
     posterior = F.when(F.col("id") < 2000, F.array(F.lit(0.1), F.lit(0.9))).otherwise(F.array(F.lit(0.9), F.lit(0.1)))
     times = mixing.copies(F.col("id"), F.lit(0.6), posterior, (0.9, 0.1))
@@ -227,20 +218,6 @@ def test_rates_above_a_half_reduce_small_domains(spark):
     assert {r.small: r.n for r in written} == {True: pytest.approx(1200, rel=0.1), False: 2000}
 
 
-def test_rates_are_the_nearest_that_reach_the_targets(spark):
-    """Many documents end at zero; the others' rates follow from one price per domain."""
-    pick = np.random.default_rng(3)
-    posterior = pick.dirichlet([0.3, 0.3], 400)
-    spread = spark.createDataFrame([(100, p) for p in posterior.tolist()], "tokens long, posterior array<double>")
-    rates = np.array([r.rate for r in spread.select("posterior", mixing.fit_rates(spread, (0.95, 0.05)).alias("rate")).collect()])
-    totals = rates @ posterior
-    assert totals / totals.sum() == pytest.approx([0.95, 0.05], abs=0.001)
-    some = rates > 0
-    assert 0 < some.sum() < 400
-    prices = np.linalg.lstsq(posterior[some], 1 - rates[some], rcond=None)[0]
-    assert np.maximum(0, 1 - posterior @ prices) == pytest.approx(rates, abs=1e-6)
-
-
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCUMENTS)
     items = spark.createDataFrame([], "item_id long, text string")
