@@ -11,7 +11,9 @@ Documents with one and the same set form a class, which is one row from there on
    pairs within the distance meet in a bucket;
 3. in every bucket the class that shares most buckets with others is the centre, and all members are compared with it. That
    alone joins most groups of near copies, at a cost in proportion to their size;
-4. members of a bucket that are still in different groups are compared with each other, if their signatures are within the distance.
+4. members of a bucket that are still in different groups are compared with each other, if their signatures are within the distance
+   and they share one of their rarest shingles, as similar sets must. Most copies too far from all others drop out here, so a large
+   group of them doesn't yield all its pairs.
 
 Every comparison counts the common shingles of the full sets. A null or empty text has no shingles and no links; fewer words than a
 shingle has are one shingle. Rows that repeat an id are documents of their own. A null id is never a group's id, unless all its ids
@@ -40,13 +42,18 @@ SIMILARITY = 85
 CHUNKS, VALUES, BITS = 10, 5, 12
 # One value may differ in every chunk, and one more in none but one.
 DISTANCE = 2 * CHUNKS - 1
+CHUNK_COLUMNS = [f"chunk{i}" for i in range(CHUNKS)]
 TEXT_BYTES = 1 << 20
 # Up to so many classes, of 24 bytes each, their list is sent to the tables of sets and not the other way round.
 FEW_CLASSES = 1_000_000
 
+# Members of buckets from this size on are told apart by their rarest shingles before they are compared.
+CROWDED = 50
+
 _seeds = np.random.default_rng(7).integers(1, 1 << 63, (2, CHUNKS * VALUES), np.uint64) * np.uint64(2) + np.uint64(1)
 _FIELD = (1 << BITS) - 1
-_LOWEST = sum(1 << BITS * i for i in range(VALUES))
+_HIGH_BITS = sum(1 << BITS * i + BITS - 1 for i in range(VALUES))
+_LOW_BITS = (1 << BITS * VALUES) - 1 - _HIGH_BITS
 
 
 def shingle_sets(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -115,72 +122,111 @@ def document_sets(documents: DataFrame, shingle: int = SHINGLE, doc_id: str = "d
 def _differing(a: Column, b: Column) -> Column:
     """In how many values two chunks differ."""
     x = a.bitwiseXOR(b)
-    for step in (BITS // 2, BITS // 4):  # gather each field's bits in its lowest three
-        x = x.bitwiseOR(F.shiftrightunsigned(x, step))
-    x = x.bitwiseOR(F.shiftrightunsigned(x, 1)).bitwiseOR(F.shiftrightunsigned(x, 2))
-    return F.bit_count(x.bitwiseAND(F.lit(_LOWEST)))
+    # A field's highest bit comes out set if any of its bits is.
+    return F.bit_count((x.bitwiseAND(F.lit(_LOW_BITS)) + F.lit(_LOW_BITS)).bitwiseOR(x).bitwiseAND(F.lit(_HIGH_BITS)))
 
 
 def _near(a: str, b: str) -> Column:
-    """Whether the signatures ``a`` and ``b`` are within the distance."""
-    return reduce(Column.__add__, (_differing(F.col(a)[i], F.col(b)[i]) for i in range(CHUNKS))) <= DISTANCE
+    """Whether the signatures in the chunk columns with the endings ``a`` and ``b`` are within the distance."""
+    return reduce(Column.__add__, (_differing(F.col(c + a), F.col(c + b)) for c in CHUNK_COLUMNS)) <= DISTANCE
 
 
-def _first_meeting(a: str, b: str, way: str) -> Column:
+def _first_meeting(a: str, b: str) -> Column:
     """Whether ``way`` is the first of the ways in which two signatures meet, so that a pair counts in one bucket only."""
-    ways = [F.when(_differing(F.col(a)[i], F.col(b)[i]) <= 1, F.lit(i)) for i in range(CHUNKS)]
-    chunk = F.floor(F.col(way) / VALUES).cast("int")
-    same = F.get(F.col(a), chunk) == F.get(F.col(b), chunk)  # then they meet in all buckets of the chunk
-    return (F.coalesce(*ways) == chunk) & (~same | (F.col(way) % VALUES == 0))
+    counts = F.lit(False)
+    for i, c in reversed(list(enumerate(CHUNK_COLUMNS))):
+        x, y, way = F.col(c + a), F.col(c + b), F.col("way")
+        # Equal chunks meet whatever value is left out.
+        counts = F.when(x == y, way == i * VALUES).when(_differing(x, y) == 1, way.between(i * VALUES, (i + 1) * VALUES - 1)).otherwise(counts)
+    return counts
 
 
 def _buckets(classes: DataFrame) -> DataFrame:
     """(way, key, node, n) of every class in every bucket of two or more; ``way`` tells the chunk and the value left out."""
     keep = [(1 << BITS * VALUES) - 1 - (_FIELD << BITS * i) for i in range(VALUES)]
-    ways = [F.struct(F.lit(i * VALUES + j).alias("way"), F.col("chunks")[i].bitwiseAND(F.lit(m)).alias("key")) for i in range(CHUNKS) for j, m in enumerate(keep)]
+    ways = [
+        F.struct(F.lit(i * VALUES + j).alias("way"), F.col(c).bitwiseAND(F.lit(m)).alias("key"))
+        for i, c in enumerate(CHUNK_COLUMNS)
+        for j, m in enumerate(keep)
+    ]
     filed = classes.select("node", F.inline(F.array(*ways)))
     sizes = filed.groupBy("way", "key").agg(F.count("*").alias("n")).filter("n > 1")
     return filed.join(sizes, ["way", "key"])
 
 
-def _linked(spark: SparkSession, pairs: DataFrame, classes: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
-    """The pairs (a, b) of classes whose sets are similar enough."""
-    used = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    wanted = stored(spark, classes.join(used, "node").select("node", "high", "low"), "compared_classes")
+def _class_sets(spark: SparkSession, nodes: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
+    """(node, shingles) of the classes in ``nodes``."""
+    wanted = stored(spark, classes.join(nodes.distinct(), "node").select("node", "high", "low"), "compared_classes")
     if wanted.count() <= FEW_CLASSES:
         wanted = F.broadcast(wanted)
-    found = stored(spark, sets.select("high", "low", "shingles").join(wanted, ["high", "low"]).dropDuplicates(["node"]), "compared_sets")
+    found = sets.select("high", "low", "shingles").join(wanted, ["high", "low"]).dropDuplicates(["node"])
+    return stored(spark, found.select("node", "shingles"), "compared_sets")
+
+
+def _similar(common: Column, total: Column, similarity: int) -> Column:
+    """Whether sets of ``total`` shingles together, ``common`` of them in both, are similar enough."""
+    return 100 * common >= similarity * (total - common)
+
+
+def _linked(spark: SparkSession, pairs: DataFrame, found: DataFrame, similarity: int) -> DataFrame:
+    """The pairs (a, b) of classes whose sets are similar enough."""
     both = pairs.join(found.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
     both = both.join(found.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
-    common = F.size(F.array_intersect("x", "y")).cast("bigint")
-    counted = both.select("a", "b", common.alias("common"), (F.size("x") + F.size("y")).alias("total"))
-    return stored(spark, counted.filter(100 * F.col("common") >= similarity * (F.col("total") - F.col("common"))).select("a", "b"), "similar_sets")
+    counted = both.select("a", "b", F.size(F.array_intersect("x", "y")).cast("bigint").alias("common"), (F.size("x") + F.size("y")).alias("total"))
+    return stored(spark, counted.filter(_similar(F.col("common"), F.col("total"), similarity)).select("a", "b"), "similar_sets")
+
+
+def _rarest(found: DataFrame, similarity: int) -> DataFrame:
+    """(node, size, rarest) of every set: the number of its shingles, and the rarest of them in an order that all sets share.
+
+    Sets that are similar enough have one in common among these, see ``_share_rare``.
+    """
+    rows = found.select("node", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    uses = rows.groupBy("shingle").agg(F.count("*").alias("uses"))
+    ordered = rows.join(uses, "shingle").groupBy("node", "size").agg(F.sort_array(F.collect_list(F.struct("uses", "shingle"))).alias("all"))
+    longest = F.col("size") - F.ceil(similarity * F.col("size") / 100) + 1
+    return ordered.select("node", "size", F.slice("all.shingle", 1, longest.cast("int")).alias("rarest"))
+
+
+def _share_rare(a: str, b: str, similarity: int) -> Column:
+    """Whether the sets ``a`` and ``b`` can be similar enough.
+
+    If they need n shingles in common, the first of these in the shared order has n - 1 after it, in either set. Sets whose
+    rarest shingles aren't known may always be similar.
+    """
+    needed = F.ceil(similarity * (F.col(f"size{a}") + F.col(f"size{b}")) / (100 + similarity))
+    first = [F.slice(f"rarest{x}", 1, F.greatest(F.col(f"size{x}") - needed + 1, F.lit(0)).cast("int")) for x in (a, b)]
+    return F.coalesce(F.arrays_overlap(*first), F.lit(True))
 
 
 def class_links(spark: SparkSession, classes: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     """Links (a, b) between classes that connect all those connected by similar sets."""
     buckets = stored(spark, _buckets(classes), "signature_buckets")
     met = buckets.groupBy("node").agg(F.sum("n").alias("met"))
-    known = buckets.join(met, "node").join(classes.select("node", "chunks"), "node")
-    centres = known.groupBy("way", "key").agg(F.max(F.struct("met", "node", "chunks")).alias("centre"))
-    centres = stored(spark, centres.select("way", "key", F.col("centre.node").alias("b"), F.col("centre.chunks").alias("chunks_b")), "bucket_centres")
-    around = known.join(centres, ["way", "key"]).filter((F.col("node") != F.col("b")) & _near("chunks", "chunks_b"))
+    known = buckets.join(met, "node").join(classes.select("node", *CHUNK_COLUMNS), "node")
+    centres = known.groupBy("way", "key").agg(F.max(F.struct("met", "node", *CHUNK_COLUMNS)).alias("centre"))
+    centres = centres.select("way", "key", F.col("centre.node").alias("b"), *(F.col(f"centre.{c}").alias(f"{c}_b") for c in CHUNK_COLUMNS))
+    centres = stored(spark, centres, "bucket_centres")
+    around = known.join(centres, ["way", "key"]).filter((F.col("node") != F.col("b")) & _near("", "_b"))
     stars = stored(spark, around.select(F.greatest("node", "b").alias("a"), F.least("node", "b").alias("b")).distinct(), "centre_pairs")
-    links = _linked(spark, stars, classes, sets, similarity)
+    compared = _class_sets(spark, stars.select(F.col("a").alias("node")).union(stars.select("b")), classes, sets)
+    links = _linked(spark, stars, compared, similarity)
 
     groups = components(spark, links)
-    placed = known.join(groups, "node", "left").select("way", "key", "node", "chunks", F.coalesce("root", "node").alias("root"))
+    placed = known.join(groups, "node", "left").select("way", "key", "n", "node", *CHUNK_COLUMNS, F.coalesce("root", "node").alias("root"))
     centre_roots = centres.join(groups, F.col("b") == F.col("node"), "left").select("way", "key", F.coalesce("root", "b").alias("main"))
     placed = stored(spark, placed.join(centre_roots, ["way", "key"]), "bucket_groups")
-    apart = placed.filter("root <> main").select("way", "key", "main", *(F.col(c).alias(f"{c}_a") for c in ("node", "root", "chunks")))
-    rest = placed.select("way", "key", *(F.col(c).alias(f"{c}_b") for c in ("node", "root", "chunks")))
+    split = stored(spark, placed.join(placed.filter("root <> main").select("way", "key").distinct(), ["way", "key"]), "split_buckets")
+    compared = _class_sets(spark, split.select("node"), classes, sets)
+    crowd = compared.join(split.filter(F.col("n") >= CROWDED).select("node").distinct(), "node")
+    members = split.join(_rarest(crowd, similarity), "node", "left")
+    own = ("node", "root", *CHUNK_COLUMNS, "size", "rarest")
+    sides = [members.select("way", "key", "main", *(F.col(c).alias(f"{c}_{x}") for c in own)) for x in "ab"]
     once = (F.col("root_b") == F.col("main")) | (F.col("node_a") < F.col("node_b"))
-    pairs = apart.join(rest, ["way", "key"]).filter(
-        (F.col("root_a") != F.col("root_b")) & once & _near("chunks_a", "chunks_b") & _first_meeting("chunks_a", "chunks_b", "way")
-    )
+    possible = _first_meeting("_a", "_b") & _near("_a", "_b") & _share_rare("_a", "_b", similarity)
+    pairs = sides[0].filter("root_a <> main").join(sides[1].drop("main"), ["way", "key"]).filter((F.col("root_a") != F.col("root_b")) & once & possible)
     pairs = stored(spark, pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")), "group_pairs")
-    tried = pairs.join(stars, (F.greatest(pairs["a"], pairs["b"]) == stars["a"]) & (F.least(pairs["a"], pairs["b"]) == stars["b"]), "left_anti")
-    return links.unionByName(_linked(spark, tried, classes, sets, similarity))
+    return links.unionByName(_linked(spark, pairs, compared, similarity))
 
 
 def similar_documents(
@@ -193,7 +239,8 @@ def similar_documents(
     spark = documents.sparkSession
     sets = stored(spark, document_sets(documents, shingle, doc_id, text), "shingle_sets")
     same = sets.filter("n_shingles > 0").groupBy("high", "low").agg(F.min("doc_id").alias("first"), F.any_value("chunks").alias("chunks"))
-    classes = stored(spark, same.withColumn("node", F.monotonically_increasing_id()), "set_classes")
+    chunks = (F.col("chunks")[i].alias(c) for i, c in enumerate(CHUNK_COLUMNS))
+    classes = stored(spark, same.select("high", "low", "first", *chunks, F.monotonically_increasing_id().alias("node")), "set_classes")
     roots = components(spark, class_links(spark, classes, sets, similarity))
     rooted = classes.join(roots, "node", "left").select("high", "low", "first", F.coalesce("root", "node").alias("root"))
     smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))

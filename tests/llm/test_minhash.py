@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from lodgeflow.llm import minhash
 
@@ -71,11 +72,11 @@ def test_signatures_within_the_distance_always_meet(spark):
         at = pick.choice(50, minhash.DISTANCE if node else 0, replace=False)
         values[at] = (values[at] + 1 + pick.integers(0, 4000, len(at))) % (1 << minhash.BITS)
         rows.append((node, [sum(int(v) << 12 * i for i, v in enumerate(c)) for c in values.reshape(10, 5)]))
-    buckets = minhash._buckets(spark.createDataFrame(rows, "node long, chunks array<long>"))
-    classes = spark.createDataFrame(rows, "node long, chunks array<long>")
-    filed = buckets.join(classes, "node")
-    first = filed.filter("node = 0").select("way", "key", minhash.F.col("chunks").alias("base"))
-    met = filed.filter("node > 0").join(first, ["way", "key"]).filter(minhash._near("chunks", "base") & minhash._first_meeting("chunks", "base", "way"))
+    rows = spark.createDataFrame(rows, "node long, chunks array<long>")
+    classes = rows.select("node", *(F.col("chunks")[i].alias(c) for i, c in enumerate(minhash.CHUNK_COLUMNS)))
+    filed = minhash._buckets(classes).join(classes, "node")
+    base = filed.filter("node = 0").select("way", "key", *(F.col(c).alias(f"{c}_base") for c in minhash.CHUNK_COLUMNS))
+    met = filed.filter("node > 0").join(base, ["way", "key"]).filter(minhash._near("", "_base") & minhash._first_meeting("", "_base"))
     assert sorted(r.node for r in met.collect()) == list(range(1, 200))
 
 
