@@ -10,7 +10,7 @@ one file in the shared folder, and workers hold a few at a time, so memory does
 id of the second vocabulary is sent to all tasks, which is bounded by the size of that vocabulary.
 
 A text is cut at single spaces between visible characters, where both vocabularies begin a new token and so a new group. Pieces repeat far more
-than texts do, and each is aligned once while a worker remembers it.
+than texts do, and each is aligned once for every few megabytes of text.
 
 Null and empty texts have no tokens, nor have texts that one of the vocabularies does not give back byte by byte. Repeated rows count as
 often as they occur. Only the id and the text are read; other columns may have any name.
@@ -22,10 +22,9 @@ import hashlib
 import os
 import re
 import uuid
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -46,21 +45,22 @@ from .wordhash import mixed
 
 SHARDS = 64
 BRANCHES = 16
-TEXT_BYTES = 1 << 20
-# A worker forgets its pieces beyond this many characters, and hands its counts on beyond this many pairs.
-PIECE_CHARACTERS = 1 << 25
-PAIRS_HELD = 1 << 20
+# The more text at once, the fewer pieces are aligned again; a worker needs some twenty times this memory.
+TEXT_BYTES = 1 << 24
+PIECES_AT_ONCE = 10_000
 
 _cut = re.compile(r" (?=\S)(?<=\S )").split
 
 
 class Aligned(NamedTuple):
-    """A piece of text under both vocabularies; ``links`` holds pairs as one number, the second id above the first."""
+    """The distinct pieces of some texts under both vocabularies; pairs are one number, the second id above the first."""
 
-    n_a: int
-    n_b: int
-    groups: str
-    links: list[int]
+    tokens: np.ndarray  # for each piece its tokens under the first and the second vocabulary
+    first: np.ndarray  # where each piece's links begin, and the number of links
+    links: np.ndarray
+    groups: list[str]  # one for each link
+    used: np.ndarray  # the texts' pieces, one text after the other; texts that aren't given back have none
+    sizes: np.ndarray  # how many pieces each text has
 
 
 def _byte_letters() -> dict[str, int]:
@@ -81,31 +81,59 @@ class Aligner:
         self.first.no_padding()
         self.second = SentencePieceProcessor(model_file=second)
         letters = _byte_letters()
-        self.bytes_a = {i: bytes(map(letters.get, t)) if all(c in letters for c in t) else t.encode() for t, i in self.first.get_vocab().items()}
+        size = self.first.get_vocab_size()
+        self.bytes_a = [bytes(letters.get(c, 0) for c in self.first.id_to_token(i)) for i in range(size)]
         self.bytes_b = [self._piece_bytes(i) for i in range(self.second.get_piece_size())]
+        self.sizes_a, self.sizes_b = (np.array(list(map(len, x))) for x in (self.bytes_a, self.bytes_b))
+        self.names = list(map(str, range(max(len(self.bytes_a), len(self.bytes_b)))))
 
     def _piece_bytes(self, i: int) -> bytes:
         piece = self.second.id_to_piece(i)
         return bytes([int(piece[3:5], 16)]) if self.second.is_byte(i) else piece.replace("▁", " ").encode()
 
-    def align(self, pieces: list[str]) -> list[Aligned | None]:
-        """Each piece with a space before it; None if a vocabulary doesn't give it back."""
-        ids_a = [e.ids for e in self.first.encode_batch_fast([" " + p for p in pieces], add_special_tokens=False)]
-        return [self._pair(" " + p, a, b) for p, a, b in zip(pieces, ids_a, self.second.encode(pieces, num_threads=1))]
-
-    def _pair(self, text: str, ids_a: list[int], ids_b: list[int]) -> Aligned | None:
-        parts_a, parts_b = [self.bytes_a[i] for i in ids_a], [self.bytes_b[i] for i in ids_b]
-        if not b"".join(parts_a) == b"".join(parts_b) == text.encode():
-            return None
-        place_b = {end: j for j, end in enumerate(accumulate(map(len, parts_b)))}
-        groups, links, at_a, at_b = [], [], 0, 0
-        for i, end in enumerate(accumulate(map(len, parts_a))):
-            j = place_b.get(end)
-            if j is not None:
-                groups.append(f"{','.join(map(str, ids_a[at_a : i + 1]))}|{','.join(map(str, ids_b[at_b : j + 1]))}")
-                links.append(ids_b[j] << 32 | ids_a[i])
-                at_a, at_b = i + 1, j + 1
-        return Aligned(len(ids_a), len(ids_b), ";".join(groups), links)
+    def align(self, texts: list[str], groups: bool) -> Aligned:
+        """The pieces of ``texts`` and how they are linked; without ``groups`` these are left out."""
+        cuts = [_cut(t) if t else [] for t in texts]
+        sizes = np.array(list(map(len, cuts)), np.int64)
+        number = {p: i for i, p in enumerate(dict.fromkeys(chain.from_iterable(cuts)))}
+        used = np.fromiter(map(number.__getitem__, chain.from_iterable(cuts)), np.int64, int(sizes.sum()))
+        pieces = list(number)
+        encoded = [self._encode(pieces[i : i + PIECES_AT_ONCE], i) for i in range(0, len(pieces), PIECES_AT_ONCE)] or [self._encode([], 0)]
+        flat_a, flat_b, n_a, n_b, lost = map(np.concatenate, zip(*encoded))
+        if len(lost):
+            owner = np.repeat(np.arange(len(texts)), sizes)
+            whole = np.bincount(owner, np.isin(used, lost), len(texts)) == 0
+            used, sizes = used[whole[owner]], sizes * whole
+        return Aligned(np.stack([n_a, n_b], axis=1), *self._links(flat_a, flat_b, n_a, groups), used, sizes)
+
+    def _encode(self, pieces: list[str], number: int) -> tuple[np.ndarray, ...]:
+        """The ids of ``pieces``, each with a space before it, under both vocabularies, and how many each has.
+
+        Also the numbers, from ``number`` on, of pieces that are not given back byte by byte; they get no ids.
+        """
+        a = [e.ids for e in self.first.encode_batch_fast([" " + p for p in pieces], add_special_tokens=False)]
+        b = self.second.encode(pieces, num_threads=1)
+        back = lambda ids, tokens: b"".join(map(tokens.__getitem__, ids))
+        lost = [i for i, p in enumerate(pieces) if not back(a[i], self.bytes_a) == back(b[i], self.bytes_b) == b" " + p.encode()]
+        for i in lost:
+            a[i], b[i] = [], []
+        arrays = (chain.from_iterable(a), chain.from_iterable(b), map(len, a), map(len, b), (number + i for i in lost))
+        return tuple(np.fromiter(x, np.int64) for x in arrays)
+
+    def _links(self, flat_a: np.ndarray, flat_b: np.ndarray, n_a: np.ndarray, groups: bool) -> tuple[np.ndarray, np.ndarray, list[str]]:
+        ends_a, ends_b = np.cumsum(self.sizes_a[flat_a]), np.cumsum(self.sizes_b[flat_b])
+        # Both rows of tokens cover the same bytes.
+        last_a = np.flatnonzero(np.isin(ends_a, ends_b, assume_unique=True))
+        last_b = np.searchsorted(ends_b, ends_a[last_a])
+        first = np.searchsorted(last_a, np.append(0, np.cumsum(n_a)))
+        names: list[str] = []
+        if groups:
+            named_a, named_b = (list(map(self.names.__getitem__, x.tolist())) for x in (flat_a, flat_b))
+            i = j = 0
+            for x, y in zip((last_a + 1).tolist(), (last_b + 1).tolist()):
+                names.append(f"{','.join(named_a[i:x])}|{','.join(named_b[j:y])}")
+                i, j = x, y
+        return first, flat_b[last_b] << 32 | flat_a[last_a], names
 
 
 @lru_cache(maxsize=2)
@@ -114,15 +142,14 @@ def _aligner(first: str, second: str) -> Aligner:
     return Aligner(first, second)
 
 
-def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[list[str]]]]:
-    """Ids and the pieces of their texts, in parts of about ``TEXT_BYTES`` bytes; empty texts have no pieces."""
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[str]]]:
+    """Ids and texts in parts of about ``TEXT_BYTES`` bytes."""
     for batch in batches:
         sizes = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy())
         cuts = [0, *(np.flatnonzero(np.diff(sizes // TEXT_BYTES)) + 1).tolist(), batch.num_rows]
         for lo, hi in zip(cuts, cuts[1:]):
             if lo < hi:
-                part = batch.slice(lo, hi - lo)
-                yield part["doc_id"], [_cut(t) if t else [] for t in part["text"].to_pylist()]
+                yield batch["doc_id"].slice(lo, hi - lo), batch["text"].slice(lo, hi - lo).to_pylist()
 
 
 def _shard(pairs: np.ndarray) -> np.ndarray:
@@ -177,36 +204,16 @@ def task_pairs(documents: DataFrame, first: str, second: str) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner, branch = _aligner(first, second), TaskContext.get().partitionId()
-        known: dict[str, Aligned | None] = {}
-        characters, uses, totals = 0, Counter(), Counter()
-
-        def add_up() -> None:
-            for piece, n in uses.items():
-                for link in known[piece].links:
-                    totals[link] += n
-            uses.clear()
-
-        def handed_on() -> Iterator[pa.RecordBatch]:
-            pairs, counts = np.array(list(totals), np.int64), np.array(list(totals.values()), np.int64)
+        for _, texts in _parts(batches):
+            found = aligner.align(texts, groups=False)
+            uses = np.bincount(found.used, minlength=len(found.tokens))
+            pairs, at = np.unique(found.links, return_inverse=True)
+            counts = np.zeros(len(pairs), np.int64)
+            np.add.at(counts, at, np.repeat(uses, np.diff(found.first)))
+            pairs, counts = pairs[counts > 0], counts[counts > 0]
             for shard, part in _by_shard(pairs):
                 columns = [pa.array([branch]), pa.array([shard]), pa.array([pairs[part]]), pa.array([counts[part]])]
                 yield pa.RecordBatch.from_arrays(columns, ["branch", "shard", "pairs", "counts"])
-            totals.clear()
-
-        for _, texts in _pieces(batches):
-            new = list({p for t in texts for p in t} - known.keys())
-            known.update(zip(new, aligner.align(new)))
-            characters += sum(map(len, new))
-            for text in texts:
-                if all(known[p] is not None for p in text):
-                    uses.update(text)
-            if characters > PIECE_CHARACTERS:
-                add_up()
-                known, characters = {}, 0
-            if len(totals) > PAIRS_HELD:
-                yield from handed_on()
-        add_up()
-        yield from handed_on()
 
     return documents.select("doc_id", "text").mapInArrow(count, "branch long, shard long, pairs array<bigint>, counts array<bigint>")
 
@@ -274,43 +281,25 @@ def align_corpus(documents: DataFrame, first: str, second: str, doc_id: str = "d
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(first, second)
-        known: dict[str, tuple | None] = {}
-        characters = 0
-
-        def learn(pieces: list[str]) -> None:
-            found = aligner.align(pieces)
-            links = np.array([x for f in found if f for x in f.links], np.int64)
+        for ids, texts in _parts(batches):
+            found = aligner.align(texts, groups=True)
+            links, begin = found.links, found.first
             counts = np.zeros(len(links), np.int64)
             for shard, part in _by_shard(links):
                 if shard in files:
                     table = _load(store, files[shard])
                     at = table.places(links[part])
                     counts[part] = np.where(at < 0, 0, table.counts[at])
-            # Links without a count occur only in texts that have no tokens.
             best = counts == np.array([highest.get(b, 0) for b in (links >> 32).tolist()], np.int64)
-            at = 0
-            for piece, f in zip(pieces, found):
-                end = at + len(f.links) if f else at
-                known[piece] = f and (f.n_a, f.n_b, end - at, int(best[at:end].sum()), int(counts[at:end].sum()), f.groups)
-                at = end
-
-        for ids, texts in _pieces(batches):
-            out = []
-            new = list({p for t in texts for p in t} - known.keys())
-            characters += sum(map(len, new))
-            learn(new)
-            for pieces in texts:
-                parts = [known[p] for p in pieces]
-                if parts and None not in parts:
-                    *numbers, groups = zip(*parts)
-                    n_a, n_b, n_links, n_best, total = map(sum, numbers)
-                    out.append((n_a, n_b, n_links, n_links, n_best, total, hashlib.sha256(";".join(groups).encode()).hexdigest()))
-                else:
-                    out.append((0, 0, 0, 0, 0, 0, ""))
-            if characters > PIECE_CHARACTERS:
-                known, characters = {}, 0
-            columns = [pa.array(c, pa.string() if i == 6 else pa.int64()) for i, c in enumerate(zip(*out))]
-            yield pa.RecordBatch.from_arrays([ids, *columns], ["doc_id", *names])
+            # Sums over the links of each piece, then over the pieces of each text.
+            sums = [np.diff(np.append(0, np.cumsum(x))[begin]) for x in (best, counts)]
+            n_links = np.diff(begin)
+            ends = np.append(0, np.cumsum(found.sizes))
+            per_text = [np.diff(np.append(0, np.cumsum(x[found.used]))[ends]) for x in (*found.tokens.T, n_links, n_links, *sums)]
+            pieces = [";".join(found.groups[i:j]) for i, j in zip(begin.tolist(), begin[1:].tolist())]
+            used = list(map(pieces.__getitem__, found.used.tolist()))
+            digests = [hashlib.sha256(";".join(used[i:j]).encode()).hexdigest() if i < j else "" for i, j in zip(ends.tolist(), ends[1:].tolist())]
+            yield pa.RecordBatch.from_arrays([ids, *map(pa.array, per_text), pa.array(digests)], ["doc_id", *names])
 
     names = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
     id_type = rows.schema["doc_id"].dataType.simpleString()
