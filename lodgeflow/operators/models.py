@@ -22,7 +22,8 @@ from . import features as fx
 
 LABEL = "price"
 # Layout of the training rows.
-LEAST_PARTITIONS = 8
+FEW_PARTITIONS = 8
+ROWS_OF_FEW = 2_000
 ROWS_PER_PARTITION = 100_000
 
 
@@ -200,7 +201,9 @@ def fit_price_model(train: DataFrame, settings: Settings = DEFAULTS, recipe: str
         feats = prep.transform(train).filter("features_ok").select("features", label, F.xxhash64("features_array", LABEL).alias("place"))
         # The learner draws its bags per partition, so rows are laid out by their content and number alone: the same rows
         # and seed give the same forest on any machine.
-        partitions = LEAST_PARTITIONS + train.count() // ROWS_PER_PARTITION
+        # A small delivery in one partition spares the learner tasks that cost more than their work.
+        rows = train.count()
+        partitions = min(FEW_PARTITIONS, 1 + rows // ROWS_OF_FEW) + rows // ROWS_PER_PARTITION
         feats = feats.repartition(partitions, "place").sortWithinPartitions("place").drop("place").persist()
         fitted = forest(width, settings).fit(feats)
     finally:

@@ -398,12 +398,17 @@ def weekly_backtest(spark: SparkSession, folder: str, settings: Settings = DEFAU
     def run(pair):
         d, nxt = pair
         scored_rows = basic_clean(tables.delivery_lines(lines, nxt), settings)
+        clean = basic_clean(tables.delivery_lines(lines, d), settings).persist()
         try:
-            t = trained_model(spark, folder, d, settings)
+            split = three_way_split(clean, settings.stratify_by, settings.test_size, settings.val_size, settings.seed)
+            train = split.filter(F.col("split") == "train").drop("split").checkpoint()
         except SplitError:
             return (d, nxt, None, scored_rows.count(), None, None, False)
-        row = _metrics_row(models.predict(t.model, scored_rows), settings)
-        return (d, nxt, t.rows_train, int(row["rows"]), row["r2"], row["mae"], bool(row["passed"]))
+        finally:
+            clean.unpersist()
+        # The models serve this report only, so none is saved.
+        row = _metrics_row(models.predict(models.fit_price_model(train, settings), scored_rows), settings)
+        return (d, nxt, train.count(), int(row["rows"]), row["r2"], row["mae"], bool(row["passed"]))
 
     # Each fit is a chain of small Spark jobs; running several at once keeps the executors busy.
     workers = parallelism or max(2, spark.sparkContext.defaultParallelism)

@@ -91,9 +91,39 @@ def test_the_layout_of_the_rows_does_not_change_the_fit(spark, trained):
     assert scores[0] == pytest.approx(scores[1])
 
 
-def test_out_of_bag_r2_is_bounded(spark, trained):
-    res = models.oob_r2(trained.split(spark, "train"), DEFAULTS.replace(num_trees=6, max_depth=6))
-    assert res["rows_oob"] <= res["rows_train"] and res["oob_r2"] <= 1.0
+def test_out_of_bag_trees_do_not_know_their_rows(spark, trained):
+    """Prices that nothing explains: a tree that predicted rows of its own bag would seem to explain some of them."""
+    train = trained.split(spark, "train").withColumn("price", F.pmod(F.xxhash64("id", "name", "latitude"), F.lit(300)) + 10)
+    settings = DEFAULTS.replace(num_trees=12, max_depth=12, min_samples_leaf=1)
+    res = models.oob_r2(train, settings)
+    fitted = models.predict(models.fit_price_model(train, settings), train)
+    assert 0 < res["rows_oob"] <= res["rows_train"]
+    assert res["oob_r2"] < 0.05 and metrics.regression_metrics(fitted).first()["r2"] > 0.3
+
+
+def test_reports_of_a_trained_delivery(spark, sf, trained):
+    """Every report of a model names the rows it measured, and its figures agree with the model's own predictions."""
+    test = trained.split(spark, "test")
+    own = metrics.regression_metrics(models.predict(trained.model, test)).first()
+    evaluated = modeling.evaluate_model_run(spark, sf, settings=SMALL).first()
+    assert evaluated.rows == test.count() and evaluated.r2 == pytest.approx(own["r2"]) and evaluated.rmse >= evaluated.mae
+    gate = modeling.eval_gate_run(spark, sf, settings=SMALL).first()
+    assert gate.mae == pytest.approx(own["mae"]) and gate.passed == (gate.r2 >= 0.5 and gate.mae <= 40)
+    assert sum(r.importance for r in modeling.feature_importance(spark, sf, settings=SMALL).collect()) == pytest.approx(1)
+    baseline = modeling.baseline_model_run(spark, sf, settings=SMALL).first()
+    assert baseline.rows_val == trained.rows_val + trained.rows_train + test.count() - baseline.rows_train and baseline.r2 > 0.3
+
+
+def test_backtest_gates_each_delivery_on_the_next(spark, sf, tmp_path):
+    lines = spark.read.parquet(f"{sf}/listing_rows.parquet").filter("delivery_id <= 3")
+    # Delivery 2 can't be split: one borough has a single line.
+    few = (F.col("delivery_id") != 2) | (F.col("neighbourhood_group") == "Queens")
+    single = lines.filter("delivery_id = 2 AND neighbourhood_group = 'Bronx' AND price BETWEEN 20 AND 300 AND latitude IS NOT NULL AND longitude IS NOT NULL").limit(1)
+    lines.filter(few).unionByName(single).write.parquet(f"{tmp_path}/listing_rows.parquet")
+    out = {r.delivery_id: r for r in modeling.weekly_backtest(spark, str(tmp_path), SMALL).collect()}
+    assert {d: r.next_delivery_id for d, r in out.items()} == {1: 2, 2: 3}
+    assert out[1].rows_train > 0 and out[1].r2 is not None
+    assert (out[2].rows_train, out[2].r2, out[2].passed) == (None, None, False) and out[2].rows_scored > 0
 
 
 def test_two_pass_preprocessing_equals_the_stagewise_fit(spark, trained):

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import tempfile
+from functools import reduce
 
+import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgeflow.plans import listings, records as record_jobs
@@ -38,6 +41,30 @@ def test_delivery_load_survives_restarts(spark, tiny):
     assert _rows(loading.quarantine(spark, table)) == _rows(record_jobs.quarantine_bad_records(spark, tiny))
 
 
+@pytest.mark.parametrize("order", [1, 2, 3])
+def test_late_wrong_and_missing_headers(spark, tiny, order):
+    """Files in made-up states: a header that arrives last, one with a wrong name, and none at all."""
+    work = tempfile.mkdtemp(prefix="lodgeflow-stream-")
+    records = tables.delivery_records(spark, tiny).filter("record_no <= 12")
+    first = records.select("file_name").distinct().orderBy("file_name").limit(1).first()[0]
+    header = F.col("record_no") == 1
+    states = {
+        "late": records.filter(F.col("file_name") == first),
+        "wrong": records.filter(F.col("file_name") == first).withColumn("record", F.when(header, F.lit("id,title")).otherwise(F.col("record"))),
+        "missing": records.filter((F.col("file_name") == first) & ~header),
+    }
+    table = reduce(DataFrame.unionByName, (df.withColumn("file_name", F.lit(name)) for name, df in states.items())).persist()
+    parts = [table.filter(header & (F.col("file_name") == "late")), table.filter(~header), table.filter(header & (F.col("file_name") != "late"))]
+    folder, target = f"{work}/delivery_records.parquet", f"{work}/table"
+    for i in range(3):
+        parts[(i + order) % 3].coalesce(1).write.mode("append").parquet(folder)
+        # Every part is a run of its own, which resumes from the saved progress.
+        loading.start_delivery_load(table_stream(spark, work, "delivery_records"), target, f"{work}/checkpoint")
+    assert _rows(loading.loaded_rows(spark, target)) == _rows(record_jobs.load_delivery_files(spark, work))
+    assert _rows(loading.quarantine(spark, target)) == _rows(record_jobs.quarantine_bad_records(spark, work))
+    assert {r.file_name for r in loading.loaded_rows(spark, target).collect()} == {"late"}
+
+
 def test_listing_upserts_match_the_batch_table(spark, tiny):
     work = tempfile.mkdtemp(prefix="lodgeflow-stream-")
     _scatter(tables.listing_rows(spark, tiny), work, "listing_rows", 4)
