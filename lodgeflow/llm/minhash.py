@@ -29,7 +29,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
@@ -182,8 +182,9 @@ def _rarest(found: DataFrame, similarity: int) -> DataFrame:
     Sets that are similar enough have one in common among these, see ``_share_rare``.
     """
     rows = found.select("node", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-    uses = rows.groupBy("shingle").agg(F.count("*").alias("uses"))
-    ordered = rows.join(uses, "shingle").groupBy("node", "size").agg(F.sort_array(F.collect_list(F.struct("uses", "shingle"))).alias("all"))
+    # A set has a shingle once, so no shingle holds more than a small share of the rows.
+    counted = rows.withColumn("uses", F.count("*").over(Window.partitionBy("shingle")))
+    ordered = counted.groupBy("node", "size").agg(F.sort_array(F.collect_list(F.struct("uses", "shingle"))).alias("all"))
     longest = F.col("size") - F.ceil(similarity * F.col("size") / 100) + 1
     return ordered.select("node", "size", F.slice("all.shingle", 1, longest.cast("int")).alias("rarest"))
 
