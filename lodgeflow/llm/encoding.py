@@ -18,7 +18,8 @@ CAPACITY = 1_000_000
 BATCH_BYTES = 1 << 18
 
 _cut = re.compile(r"(?<=\S) (?=\S)").split
-_spoken = re.compile(r"[A-Za-zÀ-ÖØ-öø-ſ]+[.,]")
+# İ is left out: in lower case it ends in a combining mark, which joins the full stop.
+_spoken = re.compile(r"[A-Za-zÀ-ÖØ-öø-įı-ſ]+[.,]")
 _ready: dict[tuple[str, bool], TextEncoder] = {}
 
 
