@@ -5,13 +5,13 @@ is removed. Documents are written once as blocks of about a megabyte to the shar
 
 1. every phrase is represented by its anchor, the five-word shingle of least hash inside it. Neighbouring phrases mostly share
    one, so a fifth of the words yields an anchor. Anchors met in one document only are out;
-2. the passages around the other anchors are gathered by anchor, which confirms the phrases that recur and finds the first document
-   of each;
-3. each block gets the confirmed passages that matter to it, compiles them to an Aho-Corasick automaton over words and streams
+2. the phrases around the other anchors are gathered by their own hash, which confirms those that recur and finds the first
+   document of each;
+3. each block joins its confirmed phrases to passages, compiles every distinct one to an Aho-Corasick automaton over words and streams
    its documents through it, which locates every occurrence.
 
-Only anchors and repeated passages are shuffled. A phrase common to very many documents costs one row per block, and no automaton
-outgrows its block. Block files have names of their own per attempt, so a repeated task leaves an unused file at worst.
+Only hashes are shuffled. A phrase common to very many documents costs one entry per block, also when each document has other words
+around it, and no automaton outgrows its block. Block files have names of their own per attempt, so a repeated task leaves an unused file at worst.
 
 A null text has no words. Documents without an id count as last of all, and rows that repeat an id as one document.
 """
@@ -20,10 +20,13 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from itertools import compress, islice
+from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,9 +40,17 @@ PHRASE = 13
 ANCHOR = 5
 BLOCK_BYTES = 1 << 20
 SHARD_BYTES = 32 << 20
+PASSAGE_PHRASES = 32
+HITS = 100_000
 LAST = (1 << 63) - 1
 
 
+class Passages(NamedTuple):
+    start: np.ndarray  # first word of each passage
+    phrases: np.ndarray  # how many phrases it has
+    first: np.ndarray  # the first document of every phrase of every passage
+
+
 def _anchors(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """For each phrase its anchor, and whether it lies in one text."""
     shingles, inside = window_hashes(words, ANCHOR), whole_windows(words, PHRASE)
@@ -79,6 +90,52 @@ def _by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
             yield int(shards[part[0]]), part
 
 
+def _block(table: pa.Table) -> tuple[Words, np.ndarray]:
+    """The words of a block's documents, and the document of each word."""
+    words = _words(table)
+    return words, np.repeat(table["doc_id"].fill_null(LAST).to_numpy(), np.diff(words.first))
+
+
+def _recurring_passages(hashes: np.ndarray, inside: np.ndarray, ids: np.ndarray, phrase: np.ndarray, first: np.ndarray) -> Passages:
+    """Stretches of phrases that an earlier document holds; long ones are cut, which bounds how often passages overlap."""
+    order = np.argsort(phrase)
+    found = order[np.minimum(np.searchsorted(phrase, hashes, sorter=order), len(order) - 1)]
+    at = np.flatnonzero(inside & (phrase[found] == hashes) & (first[found] < ids[: len(hashes)]))
+    if not len(at):
+        return Passages(at, at, at)
+    begin = np.flatnonzero(np.append(True, (np.diff(at) != 1) | ~inside[at[1:] - 1]))
+    length = np.diff(np.append(begin, len(at)))
+    pieces = -(-length // PASSAGE_PHRASES)
+    begin = np.repeat(begin, pieces) + PASSAGE_PHRASES * _count_up(pieces)
+    return Passages(at[begin], np.diff(np.append(begin, len(at))), first[found[at]])
+
+
+def _count_up(lengths: np.ndarray) -> np.ndarray:
+    """0, 1, 2 ... for each length, one after the other."""
+    return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+
+
+def _locate(words: Words, passages: Passages) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Where the phrases of the passages occur in the block, each with its first document.
+
+    Every distinct word is a letter of the automaton, and every distinct passage is added once.
+    """
+    if not len(passages.start):
+        return
+    letters = np.unique(words.hash, return_inverse=True)[1].tolist()
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS, ahocorasick.KEY_SEQUENCE)
+    for i, (start, n) in enumerate(zip(passages.start.tolist(), passages.phrases.tolist())):
+        automaton.add_word(tuple(letters[start : start + n + PHRASE - 1]), i)
+    automaton.make_automaton()
+    offset = np.cumsum(passages.phrases) - passages.phrases
+    matches = automaton.iter(tuple(letters))
+    while hits := list(islice(matches, HITS)):
+        end, which = np.array(hits, np.int64).T
+        n = passages.phrases[which]
+        step = _count_up(n)
+        yield np.repeat(end - n - PHRASE + 2, n) + step, passages.first[np.repeat(offset[which], n) + step]
+
+
 def drop_repeated_passages(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, n_words, n_removed, kept) of every document; ``kept`` is what is left, joined by single spaces."""
     spark = documents.sparkSession
@@ -102,8 +159,7 @@ def drop_repeated_passages(documents: DataFrame, doc_id: str = "doc_id", text: s
         with system.open_output_stream(f"{folder}/{name}") as out:
             with pa.ipc.new_file(out, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as file:
                 file.write_table(table)
-        words = _words(table)
-        ids = np.repeat(table["doc_id"].fill_null(LAST).to_numpy(), np.diff(words.first))
+        words, ids = _block(table)
         anchor, inside = _anchors(words)
         fresh = inside.copy()
         fresh[1:] &= (anchor[1:] != anchor[:-1]) | (ids[1 : len(anchor)] != ids[: len(anchor) - 1]) | ~inside[:-1]
@@ -131,95 +187,70 @@ def drop_repeated_passages(documents: DataFrame, doc_id: str = "doc_id", text: s
         found = [p[f].tobytes() for p, f in zip(parts, np.split(flag, cuts))]
         return pa.table({"block": table["block"], "anchors": pa.array(found, pa.binary())})
 
-    def passages(table: pa.Table) -> pa.Table:
-        """The distinct passages around a block's recurring anchors, with the first and last document of each."""
+    def phrases(table: pa.Table) -> pa.Table:
+        """A block's distinct phrases around recurring anchors, by hash, with the first document of each.
+
+        ``places`` marks in one row where in the block they were taken, so that the answers need no hashes.
+        """
         name = table["block"][0].as_py()
         wanted = np.sort(np.concatenate(_longs(table["anchors"])).view(np.uint64))
-        documents = _read(store, name)
-        words = _words(documents)
-        ids = np.repeat(documents["doc_id"].fill_null(LAST).to_numpy(), np.diff(words.first)).tolist()
+        words, ids = _block(_read(store, name))
         anchor, inside = _anchors(words)
-        if not len(wanted):
-            inside[:] = False
-        else:
-            inside &= wanted[np.minimum(np.searchsorted(wanted, anchor), len(wanted) - 1)] == anchor
+        inside &= wanted[np.minimum(np.searchsorted(wanted, anchor), len(wanted) - 1)] == anchor
         at = np.flatnonzero(inside)
-        new = np.append(True, (np.diff(at) != 1) | (anchor[at[1:]] != anchor[at[:-1]])) if len(at) else np.zeros(0, bool)
-        begin = at[new]
-        end = at[np.append(np.flatnonzero(new)[1:], len(at)) - 1] + PHRASE if len(at) else at
-        found: dict[bytes, list[int]] = {}
-        for lo, hi, shard in zip(begin.tolist(), end.tolist(), (anchor[begin] % np.uint64(shards)).tolist()):
-            entry = found.setdefault(words.text(lo, hi), [shard, ids[lo], ids[lo]])
-            entry[1], entry[2] = min(entry[1], ids[lo]), max(entry[2], ids[lo])
-        texts = list(found)
-        numbers = np.array(list(found.values()), np.int64).reshape(-1, 3)
-        out = [
-            (shard, name, b"\n".join(texts[i] for i in part), numbers[part, 1].tobytes(), numbers[part, 2].tobytes())
-            for shard, part in _by_shard(numbers[:, 0])
-        ]
+        phrase = window_hashes(words, PHRASE)[at]
+        order, begin = _groups(phrase, ids[at])
+        taken = np.sort(order[begin])
+        marks = np.zeros(len(inside), bool)
+        marks[at[taken]] = True
+        places, out = np.packbits(marks).tobytes(), []
+        phrase, low = phrase[taken], ids[at[taken]]
+        for shard, part in _by_shard(phrase % np.uint64(shards)):
+            out.append((shard, name, phrase[part].tobytes(), low[part].tobytes(), places))
+            places = b""
         types = (pa.int64(), pa.string(), pa.binary(), pa.binary(), pa.binary())
-        return pa.table([pa.array([r[i] for r in out], t) for i, t in enumerate(types)], ["shard", "block", "texts", "low", "high"])
+        return pa.table([pa.array([r[i] for r in out], t) for i, t in enumerate(types)], ["shard", "block", "phrases", "low", "places"])
 
     def confirmed(table: pa.Table) -> pa.Table:
-        """Per block, the passages with a phrase from an earlier document, and the first document of every phrase."""
-        parts = [x.split(b"\n") for x in table["texts"].to_pylist()]
-        texts = [t for p in parts for t in p]
-        low, high = np.concatenate(_longs(table["low"])), np.concatenate(_longs(table["high"]))
-        words = split_words(pa.array(texts, pa.large_binary()).cast(pa.large_string()), VISIBLE)
-        inside = np.flatnonzero(whole_windows(words, PHRASE))
-        phrase = window_hashes(words, PHRASE)[inside]
-        owner = np.searchsorted(words.first, inside, "right") - 1
+        """For every phrase of every block the first document of all that hold it."""
+        parts = _longs(table["phrases"])
+        phrase, low = np.concatenate(parts), np.concatenate(_longs(table["low"]))
         order, begin = _groups(phrase)
         first = np.empty(len(phrase), np.int64)
-        first[order] = np.repeat(np.minimum.reduceat(low[owner][order], begin), np.diff(np.append(begin, len(phrase))))
-        useful = np.bincount(owner, first < high[owner], len(texts)) > 0
-        cuts = np.searchsorted(owner, np.arange(len(texts) + 1))
-        out, at = [], 0
-        for name, part in zip(table["block"].to_pylist(), parts):
-            kept = [i for i in range(at, at + len(part)) if useful[i]]
-            at += len(part)
-            if kept:
-                firsts = np.concatenate([first[cuts[i] : cuts[i + 1]] for i in kept])
-                out.append((name, b"\n".join(texts[i] for i in kept), firsts.tobytes()))
-        types = (pa.string(), pa.binary(), pa.binary())
-        return pa.table([pa.array([r[i] for r in out], t) for i, t in enumerate(types)], ["block", "texts", "firsts"])
+        first[order] = np.repeat(np.minimum.reduceat(low[order], begin), np.diff(np.append(begin, len(phrase))))
+        firsts = [f.tobytes() for f in np.split(first, np.cumsum([len(p) for p in parts])[:-1])]
+        return pa.table({"shard": table["shard"], "block": table["block"], "firsts": pa.array(firsts, pa.binary()), "places": table["places"]})
 
     def removed(table: pa.Table) -> pa.Table:
-        """A block's documents after removal, found by the automaton of the block's passages."""
+        """A block's documents after removal, found by the automaton of the passages that recur in it."""
         documents = _read(store, table["block"][0].as_py())
-        automaton, letters = ahocorasick.Automaton(), {}
-        for texts, firsts in zip(table["texts"].to_pylist(), _longs(table["firsts"])):
-            at, firsts = 0, firsts.tolist()
-            for passage in texts.split(b"\n") if texts else ():
-                words = passage.split()
-                for w in words:
-                    if w not in letters:  # each word is a letter of the automaton; surrogates are no characters
-                        letters[w] = chr(len(letters) + 1 + 2048 * (len(letters) + 1 >= 0xD800))
-                coded = "".join(map(letters.__getitem__, words))
-                for i in range(len(words) - PHRASE + 1):
-                    automaton.add_word(coded[i : i + PHRASE], firsts[at])
-                    at += 1
-        automaton.make_automaton()
+        words, ids = _block(documents)
+        gone = np.zeros(len(words.hash) + 1, np.int64)
+        answers = table.filter(pc.greater_equal(table["shard"], 0)).sort_by("shard")
+        if len(answers):
+            hashes, inside = window_hashes(words, PHRASE), whole_windows(words, PHRASE)
+            at = np.flatnonzero(np.unpackbits(np.frombuffer(b"".join(answers["places"].to_pylist()), np.uint8), count=len(hashes)))
+            first = np.empty(len(at), np.int64)
+            first[np.argsort(hashes[at] % np.uint64(shards), kind="stable")] = np.concatenate(_longs(answers["firsts"]))
+            places = _locate(words, _recurring_passages(hashes, inside, ids, hashes[at], first))
+            for start, known in places:
+                start = start[inside[start] & (known < ids[start])]
+                gone[: len(words.hash)] += np.bincount(start, minlength=len(words.hash))
+                np.subtract.at(gone, start + PHRASE, 1)
+        kept = np.cumsum(gone[:-1]) == 0
         out = []
-        for doc, content in zip(documents["doc_id"].to_pylist(), documents["text"].to_pylist()):
-            words = (content or "").encode().split()
-            kept, last, place = [], 0, LAST if doc is None else doc
-            if len(automaton):
-                for end, first in automaton.iter("".join([letters.get(w, "\0") for w in words])):
-                    if first < place:
-                        kept += words[last : max(last, end - PHRASE + 1)]
-                        last = end + 1
-            kept += words[last:]
-            out.append((doc, len(words), len(words) - len(kept), b" ".join(kept).decode()))
+        for doc, text, lo, hi in zip(documents["doc_id"].to_pylist(), documents["text"].to_pylist(), words.first.tolist(), words.first[1:].tolist()):
+            left = compress((text or "").encode().split(), kept[lo:hi].tolist())
+            out.append((doc, hi - lo, hi - lo - int(kept[lo:hi].sum()), b" ".join(left).decode()))
         types = (pa.int64(), pa.int64(), pa.int64(), pa.string())
         return pa.table([pa.array([r[i] for r in out], t) for i, t in enumerate(types)], ["doc_id", "n_words", "n_removed", "kept"])
 
     marked = stored(spark, rows.mapInArrow(blocks, "shard bigint, block string, anchors binary, low binary, high binary"), "anchors")
     shared = marked.filter("shard >= 0").groupBy("shard").applyInArrow(recurring, "block string, anchors binary")
     around = shared.filter(F.length("anchors") > 0).groupBy("block")
-    gathered = around.applyInArrow(passages, "shard bigint, block string, texts binary, low binary, high binary")
-    known = gathered.groupBy("shard").applyInArrow(confirmed, "block string, texts binary, firsts binary")
-    every = marked.filter("shard < 0").select("block", F.col("anchors").alias("texts"), F.col("anchors").alias("firsts"))
+    gathered = around.applyInArrow(phrases, "shard bigint, block string, phrases binary, low binary, places binary")
+    known = gathered.groupBy("shard").applyInArrow(confirmed, "shard bigint, block string, firsts binary, places binary")
+    every = marked.filter("shard < 0").select("shard", "block", F.col("anchors").alias("firsts"), F.col("anchors").alias("places"))
     return every.unionByName(known).groupBy("block").applyInArrow(removed, "doc_id bigint, n_words bigint, n_removed bigint, kept string")
 
 

@@ -54,7 +54,20 @@ def test_overlap_matches_brute_force(spark, documents, texts):
         assert (row.n_words, row.n_hit, row["items"]) == (len(w), len(hit), sorted(met)), row.doc_id
 
 
-def test_repeated_passages_match_brute_force(documents, texts):
+@pytest.fixture(scope="module")
+def common_lines(spark):
+    """Invented documents that share a short line between other words, periodic texts of many lengths, and copies."""
+    pick = random.Random(8)
+    line = " ".join(f"w{i}" for i in range(12))
+    out = {i: f"{' '.join(pick.choices('abcdefgh', k=9))} {line}\n{pick.choice('xyz')} {pick.choice('uvw')}" for i in range(120)}
+    out |= {200 + i: "la " * (12 + 7 * i) for i in range(12)} | {300 + i: out[i] + "\n" + out[i + 1] for i in range(20)}
+    return out
+
+
+@pytest.mark.parametrize("source", ["texts", "common_lines"])
+def test_repeated_passages_match_brute_force(spark, request, source):
+    texts = request.getfixturevalue(source)
+    documents = spark.createDataFrame([(i, t, None, "x") for i, t in texts.items()], DOCUMENTS).repartition(3)
     words = {i: VISIBLE.findall(t or "") for i, t in texts.items()}
     first: dict[tuple, int] = {}
     for i in sorted(words):
