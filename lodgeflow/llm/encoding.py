@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Iterable
 
-import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 CAPACITY = 1_000_000
@@ -35,7 +37,8 @@ class TextEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.space = " " if lead else ""
-        self.value = len if lengths_only else (lambda encoded: np.array(encoded.ids, "<u4").tobytes())
+        self.counts = lengths_only
+        self.value = len if lengths_only else (lambda encoded: struct.pack(f"<{len(encoded)}I", *encoded.ids))
         self.known: dict[str, int | bytes] = {}
 
     def _encode(self, texts: list[str]) -> list:
@@ -49,11 +52,10 @@ class TextEncoder:
                 batch, size = [], 0
         return out + [self.value(e) for e in self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)]
 
-    def learn(self, pieces: Iterable[str]) -> None:
-        """Add pieces that follow a space to the table."""
-        new = {p for p in pieces if p not in self.known}
+    def learn(self, new: set[str], needed: Iterable[str]) -> None:
+        """Add ``new`` pieces that follow a space to the table; when it is full, it starts again from the ``needed`` ones."""
         if len(self.known) + len(new) > CAPACITY:
-            new |= self.known.keys() & set(pieces)
+            new |= self.known.keys() & set(needed)
             self.known = {}
         # A word and the full stop or comma after it are separate tokens, and the word alone is more common.
         ended = {p for p in new if _spoken.fullmatch(p)}
@@ -65,21 +67,29 @@ class TextEncoder:
 
     def values(self, texts: list[str]) -> list[list]:
         """For each text the values of its pieces in order: counts, or ids as little-endian 32-bit integers."""
-        parts = [text.split(" ") for text in texts]
-        firsts = self._encode([p[0] for p in parts]) if self.space else None
-        self.learn([q for q in {q for p in parts for q in p} if q and not (q[0].isspace() or q[-1].isspace())])
+        # Arrow splits the texts and numbers the distinct pieces, so Python handles each of these once per batch.
+        parts = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+        cuts = parts.offsets.to_numpy().tolist()
+        coded = parts.flatten().dictionary_encode()
+        pieces, order = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy().tolist()
+        firsts = self._encode([pieces[order[at]] for at in cuts[:-1]]) if self.space else None
+        known = list(map(self.known.get, pieces))
+        new = {q for q, v in zip(pieces, known) if v is None and q and not (q[0].isspace() or q[-1].isspace())}
+        if new:
+            self.learn(new, pieces)
+            known = list(map(self.known.get, pieces))
+        if firsts is None:
+            known = [v if q else 0 if self.counts else b"" for q, v in zip(pieces, known)]
         out = []
-        for i, part in enumerate(parts):
-            try:
-                if firsts is None:
-                    out.append([self.known[q] for q in part if q])
-                elif texts[i] and not part[0][-1:].isspace() and part[0]:
-                    out.append([firsts[i], *map(self.known.__getitem__, part[1:])])
-                else:
-                    raise KeyError
-            except KeyError:  # white space beside a space: cut only where it is safe
+        for i, (lo, hi) in enumerate(zip(cuts, cuts[1:])):
+            found = list(map(known.__getitem__, order[lo:hi]))
+            if firsts is not None:
+                first = pieces[order[lo]]
+                found[0] = firsts[i] if first and not first[-1].isspace() else None
+            if None in found:  # white space beside a space: cut only where it is safe
                 first, *rest = _cut(texts[i])
-                out.append(self._encode([first, *(self.space + q for q in rest)]))
+                found = self._encode([first, *(self.space + q for q in rest)])
+            out.append(found)
         return out
 
 

@@ -17,7 +17,7 @@ from ..sources.tables import read_table
 from .encoding import text_encoder
 
 CONTEXT_TOKENS = 2048
-BATCH_TEXTS = 256
+BATCH_TEXTS = 1024
 
 
 def count_tokens(

@@ -38,7 +38,7 @@ from ..session import new_run_dir
 from ..sources.tables import read_table
 from .encoding import text_encoder
 
-BATCH_TEXTS = 256
+BATCH_TEXTS = 1024
 HEAD, CHECK = struct.Struct("<QI"), struct.Struct("<I")
 
 
