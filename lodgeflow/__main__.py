@@ -1,7 +1,9 @@
 """Command line: run a job over a folder of delivery tables.
 
     python -m lodgeflow retrain  FOLDER [--delivery N] [--start-at STEP] [--set key=value ...]
+    python -m lodgeflow retrain  FOLDER --files DIR --delivery N
     python -m lodgeflow gate     FOLDER [--delivery N]
+    python -m lodgeflow gate     MODEL --test-file CSV
     python -m lodgeflow score    FOLDER
     python -m lodgeflow load     FOLDER
     python -m lodgeflow show     FOLDER JOB
@@ -42,10 +44,14 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?")
     parser.add_argument("--delivery", type=int)
     parser.add_argument("--start-at", default="clean")
+    parser.add_argument("--files", help="folder of CSV files of a delivery that retrain starts from; its model is published for FOLDER")
+    parser.add_argument("--test-file", help="CSV file of priced listings on which gate measures the saved model given in place of FOLDER")
     parser.add_argument("--set", action="append", default=[], metavar="KEY=VALUE")
     parser.add_argument("--table", help="folder of the table that load adds to; the same folder resumes a stopped load")
     parser.add_argument("--master", default="local[*]")
     args = parser.parse_args(argv)
+    if args.files and args.delivery is None:
+        parser.error("--files needs the number of the delivery")
 
     from .session import build_session
 
@@ -53,15 +59,19 @@ def main(argv: list[str] | None = None) -> int:
     settings = _settings(args.set)
     try:
         if args.command == "retrain":
-            from .plans.modeling import retrain
+            from .plans.modeling import retrain, retrain_folder
 
-            result = retrain(spark, args.folder, args.delivery, settings, start_at=args.start_at)
+            if args.files:
+                result = retrain_folder(spark, args.files, args.delivery, settings, publish_for=args.folder)
+            else:
+                result = retrain(spark, args.folder, args.delivery, settings, start_at=args.start_at)
             print(json.dumps(result, default=str))
             return 0 if result["passed"] else 1
         if args.command == "gate":
-            from .plans.modeling import eval_gate_run
+            from .plans.modeling import eval_gate_run, gate_file
 
-            row = eval_gate_run(spark, args.folder, args.delivery, settings).first()
+            gated = gate_file(spark, args.folder, args.test_file, settings) if args.test_file else eval_gate_run(spark, args.folder, args.delivery, settings)
+            row = gated.first()
             print(json.dumps(row.asDict()))
             for name, ok in (("r2", row.r2 is not None and row.r2 >= row.min_r2_gate), ("mae", row.mae is not None and row.mae <= row.max_mae_gate)):
                 if not ok:

@@ -149,13 +149,13 @@ def features_per_split(width: int, settings: Settings) -> str:
 def forest(width: int, settings: Settings = DEFAULTS, **overrides) -> RandomForestRegressor:
     """The forest settings mapped to Spark: trees, depth, minimum leaf, features per split, variance impurity.
 
-    Spark has no minimum-split setting; with a minimum leaf of 3 a split
-    already needs 6 rows, so a minimum split of 4 has no effect.
+    Spark has no minimum-split setting. Leaves of at least half its size keep smaller nodes whole;
+    with a minimum leaf of 3 a minimum split of 4 has no effect.
     """
     params = dict(
         numTrees=settings.num_trees,
         maxDepth=settings.max_depth,
-        minInstancesPerNode=settings.min_samples_leaf,
+        minInstancesPerNode=max(settings.min_samples_leaf, -(-settings.min_samples_split // 2)),
         featureSubsetStrategy=features_per_split(width, settings),
         maxBins=settings.max_bins,
         impurity="variance",

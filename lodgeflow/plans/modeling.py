@@ -26,12 +26,12 @@ from ..operators import checks as chk
 from ..operators import metrics as mx
 from ..operators import models
 from ..operators.cleaning import basic_clean
-from ..operators.profiling import funnel_bounds
+from ..operators.profiling import cleaning_funnel, funnel_bounds
 from ..operators.splitting import SplitError, three_way_split
 from ..session import new_run_dir, store_dir
 from ..settings import DEFAULTS, LISTING_COLUMNS, Settings
 from ..sources import tables
-from ..sources.csv import read_csv, write_csv
+from ..sources.csv import read_csv, read_folder, write_csv
 from ..sources.records import loaded, parse
 from .common import finished, finished_folders, path_exists, read_json, resolve_delivery, write_json
 from .listings import next_delivered_prices
@@ -323,6 +323,13 @@ def gate_test_file(spark: SparkSession, model_dir: str, test_file: str, out_dir:
     return spark.read.parquet(f"{out_dir}/predictions.parquet").count(), gated["r2"], gated["mae"], gated["passed"]
 
 
+def gate_file(spark: SparkSession, model_dir: str, test_file: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Gate any saved model on any CSV file of priced listings."""
+    if not path_exists(spark, test_file):
+        raise FileNotFoundError(f"no test file at {test_file}")
+    return gate_model(spark, model_dir, read_csv(spark, test_file), settings, f"{new_run_dir(spark, 'gate_file')}/metrics.json")
+
+
 def gate_new_deliveries(
     spark: SparkSession, folder: str, model_dir: str | None = None, settings: Settings = DEFAULTS, out_dir: str | None = None, fail: bool = False
 ) -> DataFrame:
@@ -464,16 +471,50 @@ def retrain(
     out_dir: str | None = None,
     start_at: str = "clean",
 ) -> dict:
-    """The weekly job: clean, check, split, train, gate and publish one delivery, stopping at the first failure.
+    """The weekly job: clean, check, split, train, gate and publish one loaded delivery, stopping at the first failure.
 
     Every step writes its output under ``out_dir``; ``start_at`` re-runs from a
     named step and reuses what earlier steps wrote.
     """
-    if start_at not in STEPS:
-        raise ValueError(f"unknown step {start_at!r}; steps are {STEPS}")
     lines = tables.listing_rows(spark, folder)
     d = resolve_delivery(lines, delivery_id)
     out = out_dir or store_dir(spark, "retrain", model_key(spark, folder, d, settings, "retrain"))
+    return _retrain_lines(spark, tables.delivery_lines(lines, d), d, settings, out, start_at, folder)
+
+
+def retrain_folder(
+    spark: SparkSession,
+    path: str,
+    delivery_id: int,
+    settings: Settings = DEFAULTS,
+    out_dir: str | None = None,
+    start_at: str = "clean",
+    publish_for: str | None = None,
+) -> dict:
+    """The weekly job for a delivery that lies as CSV files in the folder ``path`` and is in no table yet.
+
+    Fails when the folder holds no CSV file or a file lacks a listing column. The model is published for the scoring jobs
+    over the tables in ``publish_for``, by default for ``path`` alone. The result also has ``rows_read``.
+    """
+    out = out_dir or new_run_dir(spark, "retrain_folder")
+    if start_at == "clean" or not finished(spark, f"{out}/lines.parquet"):
+        # Typed once: the checks, the funnel and the cleaning read columns of this copy instead of the text.
+        read_folder(spark, path).write.mode("overwrite").parquet(f"{out}/lines.parquet")
+    lines = spark.read.parquet(f"{out}/lines.parquet")
+    return {**_retrain_lines(spark, lines, delivery_id, settings, out, start_at, publish_for or path), "rows_read": lines.count()}
+
+
+def retrain_from_files(spark: SparkSession, path: str, delivery_id: int, settings: Settings = DEFAULTS) -> DataFrame:
+    """From the CSV files of one delivery to a gated and published model, as one status row."""
+    r = retrain_folder(spark, path, delivery_id, settings)
+    columns = "delivery_id bigint, status string, rows_read bigint, rows_clean bigint, rows_test bigint, r2 double, mae double, passed boolean"
+    return spark.createDataFrame([tuple(r[c.split()[0]] for c in columns.split(", "))], columns)
+
+
+def _retrain_lines(spark: SparkSession, raw: DataFrame, d: int, settings: Settings, out: str, start_at: str, publish_for: str) -> dict:
+    """All steps of the weekly job for the lines ``raw`` of delivery ``d``."""
+    if start_at not in STEPS:
+        raise ValueError(f"unknown step {start_at!r}; steps are {STEPS}")
     first = STEPS.index(start_at)
 
     def due(step: str) -> bool:
@@ -483,9 +524,6 @@ def retrain(
         write_json(spark, f"{out}/{step}.done", {"step": step})
 
     if due("clean"):
-        raw = tables.delivery_lines(lines, d)
-        from ..operators.profiling import cleaning_funnel
-
         basic_clean(raw, settings).write.mode("overwrite").parquet(f"{out}/clean.parquet")
         funnel = cleaning_funnel(raw, settings=settings).first().asDict()
         write_json(spark, f"{out}/funnel.json", {**funnel, **funnel_bounds(settings)})
@@ -495,7 +533,7 @@ def retrain(
     result = {"delivery_id": d, "rows_clean": rows_clean, "rows_test": None, "r2": None, "mae": None}
 
     if due("check"):
-        report = chk.validate(clean, tables.delivery_lines(lines, d), settings=settings)
+        report = chk.validate(clean, raw, settings=settings)
         report.coalesce(1).write.mode("overwrite").parquet(f"{out}/checks.parquet")
         mark("check")
     failed = spark.read.parquet(f"{out}/checks.parquet").filter(~F.col("passed")).count()
@@ -530,7 +568,7 @@ def retrain(
         PipelineModel.load(f"{out}/model").write().save(published)
         # The newest delivery's entry sorts last, and a later run's entry after an earlier one's.
         stamp = f"{d:012d}-{time.time_ns():020d}"
-        write_json(spark, f"{_published_dir(spark, folder, settings)}/{stamp}", {"delivery_id": d, "model": published})
+        write_json(spark, f"{_published_dir(spark, publish_for, settings)}/{stamp}", {"delivery_id": d, "model": published})
         mark("publish")
     return {**result, "status": "passed", "passed": True}
 

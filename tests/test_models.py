@@ -94,7 +94,7 @@ def test_the_layout_of_the_rows_does_not_change_the_fit(spark, trained):
 def test_out_of_bag_trees_do_not_know_their_rows(spark, trained):
     """Prices that nothing explains: a tree that predicted rows of its own bag would seem to explain some of them."""
     train = trained.split(spark, "train").withColumn("price", F.pmod(F.xxhash64("id", "name", "latitude"), F.lit(300)) + 10)
-    settings = DEFAULTS.replace(num_trees=12, max_depth=12, min_samples_leaf=1)
+    settings = DEFAULTS.replace(num_trees=12, max_depth=12, min_samples_leaf=1, min_samples_split=2)
     res = models.oob_r2(train, settings)
     fitted = models.predict(models.fit_price_model(train, settings), train)
     assert 0 < res["rows_oob"] <= res["rows_train"]
