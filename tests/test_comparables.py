@@ -39,3 +39,15 @@ def test_nearest_places_anywhere(spark):
     for kind, lat, lon in points:
         want = sorted((metres((lat, lon), p[1:3]), p[3]) for p in places if p[0] == kind and p[1] is not None and lat is not None)[:5]
         assert found.get((kind, lat, lon), []) == want, (kind, lat, lon)
+
+
+def test_far_points_are_compared_with_few_places(spark, monkeypatch):
+    pick = random.Random(3)
+    places = [("a", 40.5 + pick.gauss(0, 0.05), -73.9 + pick.gauss(0, 0.05), i, i) for i in range(3000)]
+    points = [("a", pick.uniform(-60, 60), pick.uniform(0, 170)) for _ in range(50)]
+    frames = spark.createDataFrame(points, "kind string, lat double, lon double"), spark.createDataFrame(places, "kind string, lat double, lon double, place long, value long")
+    compared, closest = [], neighbours._closest
+    monkeypatch.setattr(neighbours, "_closest", lambda pairs, *rest: (compared.append(pairs.count()), closest(pairs, *rest))[1])
+    found = {(r.lat, r.lon): [(n.distance_m, n.place) for n in r.near] for r in neighbours.nearest_places(*frames, k=5).collect()}
+    assert found == {p[1:]: sorted((metres(p[1:], q[1:3]), q[3]) for q in places)[:5] for p in points}
+    assert sum(compared) < len(points) * len(places) / 20
