@@ -58,7 +58,7 @@ class Aligned(NamedTuple):
     tokens: np.ndarray  # for each piece its tokens under the first and the second vocabulary
     first: np.ndarray  # where each piece's links begin, and the number of links
     links: np.ndarray
-    groups: list[str]  # one for each link
+    groups: list[str]  # those of each piece, joined
     used: np.ndarray  # the texts' pieces, one text after the other; texts that aren't given back have none
     sizes: np.ndarray  # how many pieces each text has
 
@@ -98,6 +98,8 @@ class Aligner:
         number = {p: i for i, p in enumerate(dict.fromkeys(chain.from_iterable(cuts)))}
         used = np.fromiter(map(number.__getitem__, chain.from_iterable(cuts)), np.int64, int(sizes.sum()))
         pieces = list(number)
+        # The words of all texts take several times the memory of the texts.
+        del cuts, number
         encoded = [self._encode(pieces[i : i + PIECES_AT_ONCE], i) for i in range(0, len(pieces), PIECES_AT_ONCE)] or [self._encode([], 0)]
         flat_a, flat_b, n_a, n_b, lost = map(np.concatenate, zip(*encoded))
         if len(lost):
@@ -127,12 +129,22 @@ class Aligner:
         last_b = np.searchsorted(ends_b, ends_a[last_a])
         first = np.searchsorted(last_a, np.append(0, np.cumsum(n_a)))
         names: list[str] = []
-        if groups:
-            named_a, named_b = (list(map(self.names.__getitem__, x.tolist())) for x in (flat_a, flat_b))
+        # Some pieces at a time, as every token and group is an object of its own until a piece's groups are joined.
+        for lo in range(0, len(n_a) if groups else 0, PIECES_AT_ONCE):
+            begin = first[lo : lo + PIECES_AT_ONCE + 1]
+            start_a, start_b = (int(last[begin[0] - 1]) + 1 if begin[0] else 0 for last in (last_a, last_b))
+            stop_a, stop_b = ((last[begin[0] : begin[-1]] + 1).tolist() for last in (last_a, last_b))
+            named_a, named_b = (
+                list(map(self.names.__getitem__, flat[start : stop[-1] if stop else start].tolist()))
+                for flat, start, stop in ((flat_a, start_a, stop_a), (flat_b, start_b, stop_b))
+            )
             i = j = 0
-            for x, y in zip((last_a + 1).tolist(), (last_b + 1).tolist()):
-                names.append(f"{','.join(named_a[i:x])}|{','.join(named_b[j:y])}")
-                i, j = x, y
+            found = []
+            for x, y in zip(stop_a, stop_b):
+                found.append(f"{','.join(named_a[i : x - start_a])}|{','.join(named_b[j : y - start_b])}")
+                i, j = x - start_a, y - start_b
+            ends = (begin - begin[0]).tolist()
+            names += [";".join(found[i:j]) for i, j in zip(ends, ends[1:])]
         return first, flat_b[last_b] << 32 | flat_a[last_a], names
 
 
@@ -296,9 +308,8 @@ def align_corpus(documents: DataFrame, first: str, second: str, doc_id: str = "d
             n_links = np.diff(begin)
             ends = np.append(0, np.cumsum(found.sizes))
             per_text = [np.diff(np.append(0, np.cumsum(x[found.used]))[ends]) for x in (*found.tokens.T, n_links, n_links, *sums)]
-            pieces = [";".join(found.groups[i:j]) for i, j in zip(begin.tolist(), begin[1:].tolist())]
-            used = list(map(pieces.__getitem__, found.used.tolist()))
-            digests = [hashlib.sha256(";".join(used[i:j]).encode()).hexdigest() if i < j else "" for i, j in zip(ends.tolist(), ends[1:].tolist())]
+            joined = lambda i, j: ";".join(map(found.groups.__getitem__, found.used[i:j].tolist()))
+            digests = [hashlib.sha256(joined(i, j).encode()).hexdigest() if i < j else "" for i, j in zip(ends.tolist(), ends[1:].tolist())]
             yield pa.RecordBatch.from_arrays([ids, *map(pa.array, per_text), pa.array(digests)], ["doc_id", *names])
 
     names = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]

@@ -84,3 +84,13 @@ def test_perfect_hash_gives_every_key_its_own_place():
         keys = np.unique(np.random.default_rng(n).integers(0, 1 << 63, n, np.uint64))
         rows = perfect_hash.build(keys)
         assert sorted(perfect_hash.places(rows, keys).tolist()) == list(range(len(keys)))
+
+
+def test_groups_are_kept_by_piece(files):
+    """One string for each distinct piece, not for each of its tokens, also where pieces are named in several steps."""
+    words = [f"{i}unlikely{i * 7}words" for i in range(alignment.PIECES_AT_ONCE + 500)]
+    found = alignment.Aligner(*files).align([" ".join(words), None, words[0]], groups=True)
+    assert len(found.groups) == len(found.tokens) == len(words)
+    assert [g.count("|") for g in found.groups] == np.diff(found.first).tolist()
+    tokens = [[sum(len(x.split("|")[i].split(",")) for x in g.split(";")) for i in (0, 1)] for g in found.groups]
+    assert tokens == found.tokens.tolist()
