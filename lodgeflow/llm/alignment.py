@@ -48,6 +48,8 @@ BRANCHES = 16
 # The more text at once, the fewer pieces are aligned again; a worker needs some twenty times this memory.
 TEXT_BYTES = 1 << 24
 PIECES_AT_ONCE = 10_000
+# Pieces that are encoded as one text; if one of them isn't given back, these are encoded again one by one.
+PIECES_IN_RUN = 200
 
 _cut = re.compile(r" (?=\S)(?<=\S )").split
 
@@ -113,10 +115,37 @@ class Aligner:
 
         Also the numbers, from ``number`` on, of pieces that are not given back byte by byte; they get no ids.
         """
-        a = [e.ids for e in self.first.encode_batch_fast([" " + p for p in pieces], add_special_tokens=False)]
-        b = self.second.encode(pieces, num_threads=1)
-        back = lambda ids, tokens: b"".join(map(tokens.__getitem__, ids))
-        lost = [i for i, p in enumerate(pieces) if not back(a[i], self.bytes_a) == back(b[i], self.bytes_b) == b" " + p.encode()]
+        runs = [pieces[i : i + PIECES_IN_RUN] for i in range(0, len(pieces), PIECES_IN_RUN)]
+        encoded, at = [], number
+        for run, a, b in zip(runs, *self._ids([" ".join(run) for run in runs])):
+            encoded.append(self._run(run, a, b) or self._one_by_one(run, at))
+            at += len(run)
+        return tuple(map(np.concatenate, zip(*encoded or [self._one_by_one([], number)])))
+
+    def _ids(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
+        a = [e.ids for e in self.first.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
+        return a, self.second.encode(texts, num_threads=1)
+
+    def _given_back(self, text: str, a: list[int], b: list[int]) -> bool:
+        return b"".join(map(self.bytes_a.__getitem__, a)) == b"".join(map(self.bytes_b.__getitem__, b)) == b" " + text.encode()
+
+    def _run(self, run: list[str], a: list[int], b: list[int]) -> tuple[np.ndarray, ...] | None:
+        """The pieces of a run that was encoded as one text; None if it isn't given back or a token lies in two pieces."""
+        if not self._given_back(" ".join(run), a, b):
+            return None
+        ends = np.cumsum(pc.binary_length(pa.array(run, pa.string())).to_numpy() + 1)
+        ids, counts = (np.array(a, np.int64), np.array(b, np.int64)), []
+        for flat, sizes in zip(ids, (self.sizes_a, self.sizes_b)):
+            token_ends = np.cumsum(sizes[flat])
+            through = np.searchsorted(token_ends, ends, side="right")
+            if (token_ends[through - 1] != ends).any():
+                return None
+            counts.append(np.diff(through, prepend=0))
+        return *ids, *counts, np.zeros(0, np.int64)
+
+    def _one_by_one(self, pieces: list[str], number: int) -> tuple[np.ndarray, ...]:
+        a, b = self._ids(pieces)
+        lost = [i for i, p in enumerate(pieces) if not self._given_back(p, a[i], b[i])]
         for i in lost:
             a[i], b[i] = [], []
         arrays = (chain.from_iterable(a), chain.from_iterable(b), map(len, a), map(len, b), (number + i for i in lost))

@@ -94,3 +94,16 @@ def test_groups_are_kept_by_piece(files):
     assert [g.count("|") for g in found.groups] == np.diff(found.first).tolist()
     tokens = [[sum(len(x.split("|")[i].split(",")) for x in g.split(";")) for i in (0, 1)] for g in found.groups]
     assert tokens == found.tokens.tolist()
+
+
+def test_pieces_are_encoded_in_runs_with_the_tokens_they_have_alone(files, monkeypatch):
+    aligner = alignment.Aligner(*files)
+    pieces = list({p: 0 for t in invented() if t and "▁" not in t for p in alignment._cut(t)})
+    encoded = []
+    ids = aligner._ids
+    monkeypatch.setattr(aligner, "_ids", lambda texts: encoded.append(len(texts)) or ids(texts))
+    together = aligner._encode(pieces, 0)
+    assert encoded[0] == -(-len(pieces) // alignment.PIECES_IN_RUN)
+    lost = ["a▁b", *pieces]
+    for found, alone in ((together, aligner._one_by_one(pieces, 0)), (aligner._encode(lost, 7), aligner._one_by_one(lost, 7))):
+        assert all(np.array_equal(x, y) for x, y in zip(found, alone, strict=True))
