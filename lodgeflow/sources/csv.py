@@ -97,10 +97,14 @@ def read_folder(spark: SparkSession, folder: str, glob: str = "*.csv", recursive
     return reduce(DataFrame.unionByName, parts)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write with a header, replacing earlier output; nulls become empty fields."""
+def write_csv(df: DataFrame, path: str, folder_per: str | None = None) -> None:
+    """Write with a header, replacing earlier output; nulls become empty fields.
+
+    With ``folder_per``, the rows of each value of that column go to a folder ``column=value`` below ``path``, without the column.
+    """
     (
         df.write.mode("overwrite")
+        .partitionBy(*[folder_per] if folder_per else [])
         .options(**_csv_options())
         .option("nullValue", "")
         .option("emptyValue", '""')
